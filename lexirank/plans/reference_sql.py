@@ -337,3 +337,43 @@ SELECT manifest_path, line_no, string_split(manifest_path, '/')[1] AS language,
        TRY_CAST(regexp_extract(t, '(?s)^(.*?)=@(.*),([0-9]+)$', 3) AS INTEGER) AS icon_index
 FROM e
 """
+
+DUPLICATE_FILE_CONTENTS = CORPUS + """
+, fc AS (SELECT c.file_id, c.rel_path AS path, list(struct_pack(t := l.text) ORDER BY l.line_no) AS content
+         FROM cur c JOIN lines l USING (file_id) GROUP BY ALL),
+g AS (SELECT file_id, path, min(file_id) OVER (PARTITION BY content) AS group_id,
+             count(*) OVER (PARTITION BY content) AS group_size FROM fc)
+SELECT file_id, path, group_id, group_size FROM g WHERE group_size >= 2
+"""
+
+EVENT_FEED_CLEAN = """
+WITH ev AS (SELECT DISTINCT * FROM file_events)
+SELECT event_id, rel_path, action, event_time, received_at,
+       received_at > event_time + INTERVAL 24 HOURS AS is_late,
+       coalesce(max(event_time) OVER (PARTITION BY rel_path ORDER BY received_at, event_id
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) > event_time, false)
+         AS out_of_order
+FROM ev
+"""
+
+RECORD_PROGRESSION = CORPUS + """
+, fb AS (SELECT w.language, w.file_id, lr.modified_at, w.word, CAST(length(w.word) AS INTEGER) AS length
+         FROM w JOIN lr USING (file_id)
+         QUALIFY row_number() OVER (PARTITION BY w.file_id ORDER BY length(w.word) DESC, w.word) = 1),
+sc AS (SELECT *, CAST(coalesce(max(length) OVER (PARTITION BY language ORDER BY modified_at, file_id
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS INTEGER) AS previous_length
+       FROM fb)
+SELECT language, file_id, modified_at, word, length, previous_length FROM sc WHERE length > previous_length
+"""
+
+VOCABULARY_GROWTH_BY_MONTH = CORPUS + """
+, fm AS (SELECT DISTINCT cl.language, cl.file_id, CAST(date_trunc('month', lr.modified_at AT TIME ZONE 'UTC') AS DATE) AS month
+         FROM cl JOIN lr USING (file_id)),
+fw AS (SELECT w.language, w.word, min(fm.month) AS month FROM w JOIN fm USING (file_id) GROUP BY ALL),
+nw AS (SELECT language, month, count(*) AS new_words FROM fw GROUP BY ALL),
+m AS (SELECT DISTINCT language, month FROM fm),
+j AS (SELECT m.language, m.month, coalesce(nw.new_words, 0) AS new_words FROM m LEFT JOIN nw USING (language, month))
+SELECT language, month, new_words,
+       CAST(sum(new_words) OVER (PARTITION BY language ORDER BY month ROWS UNBOUNDED PRECEDING) AS BIGINT) AS total_words
+FROM j
+"""
