@@ -377,3 +377,42 @@ SELECT language, month, new_words,
        CAST(sum(new_words) OVER (PARTITION BY language ORDER BY month ROWS UNBOUNDED PRECEDING) AS BIGINT) AS total_words
 FROM j
 """
+
+# Streams: every listed version in the line-reader layout counts.
+STREAMED = r"""
+WITH files AS (SELECT DISTINCT * FROM text_files),
+lf AS (SELECT file_id, string_split(rel_path, '/')[1] AS language FROM files
+       WHERE len(string_split(rel_path, '/')) = 3 AND suffix(string_split(rel_path, '/')[3], '.txt')
+         AND NOT starts_with(string_split(rel_path, '/')[3], '_') AND NOT starts_with(string_split(rel_path, '/')[3], '.')),
+sw AS (SELECT DISTINCT lf.language, unnest(regexp_extract_all(l.text, '\p{L}+')) AS word
+       FROM text_lines l JOIN lf USING (file_id))
+"""
+
+STREAMING_LONGEST_WORDS = STREAMED + """
+SELECT language, word, CAST(length(word) AS INTEGER) AS length FROM sw
+QUALIFY row_number() OVER (PARTITION BY language ORDER BY length(word) DESC, word) = 1
+"""
+
+STREAMING_VOCABULARY_SIZE = STREAMED + """
+SELECT language, count(*) AS n_distinct FROM sw GROUP BY ALL
+"""
+
+DAILY_CHANGE_COUNTS_STREAM = """
+WITH ev AS (SELECT DISTINCT event_id, action, event_time FROM file_events)
+SELECT CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day, action, count(*) AS n_events FROM ev GROUP BY ALL
+"""
+
+INCREMENTAL_LONGEST_WORDS_REFRESH = r"""
+WITH ev AS (SELECT DISTINCT * FROM file_events),
+last AS (SELECT * FROM ev
+         QUALIFY row_number() OVER (PARTITION BY rel_path
+                                    ORDER BY event_time DESC, action = 'deleted' DESC, event_id DESC) = 1),
+v AS (SELECT file_id, string_split(rel_path, '/')[1] AS language FROM last
+      WHERE action <> 'deleted' AND len(string_split(rel_path, '/')) = 3
+        AND suffix(string_split(rel_path, '/')[3], '.txt')
+        AND NOT starts_with(string_split(rel_path, '/')[3], '_') AND NOT starts_with(string_split(rel_path, '/')[3], '.')),
+w AS (SELECT DISTINCT language, unnest(regexp_extract_all(text, '\p{L}+')) AS word FROM text_lines JOIN v USING (file_id)),
+best AS (SELECT language, word, CAST(length(word) AS INTEGER) AS length FROM w
+         QUALIFY row_number() OVER (PARTITION BY language ORDER BY length(word) DESC, word) = 1)
+SELECT CAST(row_number() OVER (ORDER BY length DESC, language) AS INTEGER) AS rank, language, word, length FROM best
+"""
