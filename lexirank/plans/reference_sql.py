@@ -416,3 +416,35 @@ best AS (SELECT language, word, CAST(length(word) AS INTEGER) AS length FROM w
          QUALIFY row_number() OVER (PARTITION BY language ORDER BY length(word) DESC, word) = 1)
 SELECT CAST(row_number() OVER (ORDER BY length DESC, language) AS INTEGER) AS rank, language, word, length FROM best
 """
+
+RUN_LANGUAGE_RESOLUTION = CORPUS + r"""
+, req AS (SELECT DISTINCT run_id, unnest(languages) AS requested FROM analysis_runs WHERE len(languages) > 0),
+fx AS (SELECT folder_name, min(folder_id) AS folder_id FROM lang_folders GROUP BY ALL),
+fw AS (SELECT DISTINCT language FROM w),
+nr AS (SELECT lower(regexp_replace(nfc_normalize(folder_name), '^\s+|\s+$', '', 'g')) AS k,
+              min(folder_name) AS suggestion FROM lang_folders GROUP BY ALL)
+SELECT r.run_id, r.requested, fx.folder_id,
+       CASE WHEN r.requested IS NULL THEN 'null'
+            WHEN fx.folder_id IS NOT NULL AND r.requested IN (SELECT language FROM fw) THEN 'ok'
+            WHEN fx.folder_id IS NOT NULL THEN 'empty'
+            WHEN nr.suggestion IS NOT NULL THEN 'near' ELSE 'unknown' END AS status,
+       CASE WHEN fx.folder_id IS NULL AND r.requested IS NOT NULL THEN nr.suggestion END AS suggestion
+FROM req r
+LEFT JOIN fx ON fx.folder_name = r.requested
+LEFT JOIN nr ON nr.k = lower(regexp_replace(nfc_normalize(r.requested), '^\s+|\s+$', '', 'g'))
+"""
+
+MANIFEST_RECONCILIATION = CORPUS + r"""
+, tf AS (SELECT * FROM cur WHERE len(segs) = 3 AND segs[2] = 'TXT'),
+langs AS (SELECT DISTINCT language FROM tf WHERE segs[3] = 'desktop.ini'),
+m AS (SELECT tf.language, regexp_replace(l.text, '^' || chr(65279), '') AS t
+      FROM tf JOIN lines l USING (file_id) WHERE tf.segs[3] = 'desktop.ini'),
+listed AS (SELECT DISTINCT language, regexp_extract(t, '(?s)^(.*?)=@(.*),([0-9]+)$', 1) AS file_name
+           FROM m WHERE regexp_matches(t, '(?s)^(.*?)=@(.*),([0-9]+)$')),
+present AS (SELECT DISTINCT language, segs[3] AS file_name FROM tf
+            WHERE segs[3] <> 'desktop.ini' AND language IN (SELECT language FROM langs))
+SELECT coalesce(l.language, p.language) AS language, coalesce(l.file_name, p.file_name) AS file_name,
+       CASE WHEN p.file_name IS NULL THEN 'missing' ELSE 'unlisted' END AS status
+FROM listed l FULL OUTER JOIN present p ON l.language = p.language AND l.file_name = p.file_name
+WHERE l.file_name IS NULL OR p.file_name IS NULL
+"""

@@ -97,8 +97,8 @@ def lang_folders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def listing(spark: SparkSession, root: str) -> DataFrame:
-    """``text_files`` with each file version once."""
-    return read_table(spark, root, "text_files").dropDuplicates(["file_id"])
+    """``text_files`` with each file version once (repeated rows are exact copies)."""
+    return read_table(spark, root, "text_files").distinct()
 
 
 def raw_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -116,8 +116,8 @@ def distinct_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed(spark: SparkSession, root: str) -> DataFrame:
-    """``file_events`` with each event once."""
-    return read_table(spark, root, "file_events").dropDuplicates(["event_id"])
+    """``file_events`` with each event once (repeated rows are exact copies)."""
+    return read_table(spark, root, "file_events").distinct()
 
 
 def analysis_runs(spark: SparkSession, root: str) -> DataFrame:
