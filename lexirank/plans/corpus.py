@@ -63,16 +63,23 @@ def corpus_snapshot_merge(spark: SparkSession, root: str, table: str | None = No
     if old is None:
         new.write.partitionBy("bucket").mode("overwrite").parquet(table)
         return read_snapshot(spark, table)
-    key = SNAPSHOT_COLUMNS
-    old_rows = old.where(F.col("rel_path").isNotNull()).select(*key, "bucket")
-    changed = new.join(old_rows, key + ["bucket"], "left_anti").select("bucket")
-    removed = old_rows.join(new, key + ["bucket"], "left_anti").select("bucket")
+    key = SNAPSHOT_COLUMNS + ["bucket"]
+    old_rows = old.where(F.col("rel_path").isNotNull()).select(*key)
+
+    def missing_from(left: DataFrame, right: DataFrame) -> DataFrame:
+        # Null-safe on every column: a root-level file has a null language.
+        l, r = left.alias("l"), right.alias("r")
+        cond = [F.col(f"l.{c}").eqNullSafe(F.col(f"r.{c}")) for c in key]
+        return l.join(r, cond, "left_anti").select(F.col("l.bucket").alias("bucket"))
+
+    changed = missing_from(new.select(*key), old_rows)
+    removed = missing_from(old_rows, new.select(*key))
     touched = changed.union(removed).distinct()
     rows = new.join(touched, "bucket", "left_semi")
     markers = touched.join(new.select("bucket").distinct(), "bucket", "left_anti").select(
-        *[F.lit(None).cast(new.schema[c].dataType).alias(c) for c in key], "bucket"
+        *[F.lit(None).cast(new.schema[c].dataType).alias(c) for c in SNAPSHOT_COLUMNS], "bucket"
     )
-    staged = rows.select(*key, "bucket").unionByName(markers)
+    staged = rows.select(*key).unionByName(markers)
     # Materialise before overwriting the partitions it was computed from.
     ensure_rdd_checkpoint_dir(spark)
     staged = staged.checkpoint()
