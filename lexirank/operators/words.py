@@ -77,10 +77,14 @@ def language_set_counts(vocab: DataFrame) -> DataFrame:
 def pair_overlaps(vocab: DataFrame) -> DataFrame:
     """Shared distinct words of every pair of groups that share at least one word.
 
-    Returns ``language_a < language_b, shared, size_a, size_b``.
+    Returns ``language_a < language_b, shared, size_a, size_b``.  Vocabulary sizes
+    are summed from the same language-set counts, so the vocabulary is built once.
     """
-    sets = language_set_counts(vocab).where(F.size("langs") >= 2)
-    pairs = sets.select(
+    sets = language_set_counts(vocab)
+    sizes = sets.select(F.explode("langs").alias("language"), "n_words").groupBy("language").agg(
+        F.sum("n_words").alias("size")
+    )
+    pairs = sets.where(F.size("langs") >= 2).select(
         F.explode(
             F.flatten(
                 F.transform(
@@ -96,7 +100,6 @@ def pair_overlaps(vocab: DataFrame) -> DataFrame:
     shared = pairs.groupBy(F.col("p.a").alias("language_a"), F.col("p.b").alias("language_b")).agg(
         F.sum("n_words").alias("shared")
     )
-    sizes = vocab.groupBy("language").agg(F.count(F.lit(1)).alias("size"))
     return (
         shared.join(sizes.select(F.col("language").alias("language_a"), F.col("size").alias("size_a")), "language_a")
         .join(sizes.select(F.col("language").alias("language_b"), F.col("size").alias("size_b")), "language_b")

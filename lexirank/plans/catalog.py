@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from ..streaming import feed, lines
-from . import corpus, duplicates, history, models, profiles, ranking, reference_sql, sketches
+from . import corpus, documents, duplicates, history, models, profiles, ranking, reference_sql, sketches
 
 JOBS = {
     "ranked_longest_words": ranking.ranked_longest_words,
@@ -65,6 +65,15 @@ JOBS = {
     "streaming_record_alerts": lines.streaming_record_alerts,
     "daily_change_counts_stream": feed.daily_change_counts_stream,
     "incremental_longest_words_refresh": feed.incremental_longest_words_refresh,
+    "longest_word": documents.longest_word,
+    "select_languages": documents.select_languages,
+    "skip_empty_languages": documents.skip_empty_languages,
+    "exclude_words": documents.exclude_words,
+    "one_language_per_length": documents.one_language_per_length,
+    "rank_languages": documents.rank_languages,
+    "report_ranked": documents.report_ranked,
+    "report_labelled": documents.report_labelled,
+    "documents_vocabulary_sizes": documents.documents_vocabulary_sizes,
 }
 
 REFERENCE_SQL = {

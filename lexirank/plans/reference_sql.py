@@ -448,3 +448,44 @@ SELECT coalesce(l.language, p.language) AS language, coalesce(l.file_name, p.fil
 FROM listed l FULL OUTER JOIN present p ON l.language = p.language AND l.file_name = p.file_name
 WHERE l.file_name IS NULL OR p.file_name IS NULL
 """
+
+# The documents table as a corpus.
+DOCUMENTS = r"""
+WITH t AS (SELECT lang AS language, doc_id, regexp_extract_all(text, '\p{L}+') AS ws FROM (SELECT DISTINCT * FROM documents)),
+w AS (SELECT language, doc_id, unnest(ws) AS word FROM t),
+s AS (SELECT *, CAST(length(word) AS INTEGER) AS length FROM w),
+best AS (SELECT DISTINCT language, word, length FROM s
+         QUALIFY row_number() OVER (PARTITION BY language ORDER BY length DESC, word) = 1)
+"""
+
+LONGEST_WORD = DOCUMENTS + "SELECT language, word, length FROM best"
+
+SELECT_LANGUAGES = DOCUMENTS + "SELECT language, word, length FROM best WHERE language IN ('de', 'fr')"
+
+SKIP_EMPTY_LANGUAGES = DOCUMENTS + """
+SELECT language FROM (VALUES ('de'), ('en'), ('xx')) req(language) WHERE language IN (SELECT language FROM t)
+"""
+
+EXCLUDE_WORDS = DOCUMENTS + """
+SELECT language, word, length FROM s WHERE NOT contains(word, 'tion') AND NOT contains(word, 'sch')
+QUALIFY row_number() OVER (PARTITION BY language ORDER BY length DESC, word) = 1
+"""
+
+ONE_LANGUAGE_PER_LENGTH = DOCUMENTS + """
+SELECT language, word, length FROM best QUALIFY row_number() OVER (PARTITION BY length ORDER BY language DESC) = 1
+"""
+
+RANK_LANGUAGES = DOCUMENTS + """
+SELECT language, word, length, CAST(row_number() OVER (ORDER BY length DESC, language NULLS LAST) AS INTEGER) AS rank
+FROM best
+"""
+
+REPORT_RANKED = DOCUMENTS + "SELECT concat_ws(' - ', language, word, CAST(length AS VARCHAR)) AS line FROM best"
+
+REPORT_LABELLED = DOCUMENTS + """
+SELECT 'Sprache:' || language || ' Längstes Wort:' || word || ' Länge: ' || CAST(length AS VARCHAR) AS line FROM best
+"""
+
+DOCUMENTS_VOCABULARY_SIZES = DOCUMENTS + """
+SELECT language, count(*) AS n_words, count(DISTINCT word) AS n_distinct FROM w GROUP BY ALL
+"""
