@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,30 +73,68 @@ def language_identification(spark: SparkSession, root: str) -> DataFrame:
     return out.select("file_id", "line_no", "language", "label", "predicted", F.col("confidence").cast("double"))
 
 
+FOLDS = 3
+
+
+def cross_fitted_scores(lines: DataFrame, folds: int = FOLDS) -> tuple[DataFrame, list]:
+    """Score every line with a model trained without the line's file.
+
+    Files are split into ``folds`` groups by a hash of ``file_id``; each group is
+    scored by a model fitted on the other groups, so a file cannot vouch for its
+    own folder.  Every line is used for training ``folds - 1`` times and scored
+    once.  Returns the scored lines and the class labels shared by all models.
+    """
+    labels = sorted(r.label for r in lines.select("label").distinct().where(F.col("label").isNotNull()).collect())
+    fold = F.pmod(F.xxhash64("file_id"), F.lit(folds))
+    parts = []
+    for k in range(folds):
+        model, indexer, hasher = train(lines.where(fold != k))
+        scored = predict(model, indexer, hasher, lines.where(fold == k))
+        # Re-order each model's log-likelihoods onto the shared label list.
+        own = F.array(*[F.lit(x) for x in indexer.labels])
+        ll = vector_to_array("log_likelihood")
+        def at(x):
+            pos = F.array_position(own, F.lit(x)).cast("int")
+            return F.when(pos > 0, F.element_at(ll, F.greatest(pos, F.lit(1)))).otherwise(F.lit(-1e300))
+
+        aligned = F.array(*[at(x) for x in labels])
+        parts.append(scored.select("file_id", "path", "language", "label", aligned.alias("ll"),
+                                   F.array_contains(own, F.col("label")).alias("seen")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out, labels
+
+
 def misfiled_file_detection(spark: SparkSession, root: str, min_margin: float = 0.0) -> DataFrame:
     """Files whose text as a whole looks like another folder's language.
 
-    Each file's lines' log-likelihood vectors are summed (a distributed vector
-    sum) and the best class is compared with the file's own folded folder name.
-    Returns ``file_id, path, language, predicted, n_lines, margin`` for files whose
-    best class differs, ``margin`` being the log-likelihood lead of the predicted
-    class over the file's own class.
+    Each line is scored by a model that never saw its file (cross-fitting); a
+    file's lines' log-likelihoods are summed per class, which equals classifying
+    the file's pooled word and trigram counts, and the best class is compared with
+    the file's own folded folder name.  Returns ``file_id, path, language,
+    predicted, n_lines, margin`` for files whose best class differs, ``margin``
+    being the log-likelihood lead of the predicted class over the file's own.
+    A file whose language the other folds' files do not have cannot be judged and
+    is skipped.
     """
     lines = labelled_lines(spark, root)
-    model, indexer, hasher = train(lines)
-    scored = predict(model, indexer, hasher, lines)
+    scored, labels = cross_fitted_scores(lines)
+    n = len(labels)
     per_file = scored.groupBy("file_id", "path", "language", "label").agg(
-        Summarizer.sum(F.col("log_likelihood")).alias("ll"), F.count(F.lit(1)).alias("n_lines")
+        *[F.sum(F.col("ll")[i]).alias(f"c{i}") for i in range(n)], F.count(F.lit(1)).alias("n_lines"),
+        F.bool_and("seen").alias("seen"),
     )
-    labels = F.array(*[F.lit(x) for x in indexer.labels])
-    arr = vector_to_array("ll")
-    best = F.array_position(arr, F.array_max(arr))
-    own = F.array_position(labels, F.col("label"))
+    arr = F.array(*[F.col(f"c{i}") for i in range(n)])
+    names = F.array(*[F.lit(x) for x in labels])
+    best = F.array_position(arr, F.array_max(arr)).cast("int")
+    own = F.array_position(names, F.col("label")).cast("int")
     res = per_file.select(
-        "file_id", "path", "language", "label", "n_lines",
-        F.element_at(labels, best.cast("int")).alias("predicted"),
-        (F.array_max(arr) - F.element_at(arr, own.cast("int"))).alias("margin"),
+        "file_id", "path", "language", "label", "n_lines", "seen",
+        F.element_at(names, best).alias("predicted"),
+        (F.array_max(arr) - F.element_at(arr, own)).alias("margin"),
     )
-    return res.where((F.col("predicted") != F.col("label")) & (F.col("margin") > min_margin)).select(
-        "file_id", "path", "language", "predicted", "n_lines", "margin"
+    return (
+        res.where(F.col("seen") & (F.col("predicted") != F.col("label")) & (F.col("margin") > min_margin))
+        .select("file_id", "path", "language", "predicted", "n_lines", "margin")
     )

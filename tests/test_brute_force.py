@@ -152,3 +152,22 @@ def test_language_model_held_out(spark, data_dir):
     scored = scored.where(F.col("label").isin(indexer.labels))
     acc = scored.agg(F.avg((F.col("label") == F.col("predicted")).cast("double"))).first()[0]
     assert acc > 0.8
+
+
+def test_misfiled_book_is_flagged(spark, tmp_path):
+    # Invented sentences in two made-up word pools; one pool-B book sits in folder A.
+    import random
+
+    rnd = random.Random(7)
+    pool_a = ["the", "and", "with", "house", "river", "stone", "morning", "window", "garden", "letter"]
+    pool_b = ["und", "der", "mit", "haus", "fluss", "stein", "morgen", "fenster", "garten", "brief"]
+
+    def book(pool):
+        return [" ".join(rnd.choice(pool) for _ in range(12)) for _ in range(30)]
+
+    files = {f"A/TXT/a{i}.txt": book(pool_a) for i in range(6)}
+    files.update({f"B/TXT/b{i}.txt": book(pool_b) for i in range(6)})
+    files["A/TXT/misfiled.txt"] = book(pool_b)
+    ids = build(tmp_path, files)
+    got = [(r.file_id, r.predicted) for r in models.misfiled_file_detection(spark, str(tmp_path)).collect()]
+    assert got == [(ids["A/TXT/misfiled.txt"], "b")]
