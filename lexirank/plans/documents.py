@@ -70,4 +70,8 @@ def documents_vocabulary_sizes(spark: SparkSession, root: str) -> DataFrame:
     docs = _docs(spark, root).dropDuplicates(["doc_id"])
     occ = words.tokenize(docs, with_position=False).groupBy("language").agg(F.count(F.lit(1)).alias("n_words"))
     distinct = words.vocabulary(docs).groupBy("language").agg(F.count(F.lit(1)).alias("n_distinct"))
-    return occ.join(distinct, "language", "full").select("language", "n_words", "n_distinct")
+    # A null language is its own group, so the groups are matched null-safely.
+    o, d = occ.alias("o"), distinct.alias("d")
+    return o.join(d, F.col("o.language").eqNullSafe(F.col("d.language")), "full").select(
+        F.coalesce("o.language", "d.language").alias("language"), "n_words", "n_distinct"
+    )
