@@ -41,7 +41,7 @@ def term_matches(vocab: DataFrame, terms: DataFrame, spark: SparkSession, litera
         .withColumn("term", F.expr("substring(word, start, n)"))
         .drop("start", "n")
     )
-    matched = probes.join(uniq, "term", "left_semi").dropDuplicates(vocab.columns + ["term"])
+    matched = probes.join(uniq, "term", "left_semi").select(*vocab.columns, "term").distinct()
     if 0 in lengths:
         matched = matched.unionByName(vocab.withColumn("term", F.lit("")))
     return matched
