@@ -91,5 +91,25 @@ def read_whole_files(spark: SparkSession, root: str, languages=None, skip_unread
 
 
 def folder_languages(spark: SparkSession, root: str) -> DataFrame:
-    """Languages with at least one non-empty ``.txt`` file in the line-reader layout."""
-    return read_line_files(spark, root).select("language").distinct()
+    """Languages with at least one non-empty ``.txt`` file in the line-reader layout.
+
+    Files are listed with the ``binaryFile`` source without selecting their
+    content, so nothing but the listing and the file lengths is read.
+    """
+    root = root.rstrip("/")
+    try:
+        listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.txt").load(f"{root}/*/*")
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+        return spark.createDataFrame([], "language string")
+    # binaryFile paths are plain (not percent-encoded) URIs; cut everything up to the root.
+    rel = F.regexp_replace(F.col("path"), r"^.*?\Q" + root + r"\E/", "")
+    parts = F.split(rel, "/", -1)
+    name = F.element_at(parts, -1)
+    in_layout = (F.size(parts) == 3) & name.endswith(".txt") & ~(name.startswith("_") | name.startswith("."))
+    return (
+        listed.where((F.col("length") > 0) & in_layout)
+        .select(F.element_at(parts, 1).alias("language"))
+        .distinct()
+    )
