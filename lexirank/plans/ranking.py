@@ -181,6 +181,10 @@ def variant_agreement(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# Longest distinct words kept per language and length unit as candidates for runs.
+RUN_CANDIDATES = 64
+
+
 def requested_longest_words(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """For each submitted analysis run, the ranked longest words it asked for.
 
@@ -188,6 +192,12 @@ def requested_longest_words(spark: SparkSession, root: str, output: str | None =
     ignored and a length unit (null: code points).  Runs with an unknown unit are
     rejected before the corpus is read and written to ``rejected``; results are
     written partitioned by ``run_id``, one result set per run.
+
+    Runs are matched against each language's ``RUN_CANDIDATES`` longest words per
+    unit (taken with a group limit before the shuffle); a run's winner is its
+    first candidate that no exclusion hits.  Only the (run, language) pairs whose
+    candidates are all excluded go back to the full vocabulary, so the work grows
+    with the runs times the candidates, not with the runs times the vocabulary.
     """
     out = output or work_dir(spark, "requested_longest_words")
     runs = tables.analysis_runs(spark, root)
@@ -208,14 +218,33 @@ def requested_longest_words(spark: SparkSession, root: str, output: str | None =
         "run_id", F.explode("langs").alias("language"), "excl", "unit"
     )
     # Runs over all languages pair with every language: both sides are small
-    # (runs, distinct languages), and each pair then joins the vocabulary by key.
+    # (runs, distinct languages), and each pair then joins the candidates by key.
     everyone = params.where(F.col("all_languages")).select("run_id", "excl", "unit").crossJoin(
         vocab.select("language").distinct()
     )
     wanted = named.unionByName(everyone)
-    cand = vocab.join(wanted, "language").where(~F.exists("excl", lambda s: F.col("word").contains(s)))
-    cand = cand.withColumn("length", tx.word_length("word", F.col("unit")))
-    winners = longest.longest_of_words(cand, by=("run_id", "language"), length="length")
+
+    by_unit = [vocab.withColumn("unit", F.lit(u)).withColumn("length", tx.word_length("word", u)) for u in tx.LENGTH_UNITS]
+    sized = by_unit[0].unionByName(by_unit[1])
+    cands = longest.top_k_per_group(sized, RUN_CANDIDATES, ["language", "unit"], [F.desc("length"), F.asc("word")])
+    n_cands = cands.groupBy("language", "unit").agg(F.count(F.lit(1)).alias("n_cands"))
+
+    def excluded(word: F.Column) -> F.Column:
+        return F.exists("excl", lambda s: word.contains(s))
+
+    hits = cands.join(wanted, ["language", "unit"]).where(~excluded(F.col("word")))
+    from_cands = hits.groupBy("run_id", "language").agg(F.min(F.struct("rank", "word", "length")).alias("b")).select(
+        "run_id", "language", F.col("b.word").alias("word"), F.col("b.length").alias("length")
+    )
+    # Pairs whose language has more words than candidates and all candidates excluded.
+    unresolved = (
+        wanted.join(n_cands, ["language", "unit"])
+        .where(F.col("n_cands") >= RUN_CANDIDATES)
+        .join(from_cands.select("run_id", "language"), ["run_id", "language"], "left_anti")
+    )
+    rest = vocab.join(unresolved, "language").where(~excluded(F.col("word")))
+    rest = longest.longest_of_words(rest, by=("run_id", "language"), length=tx.word_length("word", F.col("unit")))
+    winners = from_cands.unionByName(rest)
     ranked = longest.rank_languages(winners, partition=["run_id"]).select("run_id", "rank", "language", "word", "length")
     ranked.write.mode("overwrite").partitionBy("run_id").parquet(f"{out}/results")
     return spark.read.parquet(f"{out}/results").select(

@@ -50,3 +50,13 @@ def test_blocklist_hits_counts(spark, data_dir):
     null_ids = [r.term_id for r in tables.junk_substrings(spark, root).where("term IS NULL").collect()]
     for i in null_ids:
         assert rows[i] == (0, 0)
+
+
+def test_requested_runs_beyond_candidates(spark, data_dir, monkeypatch):
+    from lexirank.plans.reference_sql import REQUESTED_LONGEST_WORDS
+
+    monkeypatch.setattr(ranking, "RUN_CANDIDATES", 1)
+    for scale in ("sf0.001", "odd"):
+        root = os.path.join(data_dir, scale)
+        problem = compare.diff(ranking.requested_longest_words(spark, root), root, REQUESTED_LONGEST_WORDS)
+        assert problem is None, problem
