@@ -253,10 +253,25 @@ def requested_longest_words(spark: SparkSession, root: str, output: str | None =
 
 
 def blocklisted_longest_words(spark: SparkSession, root: str) -> DataFrame:
-    """The ranking after dropping words that contain any blocklist term."""
+    """The ranking after dropping words that contain any blocklist term.
+
+    The blocklist is tested against each language's ``RUN_CANDIDATES`` longest
+    words first; only languages whose candidates are all blocked go back to their
+    whole vocabulary.
+    """
     from ..operators import blocklist
 
+    terms = tables.junk_substrings(spark, root)
     vocab = words.vocabulary(corpus.corpus_lines(spark, root, dedupe=False))
-    hits = blocklist.term_matches(vocab, tables.junk_substrings(spark, root), spark)
-    kept = vocab.join(hits.select("language", "word"), ["language", "word"], "left_anti")
-    return longest.rank_languages(longest.longest_of_words(kept)).select(*RESULT_COLUMNS)
+    sized = vocab.withColumn("length", tx.word_length("word"))
+    cands = longest.top_k_per_group(sized, RUN_CANDIDATES, ["language"], [F.desc("length"), F.asc("word")])
+    blocked = blocklist.term_matches(cands.select("language", "word"), terms, spark).select("language", "word")
+    kept = cands.join(blocked, ["language", "word"], "left_anti")
+    from_cands = longest.longest_of_words(kept)
+    full = cands.groupBy("language").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= RUN_CANDIDATES)
+    unresolved = full.select("language").join(from_cands.select("language"), "language", "left_anti")
+    rest_vocab = vocab.join(unresolved, "language", "left_semi")
+    rest_blocked = blocklist.term_matches(rest_vocab, terms, spark).select("language", "word")
+    rest = longest.longest_of_words(rest_vocab.join(rest_blocked, ["language", "word"], "left_anti"))
+    winners = from_cands.unionByName(rest)
+    return longest.rank_languages(winners).select(*RESULT_COLUMNS)

@@ -60,3 +60,13 @@ def test_requested_runs_beyond_candidates(spark, data_dir, monkeypatch):
         root = os.path.join(data_dir, scale)
         problem = compare.diff(ranking.requested_longest_words(spark, root), root, REQUESTED_LONGEST_WORDS)
         assert problem is None, problem
+
+
+def test_blocklisted_beyond_candidates(spark, data_dir, monkeypatch):
+    from lexirank.plans.reference_sql import BLOCKLISTED_LONGEST_WORDS
+
+    monkeypatch.setattr(ranking, "RUN_CANDIDATES", 1)
+    for scale in ("sf0.001", "odd"):
+        root = os.path.join(data_dir, scale)
+        problem = compare.diff(ranking.blocklisted_longest_words(spark, root), root, BLOCKLISTED_LONGEST_WORDS)
+        assert problem is None, problem
