@@ -56,7 +56,8 @@ def language_summary(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_files"), F.sum("n_lines").alias("n_lines"),
         F.sum("n_words").alias("n_words"), F.sum("chars").alias("chars"), F.max("max_len").alias("max_length"),
     )
-    distinct = words.vocabulary(corpus.corpus_lines(spark, root, dedupe=False)).groupBy("language").agg(
+    # Built from the same de-duplicated lines, so the line scan and shuffle are shared.
+    distinct = words.vocabulary(lines).groupBy("language").agg(
         F.count(F.lit(1)).alias("n_distinct")
     )
     return stats.join(distinct, "language", "left").select(

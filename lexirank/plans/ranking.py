@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions import paths
 from ..functions import text as tx
 from ..operators import longest, reports, words
-from ..session import work_dir
+from ..session import ensure_rdd_checkpoint_dir, work_dir
 from ..sources import corpus, snapshot, tables
 
 RESULT_COLUMNS = ["rank", "language", "word", "length"]
@@ -196,8 +196,9 @@ def requested_longest_words(spark: SparkSession, root: str, output: str | None =
     Runs are matched against each language's ``RUN_CANDIDATES`` longest words per
     unit (taken with a group limit before the shuffle); a run's winner is its
     first candidate that no exclusion hits.  Only the (run, language) pairs whose
-    candidates are all excluded go back to the full vocabulary, so the work grows
-    with the runs times the candidates, not with the runs times the vocabulary.
+    candidates are all excluded go back to the full vocabulary (skipped when there
+    are none), so the work grows with the runs times the candidates, not with the
+    runs times the vocabulary.
     """
     out = output or work_dir(spark, "requested_longest_words")
     runs = tables.analysis_runs(spark, root)
@@ -214,19 +215,23 @@ def requested_longest_words(spark: SparkSession, root: str, output: str | None =
         F.coalesce("length_unit", F.lit("codepoint")).alias("unit"),
     )
     vocab = words.vocabulary(corpus.corpus_lines(spark, root, dedupe=False))
+    # Both length units from one vocabulary pass.
+    units = F.array(*[F.struct(F.lit(u).alias("unit"), tx.word_length("word", u).alias("length")) for u in tx.LENGTH_UNITS])
+    sized = vocab.select("language", "word", F.explode(units).alias("u")).select("language", "word", "u.unit", "u.length")
+    cands = longest.top_k_per_group(sized, RUN_CANDIDATES, ["language", "unit"], [F.desc("length"), F.asc("word")])
+    # The candidate table is small (languages x units x candidates) and feeds
+    # several branches; checkpointing it computes the vocabulary pass once.
+    ensure_rdd_checkpoint_dir(spark)
+    cands = cands.checkpoint()
     named = params.where(~F.col("all_languages")).select(
         "run_id", F.explode("langs").alias("language"), "excl", "unit"
     )
-    # Runs over all languages pair with every language: both sides are small
-    # (runs, distinct languages), and each pair then joins the candidates by key.
+    # Runs over all languages pair with every language that has a word: both
+    # sides are small (runs, languages), and each pair then joins the candidates.
     everyone = params.where(F.col("all_languages")).select("run_id", "excl", "unit").crossJoin(
-        vocab.select("language").distinct()
+        cands.select("language").distinct()
     )
-    wanted = named.unionByName(everyone)
-
-    by_unit = [vocab.withColumn("unit", F.lit(u)).withColumn("length", tx.word_length("word", u)) for u in tx.LENGTH_UNITS]
-    sized = by_unit[0].unionByName(by_unit[1])
-    cands = longest.top_k_per_group(sized, RUN_CANDIDATES, ["language", "unit"], [F.desc("length"), F.asc("word")])
+    wanted = named.unionByName(everyone).checkpoint()
     n_cands = cands.groupBy("language", "unit").agg(F.count(F.lit(1)).alias("n_cands"))
 
     def excluded(word: F.Column) -> F.Column:
@@ -242,9 +247,12 @@ def requested_longest_words(spark: SparkSession, root: str, output: str | None =
         .where(F.col("n_cands") >= RUN_CANDIDATES)
         .join(from_cands.select("run_id", "language"), ["run_id", "language"], "left_anti")
     )
-    rest = vocab.join(unresolved, "language").where(~excluded(F.col("word")))
-    rest = longest.longest_of_words(rest, by=("run_id", "language"), length=tx.word_length("word", F.col("unit")))
-    winners = from_cands.unionByName(rest)
+    unresolved = unresolved.checkpoint()
+    winners = from_cands
+    if not unresolved.isEmpty():
+        rest = vocab.join(unresolved, "language").where(~excluded(F.col("word")))
+        rest = longest.longest_of_words(rest, by=("run_id", "language"), length=tx.word_length("word", F.col("unit")))
+        winners = winners.unionByName(rest)
     ranked = longest.rank_languages(winners, partition=["run_id"]).select("run_id", "rank", "language", "word", "length")
     ranked.write.mode("overwrite").partitionBy("run_id").parquet(f"{out}/results")
     return spark.read.parquet(f"{out}/results").select(
@@ -265,13 +273,17 @@ def blocklisted_longest_words(spark: SparkSession, root: str) -> DataFrame:
     vocab = words.vocabulary(corpus.corpus_lines(spark, root, dedupe=False))
     sized = vocab.withColumn("length", tx.word_length("word"))
     cands = longest.top_k_per_group(sized, RUN_CANDIDATES, ["language"], [F.desc("length"), F.asc("word")])
+    ensure_rdd_checkpoint_dir(spark)
+    cands = cands.checkpoint()
     blocked = blocklist.term_matches(cands.select("language", "word"), terms, spark).select("language", "word")
     kept = cands.join(blocked, ["language", "word"], "left_anti")
     from_cands = longest.longest_of_words(kept)
     full = cands.groupBy("language").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= RUN_CANDIDATES)
-    unresolved = full.select("language").join(from_cands.select("language"), "language", "left_anti")
-    rest_vocab = vocab.join(unresolved, "language", "left_semi")
-    rest_blocked = blocklist.term_matches(rest_vocab, terms, spark).select("language", "word")
-    rest = longest.longest_of_words(rest_vocab.join(rest_blocked, ["language", "word"], "left_anti"))
-    winners = from_cands.unionByName(rest)
+    unresolved = full.select("language").join(from_cands.select("language"), "language", "left_anti").checkpoint()
+    winners = from_cands
+    if not unresolved.isEmpty():
+        rest_vocab = vocab.join(unresolved, "language", "left_semi")
+        rest_blocked = blocklist.term_matches(rest_vocab, terms, spark).select("language", "word")
+        winners = winners.unionByName(
+            longest.longest_of_words(rest_vocab.join(rest_blocked, ["language", "word"], "left_anti")))
     return longest.rank_languages(winners).select(*RESULT_COLUMNS)
