@@ -108,14 +108,15 @@ def corpus_ingest_validation(spark: SparkSession, root: str, output: str | None
     the quarantined lines with their reason and the row count per reason.
     """
     out = output or work_dir(spark, "corpus_ingest_validation")
+    # Counts and flags only, so the per-line aggregate is a hash aggregate; texts
+    # are joined back for the written tables.
     per_line = tables.raw_lines(spark, root).groupBy("file_id", "line_no").agg(
         F.count(F.lit(1)).alias("dup_count"),
         F.max(F.col("text").isNull()).alias("is_null"),
-        F.first("text").alias("text"),
     )
     status = file_status(spark, root).withColumn("listed", F.lit(True))
     checked = snapshot.attach(per_line, status, spark, how="left").select(
-        "file_id", "line_no", "text", "dup_count",
+        "file_id", "line_no", "dup_count",
         F.when(F.col("listed").isNull(), "orphan")
         .when(F.col("file_reason").isNotNull(), F.col("file_reason"))
         .when(F.col("is_null"), "undecodable")
@@ -123,8 +124,11 @@ def corpus_ingest_validation(spark: SparkSession, root: str, output: str | None
     )
     checked.write.mode("overwrite").parquet(f"{out}/checked")
     checked = spark.read.parquet(f"{out}/checked")
-    checked.where(F.col("reason").isNull()).select("file_id", "line_no", "text").write.mode("overwrite").parquet(f"{out}/clean")
-    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine")
+    texts = tables.distinct_lines(spark, root)
+    texts.join(checked.where(F.col("reason").isNull()).select("file_id", "line_no"), ["file_id", "line_no"]).write.mode(
+        "overwrite").parquet(f"{out}/clean")
+    texts.join(checked.where(F.col("reason").isNotNull()), ["file_id", "line_no"]).write.mode("overwrite").parquet(
+        f"{out}/quarantine")
     checked.groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows")).write.mode("overwrite").parquet(f"{out}/counts")
     return checked.select("file_id", "line_no", "reason", "dup_count")
 
