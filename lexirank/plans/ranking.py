@@ -226,28 +226,25 @@ def requested_longest_words(spark: SparkSession, root: str, output: str | None =
     named = params.where(~F.col("all_languages")).select(
         "run_id", F.explode("langs").alias("language"), "excl", "unit"
     )
-    # Runs over all languages pair with every language that has a word: both
-    # sides are small (runs, languages), and each pair then joins the candidates.
-    everyone = params.where(F.col("all_languages")).select("run_id", "excl", "unit").crossJoin(
-        cands.select("language").distinct()
-    )
-    wanted = named.unionByName(everyone).checkpoint()
+    every = params.where(F.col("all_languages")).select("run_id", "excl", "unit")
     n_cands = cands.groupBy("language", "unit").agg(F.count(F.lit(1)).alias("n_cands"))
 
     def excluded(word: F.Column) -> F.Column:
         return F.exists("excl", lambda s: word.contains(s))
 
-    hits = cands.join(wanted, ["language", "unit"]).where(~excluded(F.col("word")))
+    # A run naming languages meets their candidate lists by (language, unit); a
+    # run over all languages meets every list of its unit.
+    hits = cands.join(named, ["language", "unit"]).unionByName(cands.join(every, "unit")).where(
+        ~excluded(F.col("word"))
+    )
     from_cands = hits.groupBy("run_id", "language").agg(F.min(F.struct("rank", "word", "length")).alias("b")).select(
         "run_id", "language", F.col("b.word").alias("word"), F.col("b.length").alias("length")
     )
     # Pairs whose language has more words than candidates and all candidates excluded.
-    unresolved = (
-        wanted.join(n_cands, ["language", "unit"])
-        .where(F.col("n_cands") >= RUN_CANDIDATES)
-        .join(from_cands.select("run_id", "language"), ["run_id", "language"], "left_anti")
-    )
-    unresolved = unresolved.checkpoint()
+    full_lists = n_cands.where(F.col("n_cands") >= RUN_CANDIDATES)
+    pairs = full_lists.join(named, ["language", "unit"]).unionByName(full_lists.join(every, "unit"))
+    unresolved = pairs.join(from_cands.select("run_id", "language"), ["run_id", "language"], "left_anti")
+    unresolved = unresolved.select("run_id", "language", "excl", "unit").checkpoint()
     winners = from_cands
     if not unresolved.isEmpty():
         rest = vocab.join(unresolved, "language").where(~excluded(F.col("word")))
