@@ -74,6 +74,7 @@ JOBS = {
     "report_ranked": documents.report_ranked,
     "report_labelled": documents.report_labelled,
     "documents_vocabulary_sizes": documents.documents_vocabulary_sizes,
+    "longest_words_by_source": documents.longest_words_by_source,
 }
 
 REFERENCE_SQL = {

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import longest, reports, words
-from ..sources import corpus
+from ..sources import corpus, tables
 
 DEFAULT_SELECTION = ("de", "fr")
 DEFAULT_REQUEST = ("de", "en", "xx")
@@ -75,3 +75,14 @@ def documents_vocabulary_sizes(spark: SparkSession, root: str) -> DataFrame:
     return o.join(d, F.col("o.language").eqNullSafe(F.col("d.language")), "full").select(
         F.coalesce("o.language", "d.language").alias("language"), "n_words", "n_distinct"
     )
+
+
+def longest_words_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """The documents ranking within each source, to compare corpora of different origin.
+
+    One row per (source, language) with a word; ``rank`` counts within the source
+    by length descending, then language ascending (nulls last).
+    """
+    docs = tables.documents(spark, root).select("source", F.col("lang").alias("language"), "text")
+    winners = longest.longest_word(docs, by=("source", "language"))
+    return longest.rank_languages(winners, partition=["source"]).select("source", "rank", "language", "word", "length")

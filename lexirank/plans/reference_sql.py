@@ -489,3 +489,12 @@ SELECT 'Sprache:' || language || ' Längstes Wort:' || word || ' Länge: ' || CA
 DOCUMENTS_VOCABULARY_SIZES = DOCUMENTS + """
 SELECT language, count(*) AS n_words, count(DISTINCT word) AS n_distinct FROM w GROUP BY ALL
 """
+
+LONGEST_WORDS_BY_SOURCE = r"""
+WITH w AS (SELECT DISTINCT source, lang AS language, unnest(regexp_extract_all(text, '\p{L}+')) AS word FROM documents),
+b AS (SELECT source, language, word, CAST(length(word) AS INTEGER) AS length FROM w
+      QUALIFY row_number() OVER (PARTITION BY source, language ORDER BY length(word) DESC, word) = 1)
+SELECT source, CAST(row_number() OVER (PARTITION BY source ORDER BY length DESC, language NULLS LAST) AS INTEGER) AS rank,
+       language, word, length
+FROM b
+"""
