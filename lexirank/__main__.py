@@ -25,7 +25,7 @@ def main(argv=None) -> None:
     spark = SparkSession.builder.appName(f"lexirank-{args.job}").getOrCreate()
     df = JOBS[args.job](spark, args.tables)
     if args.output:
-        df.write.mode("overwrite").parquet(args.output)
+        df.write.parquet(args.output)
     else:
         df.show(args.show, truncate=80)
 

@@ -33,4 +33,4 @@ def write_lines(report: DataFrame, path: str, order=None) -> None:
     Report frames hold one row per language, so they are written as one file.
     """
     df = report.orderBy(*order) if order else report
-    df.select("line").coalesce(1).write.mode("overwrite").text(path)
+    df.select("line").coalesce(1).write.text(path)

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from ..functions import paths
 from ..functions import text as tx
 from ..operators import words
-from ..session import ensure_rdd_checkpoint_dir, work_dir
+from ..session import work_dir
 from ..sources import corpus, snapshot, tables
 
 SNAPSHOT_COLUMNS = ["rel_path", "file_id", "language", "file_name", "modified_at", "size_bytes", "n_lines"]
 
 # Current-files tables are partitioned by a hash bucket of the path, so a rerun
-# rewrites only the buckets whose paths changed.
+# writes new versions of only the buckets whose paths changed.
 SNAPSHOT_BUCKETS = 64
 
 
@@ -39,29 +39,39 @@ def _bucket() -> F.Column:
     return F.pmod(F.xxhash64("rel_path"), F.lit(SNAPSHOT_BUCKETS)).cast("int")
 
 
+def _latest_versions(spark: SparkSession, table: str) -> DataFrame:
+    """Rows of the newest version of every bucket of a current-files table."""
+    df = spark.read.parquet(table)
+    newest = df.groupBy("bucket").agg(F.max("version").alias("version"))
+    return df.join(newest, ["bucket", "version"], "left_semi")
+
+
 def read_snapshot(spark: SparkSession, table: str) -> DataFrame:
     """Read a current-files table written by :func:`corpus_snapshot_merge`."""
-    return spark.read.parquet(table).where(F.col("rel_path").isNotNull()).select(*SNAPSHOT_COLUMNS)
+    return _latest_versions(spark, table).where(F.col("rel_path").isNotNull()).select(*SNAPSHOT_COLUMNS)
 
 
 def corpus_snapshot_merge(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Merge listing and change feed into the current-files table at ``table``.
 
-    On a rerun over an existing table only changed rows move: paths whose version
-    changed are replaced, deleted paths removed and the other paths' buckets are
-    left untouched (dynamic partition overwrite of the changed buckets only).  A
-    bucket left without paths keeps a single null marker row, which readers skip.
+    The table is partitioned by a hash bucket of the path and by a version
+    number.  A rerun over an existing table writes a new version of only the
+    buckets whose rows changed (a path with a new version, a new path or a
+    deleted path) and leaves every other bucket untouched; readers take each
+    bucket's newest version.  Nothing is deleted or overwritten, so earlier
+    versions stay readable.  A bucket left without paths gets a new version
+    holding a single null marker row, which readers skip.
     """
     table = table or work_dir(spark, "corpus_snapshot")
     new = current_files_table(spark, root).withColumn("bucket", _bucket())
     try:
-        old = spark.read.parquet(table)
+        old = _latest_versions(spark, table)
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
             raise
         old = None
     if old is None:
-        new.write.partitionBy("bucket").mode("overwrite").parquet(table)
+        new.withColumn("version", F.lit(1)).write.partitionBy("bucket", "version").parquet(table)
         return read_snapshot(spark, table)
     key = SNAPSHOT_COLUMNS + ["bucket"]
     old_rows = old.where(F.col("rel_path").isNotNull()).select(*key)
@@ -72,19 +82,14 @@ def corpus_snapshot_merge(spark: SparkSession, root: str, table: str | None = No
         cond = [F.col(f"l.{c}").eqNullSafe(F.col(f"r.{c}")) for c in key]
         return l.join(r, cond, "left_anti").select(F.col("l.bucket").alias("bucket"))
 
-    changed = missing_from(new.select(*key), old_rows)
-    removed = missing_from(old_rows, new.select(*key))
-    touched = changed.union(removed).distinct()
-    rows = new.join(touched, "bucket", "left_semi")
+    touched = missing_from(new.select(*key), old_rows).union(missing_from(old_rows, new.select(*key))).distinct()
+    version = spark.read.parquet(table).agg(F.max("version")).first()[0] + 1
+    rows = new.join(touched, "bucket", "left_semi").select(*key)
     markers = touched.join(new.select("bucket").distinct(), "bucket", "left_anti").select(
         *[F.lit(None).cast(new.schema[c].dataType).alias(c) for c in SNAPSHOT_COLUMNS], "bucket"
     )
-    staged = rows.select(*key).unionByName(markers)
-    # Materialise before overwriting the partitions it was computed from.
-    ensure_rdd_checkpoint_dir(spark)
-    staged = staged.checkpoint()
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(table))
+    staged = rows.unionByName(markers).withColumn("version", F.lit(version))
+    staged.write.mode("append").partitionBy("bucket", "version").parquet(table)
     return read_snapshot(spark, table)
 
 
@@ -122,14 +127,13 @@ def corpus_ingest_validation(spark: SparkSession, root: str, output: str | None
         .when(F.col("is_null"), "undecodable")
         .alias("reason"),
     )
-    checked.write.mode("overwrite").parquet(f"{out}/checked")
+    checked.write.parquet(f"{out}/checked")
     checked = spark.read.parquet(f"{out}/checked")
     texts = tables.distinct_lines(spark, root)
-    texts.join(checked.where(F.col("reason").isNull()).select("file_id", "line_no"), ["file_id", "line_no"]).write.mode(
-        "overwrite").parquet(f"{out}/clean")
-    texts.join(checked.where(F.col("reason").isNotNull()), ["file_id", "line_no"]).write.mode("overwrite").parquet(
-        f"{out}/quarantine")
-    checked.groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows")).write.mode("overwrite").parquet(f"{out}/counts")
+    texts.join(checked.where(F.col("reason").isNull()).select("file_id", "line_no"), ["file_id", "line_no"]).write.parquet(
+        f"{out}/clean")
+    texts.join(checked.where(F.col("reason").isNotNull()), ["file_id", "line_no"]).write.parquet(f"{out}/quarantine")
+    checked.groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows")).write.parquet(f"{out}/counts")
     return checked.select("file_id", "line_no", "reason", "dup_count")
 
 

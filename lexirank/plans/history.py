@@ -34,7 +34,7 @@ def event_feed_clean(spark: SparkSession, root: str, output: str | None = None)
     jobs to consume, and returned as written.
     """
     out = output or work_dir(spark, "event_feed_clean")
-    clean_feed(tables.feed(spark, root)).write.mode("overwrite").parquet(out)
+    clean_feed(tables.feed(spark, root)).write.parquet(out)
     return spark.read.parquet(out).select(
         "event_id", "rel_path", "action", "event_time", "received_at", "is_late", "out_of_order"
     )

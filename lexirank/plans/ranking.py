@@ -36,7 +36,7 @@ def ranked_longest_words(spark: SparkSession, root: str, output: str | None = No
     """
     out = output or work_dir(spark, "ranked_longest_words")
     ranked = reports.report_ranked(ranked_winners(spark, root)).select(*RESULT_COLUMNS, "line")
-    ranked.write.mode("overwrite").parquet(f"{out}/table")
+    ranked.write.parquet(f"{out}/table")
     table = spark.read.parquet(f"{out}/table")
     reports.write_lines(table, f"{out}/report", order=["rank"])
     return table
@@ -46,7 +46,7 @@ def labelled_longest_words(spark: SparkSession, root: str, output: str | None =
     """The default job: every language's longest word as German-labelled lines."""
     out = output or work_dir(spark, "labelled_longest_words")
     result = reports.report_labelled(language_winners(spark, root))
-    result.write.mode("overwrite").parquet(f"{out}/table")
+    result.write.parquet(f"{out}/table")
     table = spark.read.parquet(f"{out}/table")
     reports.write_lines(table, f"{out}/report")
     return table
@@ -96,7 +96,7 @@ def sequential_longest_words(spark: SparkSession, root: str, output: str | None
     )
     kept = longest.one_language_per_length(longest.keep_empty_languages(winners, folders))
     result = reports.report_ranked(kept).select("language", "word", "length", "line")
-    result.write.mode("overwrite").parquet(f"{out}/table")
+    result.write.parquet(f"{out}/table")
     table = spark.read.parquet(f"{out}/table")
     reports.write_lines(table, f"{out}/report", order=[F.desc("length")])
     return table
@@ -203,7 +203,7 @@ def requested_longest_words(spark: SparkSession, root: str, output: str | None =
     out = output or work_dir(spark, "requested_longest_words")
     runs = tables.analysis_runs(spark, root)
     unit_ok = F.col("length_unit").isNull() | F.col("length_unit").isin(*tx.LENGTH_UNITS)
-    runs.where(~unit_ok).withColumn("reason", F.lit("unknown length_unit")).write.mode("overwrite").parquet(
+    runs.where(~unit_ok).withColumn("reason", F.lit("unknown length_unit")).write.parquet(
         f"{out}/rejected"
     )
     params = runs.where(unit_ok).select(
@@ -251,7 +251,7 @@ def requested_longest_words(spark: SparkSession, root: str, output: str | None =
         rest = longest.longest_of_words(rest, by=("run_id", "language"), length=tx.word_length("word", F.col("unit")))
         winners = winners.unionByName(rest)
     ranked = longest.rank_languages(winners, partition=["run_id"]).select("run_id", "rank", "language", "word", "length")
-    ranked.write.mode("overwrite").partitionBy("run_id").parquet(f"{out}/results")
+    ranked.write.partitionBy("run_id").parquet(f"{out}/results")
     return spark.read.parquet(f"{out}/results").select(
         F.col("run_id").cast("long").alias("run_id"), "rank", "language", "word", "length"
     )

@@ -20,8 +20,8 @@ def daily_change_counts_stream(spark: SparkSession, root: str, output: str | Non
     """Distinct events per UTC day of ``event_time`` and action, from the streamed feed.
 
     A watermark of ``LATENESS`` bounds the de-duplication and aggregation state;
-    updated counts are written per micro-batch and the newest value of each
-    ``(day, action)`` is the result.
+    updated counts are appended per micro-batch (a replayed batch appends the same
+    rows) and the newest value of each ``(day, action)`` is the result.
     """
     out = output or work_dir(spark, "daily_change_counts_stream")
     events = stream_table(spark, root, "file_events").withWatermark("event_time", LATENESS)
@@ -33,12 +33,12 @@ def daily_change_counts_stream(spark: SparkSession, root: str, output: str | Non
     )
 
     def save(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("day", scans.utc_day("start")).drop("start").write.mode("overwrite").parquet(
+        batch.withColumn("day", scans.utc_day("start")).drop("start").write.mode("append").parquet(
             f"{out}/updates/batch_id={batch_id}"
         )
 
     _run(counts.writeStream.outputMode("update").foreachBatch(save), f"{out}/checkpoint")
-    updates = spark.read.parquet(f"{out}/updates")
+    updates = spark.read.parquet(f"{out}/updates").distinct()
     newest = updates.groupBy("day", "action").agg(F.max(F.struct("batch_id", "n_events")).alias("v"))
     return newest.select("day", "action", F.col("v.n_events").alias("n_events"))
 
@@ -63,10 +63,11 @@ def incremental_longest_words_refresh(spark: SparkSession, root: str, output: st
     Each micro-batch of events (in arrival order) updates the latest event per
     path; a file version's winner is computed once, when its first event arrives,
     from its lines; the leaderboard is then the ranking over the winners of the
-    live line-reader paths.  A batch writes its path state, file winners and
-    leaderboard to a folder named by its batch id and reads the previous batch's
-    folder, so a batch replayed after a failure rewrites the same result; the
-    stream checkpoint records which events each batch consumed.
+    live line-reader paths.  A batch appends its path state, file winners and
+    leaderboard to folders named by its batch id and reads the previous batch's
+    folders; a batch replayed after a failure appends identical rows, which
+    readers de-duplicate, so nothing is overwritten.  The stream checkpoint
+    records which events each batch consumed.
     """
     out = output or work_dir(spark, "incremental_longest_words_refresh")
     state = f"{out}/state"
@@ -75,7 +76,7 @@ def incremental_longest_words_refresh(spark: SparkSession, root: str, output: st
     def previous(batch_id: int, name: str) -> DataFrame | None:
         if batch_id == 0:
             return None
-        return spark.read.parquet(f"{state}/{name}/batch_id={batch_id - 1}")
+        return spark.read.parquet(f"{state}/{name}/batch_id={batch_id - 1}").distinct()
 
     def step(batch: DataFrame, batch_id: int) -> None:
         prev_paths, prev_best = previous(batch_id, "paths"), previous(batch_id, "winners")
@@ -83,21 +84,21 @@ def incremental_longest_words_refresh(spark: SparkSession, root: str, output: st
             raise RuntimeError(f"state of batch {batch_id - 1} is missing")
         batch = batch.dropDuplicates(["event_id"])
         live = _apply_events(prev_paths, batch)
-        live.write.mode("overwrite").parquet(f"{state}/paths/batch_id={batch_id}")
-        live = spark.read.parquet(f"{state}/paths/batch_id={batch_id}")
+        live.write.mode("append").parquet(f"{state}/paths/batch_id={batch_id}")
+        live = spark.read.parquet(f"{state}/paths/batch_id={batch_id}").distinct()
         new_ids = batch.where(F.col("action") != "deleted").select("file_id").distinct()
         if prev_best is not None:
             new_ids = new_ids.join(prev_best.select("file_id"), "file_id", "left_anti")
         fresh = longest.longest_word(lines.join(new_ids, "file_id"), by=("file_id",))
         winners = fresh if prev_best is None else prev_best.unionByName(fresh)
-        winners.write.mode("overwrite").parquet(f"{state}/winners/batch_id={batch_id}")
-        winners = spark.read.parquet(f"{state}/winners/batch_id={batch_id}")
+        winners.write.mode("append").parquet(f"{state}/winners/batch_id={batch_id}")
+        winners = spark.read.parquet(f"{state}/winners/batch_id={batch_id}").distinct()
         current = live.where(~F.col("e.is_delete") & paths.is_line_reader_path("rel_path")).select(
             F.col("e.file_id").alias("file_id"), paths.first_segment("rel_path").alias("language")
         )
         per_lang = longest.longest_of_words(current.join(winners, "file_id"), by=("language",), length="length")
         board = longest.rank_languages(per_lang).select("rank", "language", "word", "length")
-        board.write.mode("overwrite").parquet(f"{out}/leaderboard/batch_id={batch_id}")
+        board.write.mode("append").parquet(f"{out}/leaderboard/batch_id={batch_id}")
 
     events = stream_table(spark, root, "file_events", files_per_batch=1)
     _run(events.writeStream.foreachBatch(step), f"{out}/checkpoint")

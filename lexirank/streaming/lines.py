@@ -50,17 +50,20 @@ def _run(query_builder, checkpoint: str):
 
 
 def _latest_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the newest batch folder.  A batch replayed after a failure appends
+    the same rows again, so they are de-duplicated here."""
     df = spark.read.parquet(folder)
     last = df.agg(F.max("batch_id").alias("batch_id"))
-    return df.join(last, "batch_id").drop("batch_id")
+    return df.join(last, "batch_id").drop("batch_id").distinct()
 
 
 def streaming_longest_words(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Each language's longest word over all streamed lines (ties to the smallest word).
 
     The stream keeps one ``struct(-length, word)`` per language in its state and
-    writes the whole (per-language) table after every micro-batch to a folder
-    named by the batch id, so a replayed batch rewrites the same folder.
+    appends the whole (per-language) table after every micro-batch to a folder
+    named by the batch id; a replayed batch appends identical rows, which the
+    reader de-duplicates, so nothing is ever overwritten.
     """
     out = output or work_dir(spark, "streaming_longest_words")
     best = (
@@ -73,7 +76,7 @@ def streaming_longest_words(spark: SparkSession, root: str, output: str | None =
     )
 
     def save(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/results/batch_id={batch_id}")
+        batch.write.mode("append").parquet(f"{out}/results/batch_id={batch_id}")
 
     _run(best.writeStream.outputMode("complete").foreachBatch(save), f"{out}/checkpoint")
     return _latest_batch(spark, f"{out}/results").select("language", "word", "length")

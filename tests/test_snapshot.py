@@ -18,7 +18,7 @@ def bucket_files(table):
     out = {}
     for d in sorted(os.listdir(table)):
         if d.startswith("bucket="):
-            out[d] = sorted(os.listdir(os.path.join(table, d)))
+            out[d] = sorted(v for v in os.listdir(os.path.join(table, d)) if v.startswith("version="))
     return out
 
 
@@ -49,6 +49,8 @@ def test_snapshot_upsert(spark, tmp_path):
     after = bucket_files(table)
     changed = {b for b in after if after[b] != before.get(b)}
     assert 1 <= len(changed) <= 2, (before, after)
+    # Nothing was removed: every earlier version is still there.
+    assert all(set(before[b]) <= set(after[b]) for b in before)
 
 
 def test_ingest_validation(spark, tmp_path):
