@@ -26,11 +26,14 @@ def longest_word(corpus: DataFrame, by=("language",), text: str = "text", unit="
     """
     by = list(by)
     arr = tx.without_substrings(tx.words(text) if word_array is None else word_array, exclude)
+    # Rows without words give a null candidate, which ``min`` ignores; groups are
+    # filtered after the aggregate.  (A filter on the candidate before it would be
+    # pushed into the scan and evaluate the tokeniser twice.)
     best = (
         corpus.select(*by, tx.longest_in_array(arr, unit).alias("b"))
-        .where(F.col("b").isNotNull())
         .groupBy(*by)
         .agg(F.min("b").alias("b"))
+        .where(F.col("b").isNotNull())
     )
     return best.select(*by, F.col("b.word").alias("word"), (-F.col("b.neg_length")).cast("int").alias("length"))
 
@@ -52,12 +55,11 @@ def first_longest_word(corpus: DataFrame, order_by=("path", "line_no"), by=("lan
     """
     by, order_by = list(by), list(order_by)
     arr = tx.without_substrings(tx.words(text), exclude)
-    per_row = corpus.select(*by, *order_by, tx.first_longest_in_array(arr).alias("r")).where(
-        F.col("r").isNotNull()
-    )
-    best = per_row.groupBy(*by).agg(
-        F.min(F.struct(F.col("r.neg_length").alias("neg_length"), *[F.col(c) for c in order_by],
-                       F.col("r.pos").alias("pos"), F.col("r.word").alias("word"))).alias("b")
+    per_row = corpus.select(*by, *order_by, tx.first_longest_in_array(arr).alias("r"))
+    key = F.struct(F.col("r.neg_length").alias("neg_length"), *[F.col(c) for c in order_by],
+                   F.col("r.pos").alias("pos"), F.col("r.word").alias("word"))
+    best = per_row.groupBy(*by).agg(F.min(F.when(F.col("r").isNotNull(), key)).alias("b")).where(
+        F.col("b").isNotNull()
     )
     return best.select(
         *by,

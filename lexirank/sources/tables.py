@@ -92,6 +92,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def spread(df: DataFrame, spark: SparkSession) -> DataFrame:
+    """Spread a text scan over the cluster's cores when it has fewer splits than cores.
+
+    Tokenising is CPU-bound and runs where the rows are read; a small file (or
+    one written as a single Parquet row group) is read by one task, leaving the
+    other cores idle.  Large inputs already have many more splits than cores and
+    are returned unchanged, so no shuffle is added where it would cost.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def lang_folders(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "lang_folders")
 
@@ -107,7 +121,7 @@ def raw_lines(spark: SparkSession, root: str) -> DataFrame:
     Use it for aggregates that repeated rows cannot change (maxima, minima,
     distinct sets); it saves the shuffle that de-duplication costs.
     """
-    return read_table(spark, root, "text_lines")
+    return spread(read_table(spark, root, "text_lines"), spark)
 
 
 def distinct_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -129,4 +143,4 @@ def junk_substrings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "documents")
+    return spread(read_table(spark, root, "documents"), spark)

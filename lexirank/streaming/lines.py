@@ -69,9 +69,9 @@ def streaming_longest_words(spark: SparkSession, root: str, output: str | None =
     best = (
         streamed_lines(spark, root)
         .select("language", tx.longest_in_array(tx.words("text")).alias("b"))
-        .where(F.col("b").isNotNull())
         .groupBy("language")
         .agg(F.min("b").alias("b"))
+        .where(F.col("b").isNotNull())
         .select("language", F.col("b.word").alias("word"), (-F.col("b.neg_length")).cast("int").alias("length"))
     )
 
@@ -121,6 +121,7 @@ def _alerts(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator
     length, word = state.get if state.exists else (0, "")
     out = []
     for pdf in batches:
+        pdf = pdf[pdf["word"].notna()]
         for r in pdf.sort_values(["file_id", "line_no"]).itertuples(index=False):
             better = r.length > length or (r.length == length and length > 0 and r.word.encode() < word.encode())
             if better:
@@ -134,7 +135,8 @@ def _alerts(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator
 def streaming_record_alerts(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """An alert whenever a streamed line gives its language a new longest word.
 
-    Each line is first reduced in the JVM to its own winner; the per-language
+    Each line is first reduced in the JVM to its own winner (lines without words
+    are skipped inside the state function, so the reduction runs once); the per-language
     record lives in ``applyInPandasWithState`` state, and alerts are appended
     through the exactly-once file sink.  Returns all alerts emitted so far:
     ``language, file_id, line_no, word, length, previous_word, previous_length``.
@@ -143,7 +145,6 @@ def streaming_record_alerts(spark: SparkSession, root: str, output: str | None =
     per_line = (
         streamed_lines(spark, root)
         .select("language", "file_id", "line_no", tx.longest_in_array(tx.words("text")).alias("b"))
-        .where(F.col("b").isNotNull())
         .select("language", "file_id", "line_no", F.col("b.word").alias("word"),
                 (-F.col("b.neg_length")).cast("int").alias("length"))
     )
