@@ -32,7 +32,9 @@ def line_features(lines: DataFrame, text: str = "text") -> DataFrame:
         F.sequence(F.lit(1), F.length(w)),
         lambda i: F.substring(F.concat(F.lit("<"), w, F.lit(">")), i, 3),
     )))
-    return lines.withColumn("terms", F.concat(ws, grams)).where(F.size("terms") > 0)
+    # A line has terms exactly when it has a letter; testing that directly keeps the
+    # feature expression from being evaluated twice when the filter is pushed down.
+    return lines.where(F.col(text).rlike(r"\p{L}")).withColumn("terms", F.concat(ws, grams))
 
 
 def train(lines: DataFrame, label: str = "label"):
