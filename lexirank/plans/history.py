@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions import text as tx
 from ..operators import longest, scans, words
 from ..session import work_dir
 from ..sources import corpus, snapshot, tables

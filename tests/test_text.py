@@ -1,7 +1,6 @@
 """Tokenising and word measures on hand-made rows, including awkward Unicode."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from lexirank.functions import paths
 from lexirank.functions import text as tx
