@@ -93,3 +93,13 @@ def test_top_k_limits_before_shuffle(spark):
     top = longest.top_k_per_group(vocab, 1, ["language"], [F.desc("length"), F.asc("word")])
     assert sorted(rows(top, "language", "word")) == [("aa", "apple"), ("bb", "lemon"), ("cc", "watermelon")]
     assert "WindowGroupLimit" in top._jdf.queryExecution().executedPlan().toString()
+
+
+def test_spread_only_small_scans(spark):
+    from lexirank.sources.tables import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    small = spark.range(10).coalesce(1)
+    assert spread(small, spark).rdd.getNumPartitions() == cores
+    large = spark.range(1000).repartition(cores * 2)
+    assert spread(large, spark) is large
