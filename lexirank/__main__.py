@@ -13,6 +13,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from .plans.catalog import JOBS
+from .session import RECOMMENDED_CONF
 
 
 def main(argv=None) -> None:
@@ -23,6 +24,9 @@ def main(argv=None) -> None:
     ap.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     args = ap.parse_args(argv)
     spark = SparkSession.builder.appName(f"lexirank-{args.job}").getOrCreate()
+    for key, value in RECOMMENDED_CONF.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     df = JOBS[args.job](spark, args.tables)
     if args.output:
         df.write.parquet(args.output)
