@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import contamination, exact_dedup, mixing
+from . import contamination, exact_dedup, mixing, similarity_join
 from .tables import read
 
 
@@ -17,6 +17,11 @@ def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return exact_dedup.exact_duplicates(documents, F.col("doc_id") > middle)
 
 
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share most of their five-word shingles."""
+    return similarity_join.similar_groups(read(spark, root, "documents"))
+
+
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     """How much of each document stands in benchmark items, and which."""
     found = contamination.mark_contamination(read(spark, root, "documents").select("doc_id", "text"), read(spark, root, "benchmark"))
