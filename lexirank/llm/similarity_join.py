@@ -10,6 +10,8 @@ n-gram.  Three relations keep the work on a list well below all its pairs:
 * Computed answers.  Every set is first compared with one leader of its list.  What a
   set shares with the leader bounds what it can share with other sets of the list, so
   the answers of sets much like the leader follow from the leader's.
+* Differences.  A bitmap of each set, with the parity of how many members fall on each
+  bit, shows at least how many members two sets don't share.
 * Components.  The result is the linked groups, so sets that links connect already
   needn't be compared again.
 
@@ -47,8 +49,11 @@ def ngram_sets(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(short):
             codes = np.concatenate([codes, windows(words.codes, k)[words.first[short]]])
             text = np.concatenate([text, short])
-    order = np.lexsort((codes, text))
-    codes, text = codes[order], text[order]
+            order = np.argsort(text, kind="stable")
+            codes, text = codes[order], text[order]
+    first = np.searchsorted(text, np.arange(len(counts) + 1))
+    for begin, end in zip(first[:-1].tolist(), first[1:].tolist()):
+        codes[begin:end].sort()
     new = np.ones(len(codes), bool)
     new[1:] = (codes[1:] != codes[:-1]) | (text[1:] != text[:-1])
     return codes[new], np.searchsorted(text[new], np.arange(len(counts) + 1))
@@ -62,6 +67,27 @@ def _nodes(codes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mix(sums[first[1:]] - sums[first[:-1]] + sizes.astype(np.uint64)).view(np.int64)
 
 
+def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Which values are in a sorted array."""
+    if not len(ordered):
+        return np.zeros(len(values), bool)
+    return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
+
+
+def _parities(codes: np.ndarray) -> bytes:
+    """For each of 64 or more bits, about one a member: do oddly many members fall on it?"""
+    bits = 1 << max(6, (len(codes) - 1).bit_length())
+    counts = np.bincount((codes & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits((counts & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """At least so many members are in one set only; a and b are the sets' parities."""
+    x, y = sorted((np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)), key=len)
+    y = np.bitwise_xor.reduce(y.reshape(-1, len(x)), 0)
+    return int(np.bitwise_count(x ^ y).sum())
+
+
 def _batch_sets(batch: pa.RecordBatch, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Codes, set sizes and nodes of all texts of a batch."""
     codes, sizes, nodes = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
@@ -80,21 +106,24 @@ def _distinct_sets(batch: pa.RecordBatch, n: int, wanted=None) -> tuple[np.ndarr
     keep[np.unique(nodes, return_index=True)[1]] = True
     keep &= sizes > 0
     if wanted is not None:
-        keep &= np.isin(nodes, wanted)
+        keep &= _among(nodes, wanted)
     return codes[np.repeat(keep, sizes)], sizes[keep], nodes[keep]
 
 
 def set_nodes(documents: DataFrame, n: int) -> DataFrame:
-    """``doc_id, node, n_shingles`` of each row."""
+    """``doc_id, node, n_shingles, parities`` of each row."""
 
     def run(batches):
         for batch in batches:
-            _, sizes, nodes = _batch_sets(batch, n)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(nodes), pa.array(sizes)],
-                                             ["doc_id", "node", "n_shingles"])
+            codes, sizes, nodes = _batch_sets(batch, n)
+            ends = np.cumsum(sizes).tolist()
+            parities = [_parities(codes[a:b]) for a, b in zip([0, *ends], ends)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(nodes), pa.array(sizes), pa.array(parities, pa.binary())],
+                ["doc_id", "node", "n_shingles", "parities"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, node long, n_shingles long")
+    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, node long, n_shingles long, parities binary")
 
 
 def frequent_ngrams(documents: DataFrame, n: int, total: int, limit: int = 1 << 20) -> np.ndarray:
@@ -128,12 +157,11 @@ def prefix_entries(documents: DataFrame, n: int, threshold: float, frequent: np.
         for batch in batches:
             codes, sizes, nodes = _distinct_sets(batch, n)
             owner = np.repeat(np.arange(len(nodes)), sizes)
-            often = np.isin(codes, shared.value)
-            order = np.lexsort((codes, often, owner))
+            order = np.argsort(2 * owner + _among(codes, shared.value), kind="stable")
             place = np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             inside = place < np.repeat(sizes - np.ceil(threshold * sizes - 1e-9).astype(np.int64) + 1, sizes)
             codes, place, owner = codes[order][inside], place[inside], owner[inside]
-            part = (codes % np.uint64(parts)).astype(np.int64)
+            part = (codes % np.uint64(parts)).astype(np.uint16 if parts < 1 << 16 else np.int64)
             order = np.argsort(part, kind="stable")
             ends = np.searchsorted(part[order], np.arange(parts + 1))
             rows = []
@@ -147,6 +175,7 @@ def prefix_entries(documents: DataFrame, n: int, threshold: float, frequent: np.
                 ["part", "codes", "owners", "places", "nodes", "sizes"])
 
     def lists(rows: pd.DataFrame) -> pd.DataFrame:
+        """Put the lists together; a list of two sets that can't link is left out."""
         def column(name, kind):
             return np.concatenate([np.frombuffer(x, kind) for x in rows[name]])
 
@@ -162,7 +191,11 @@ def prefix_entries(documents: DataFrame, n: int, threshold: float, frequent: np.
         codes, node, size, place = codes[new], node[new], size[new], place[new]
         begin = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]]))
         lengths = np.diff(np.append(begin, len(codes)))
-        several, leader = np.repeat(lengths, lengths) > 1, np.repeat(begin, lengths)
+        two = begin[lengths == 2]
+        apart = np.minimum(size[two] - place[two], size[two + 1] - place[two + 1]) < _needed(size[two], size[two + 1], threshold)
+        lengths_kept = lengths.copy()
+        lengths_kept[np.flatnonzero(lengths == 2)[apart]] = 0
+        several, leader = np.repeat(lengths_kept, lengths) > 1, np.repeat(begin, lengths)
         return pd.DataFrame({"ngram": codes.view(np.int64), "node": node, "size": size, "place": place, "leader": node[leader],
                              "leader_size": size[leader], "leader_place": place[leader]})[several]
 
@@ -177,6 +210,23 @@ def _needed(a, b, threshold: float):
     return (a + b) * (threshold / (1 + threshold)) - 1e-6
 
 
+def not_too_different(pairs: DataFrame, rows: DataFrame, threshold: float) -> DataFrame:
+    """Leave out pairs ``(a, b)`` whose parities already show that they can't link."""
+    sets = rows.groupBy("node").agg(F.any_value("n_shingles").alias("size"), F.any_value("parities").alias("parities"))
+
+    def run(batches):
+        for batch in batches:
+            size = batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()
+            apart = np.array([least_difference(a, b) for a, b in zip(
+                batch.column("parities_a").to_pylist(), batch.column("parities_b").to_pylist())], np.int64)
+            yield batch.select(["a", "b"]).filter(pa.array((size - apart) / 2 >= size * (threshold / (1 + threshold)) - 1e-6))
+
+    return (
+        pairs.join(sets.toDF("a", "size_a", "parities_a"), "a").join(sets.toDF("b", "size_b", "parities_b"), "b")
+        .select("a", "b", "size_a", "size_b", "parities_a", "parities_b").mapInArrow(run, "a long, b long")
+    )
+
+
 def overlaps(documents: DataFrame, pairs: DataFrame, n: int, screened: int = 2_000_000) -> DataFrame:
     """Count the common n-grams of each pair of sets ``pairs(a, b)``.
 
@@ -263,7 +313,8 @@ def similar_groups(documents: DataFrame, threshold: float = 0.75, n: int = 5) ->
         F.col("size"), F.col("leader_size"), threshold)
     with_leader = entries.where((F.col("node") != F.col("leader")) & may_link).select(
         F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
-    answers = saved(overlaps(documents, saved(with_leader, "similarity_pairs"), n), "similarity_answers")
+    with_leader = saved(not_too_different(with_leader, rows, threshold), "similarity_pairs")
+    answers = saved(overlaps(documents, with_leader, n), "similarity_answers")
     linked = F.col("common") >= _needed(F.col("size_a"), F.col("size_b"), threshold)
     links = answers.where(linked).select(F.col("a").alias("src"), F.col("b").alias("dst"))
     groups = connected_components(links, spark)
@@ -277,11 +328,12 @@ def similar_groups(documents: DataFrame, threshold: float = 0.75, n: int = 5) ->
     )
     rest = open_lists.groupBy(F.pmod("ngram", F.lit(parts)).alias("part")).applyInPandas(
         lambda lists: _unconnected_pairs(lists, threshold), "a long, b long").distinct()
-    more = overlaps(documents, saved(rest, "similarity_pairs"), n).where(linked)
+    rest = saved(not_too_different(rest, rows, threshold), "similarity_pairs")
+    more = overlaps(documents, rest, n).where(linked)
     links = links.union(more.select("a", "b"))
     groups = connected_components(saved(links, "similarity_links"), spark)
 
-    grouped = rows.join(groups, "node", "left").withColumn(
+    grouped = rows.drop("parities").join(groups, "node", "left").withColumn(
         "component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")))
     smallest = grouped.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return grouped.join(smallest, "component", "left").select(
