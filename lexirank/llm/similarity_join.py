@@ -20,6 +20,8 @@ Pairs that remain are compared exactly.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -31,6 +33,9 @@ from .tables import saved
 from .wordstream import WHITE_SPACE, Words, mix, windows, word_blocks
 
 _ENTRIES_PER_PART = 1_000_000
+_CODES_PER_PART = 4_000_000
+_LEVEL_BITS = 26
+_LEVELS = 3
 _PAIRS_AT_ONCE = 4_000_000
 
 
@@ -126,40 +131,81 @@ def set_nodes(documents: DataFrame, n: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, node long, n_shingles long, parities binary")
 
 
-def frequent_ngrams(documents: DataFrame, n: int, total: int, limit: int = 1 << 20) -> np.ndarray:
-    """N-grams that many sets share, at most ``limit`` of them.
+class Levels(NamedTuple):
+    """How common n-grams are: the number of bitmaps in which an n-gram's bit is set.
 
-    Each task counts the sets of its batches and reports n-grams that it has seen
-    three times in one.  They only shape the order in which prefixes are taken, so
-    one that escapes costs time, never a link.
+    N-grams share bits, so some seem more common than they are, never less.
     """
 
-    def run(batches):
-        for batch in batches:
-            codes, counts = np.unique(_distinct_sets(batch, n)[0], return_counts=True)
-            often = counts >= 3
-            yield pa.RecordBatch.from_arrays([pa.array(codes[often].view(np.int64)), pa.array(counts[often])], ["code", "n"])
+    bitmaps: list[np.ndarray]
+    #: The count from which an n-gram has level 1.
+    least: int
+
+    def of(self, codes: np.ndarray) -> np.ndarray:
+        at = (codes >> np.uint64(64 - _LEVEL_BITS)).astype(np.int64)
+        return sum(((m[at >> 3] >> (at & 7).astype(np.uint8)) & 1).astype(np.int64) for m in self.bitmaps)
 
-    counted = documents.select("text").mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-    often = counted.where(F.col("n") >= max(32, -(-total // limit))).select("code").toArrow()
-    return np.sort(often.column("code").to_numpy().view(np.uint64))
 
+def ngram_levels(documents: DataFrame, n: int, total: int) -> Levels:
+    """Count in how many sets each n-gram is, and keep the counts' levels in fixed space.
 
-def prefix_entries(documents: DataFrame, n: int, threshold: float, frequent: np.ndarray, parts: int) -> DataFrame:
+    Counts cover all sets, but for copies within a batch.  Codes travel as differences
+    in sorted order, about two bytes each after compression.  While n-grams are few for
+    the bitmaps, level 1 begins at two sets; with more, it begins at higher counts.
+    """
+    top = max(0, (total // _CODES_PER_PART).bit_length())
+    least = max(2, total // (4 << _LEVEL_BITS))
+    width = 1 << (_LEVEL_BITS - top)
+
+    def pack(batches):
+        for batch in batches:
+            codes = np.sort(_distinct_sets(batch, n)[0])
+            ends = np.searchsorted(codes >> np.uint64(1), np.arange((1 << top) + 1, dtype=np.uint64) << np.uint64(63 - top))
+            rest = ((codes << np.uint64(top)) >> np.uint64(32)).astype(np.uint32)
+            parts = np.flatnonzero(np.diff(ends))
+            steps = [np.diff(rest[ends[p]:ends[p + 1]], prepend=np.uint32(0)).tobytes() for p in parts]
+            yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array(steps, pa.binary())], ["part", "steps"])
+
+    def count(rows: pd.DataFrame) -> pd.DataFrame:
+        rest = np.sort(np.concatenate([np.cumsum(np.frombuffer(x, np.uint32), dtype=np.uint32) for x in rows["steps"]]))
+        begin = np.flatnonzero(np.concatenate([[True], rest[1:] != rest[:-1]]))
+        sets = np.diff(np.append(begin, len(rest)))
+        at = (rest[begin] >> np.uint32(32 - (_LEVEL_BITS - top))).astype(np.int64)
+        maps = []
+        for level in range(_LEVELS):
+            bits = np.zeros(width, np.uint8)
+            bits[at[sets >= least << (2 * level)]] = 1
+            maps.append(np.packbits(bits, bitorder="little").tobytes())
+        return pd.DataFrame({"part": rows["part"].iloc[:1], "maps": [maps]})
+
+    packed = documents.select("text").mapInArrow(pack, "part int, steps binary")
+    bitmaps = [np.zeros(1 << (_LEVEL_BITS - 3), np.uint8) for _ in range(_LEVELS)]
+    for part, maps in packed.groupBy("part").applyInPandas(count, "part int, maps array<binary>").collect():
+        for bitmap, found in zip(bitmaps, maps):
+            bitmap[part * width // 8:(part + 1) * width // 8] = np.frombuffer(found, np.uint8)
+    return Levels(bitmaps, least)
+
+
+def prefix_entries(documents: DataFrame, n: int, threshold: float, levels: Levels, parts: int) -> DataFrame:
     """The index: lists of at least two sets by prefix n-gram.
 
     Returns ``ngram, node, size, place`` and the same of the list's leader.  Entries
-    travel as packed arrays, so that shuffling them costs few bytes each.
+    travel as packed arrays, so that shuffling them costs few bytes each.  N-grams of
+    which the levels say that only one set has them aren't sent.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(frequent)
+    shared = documents.sparkSession.sparkContext.broadcast((levels.bitmaps, levels.least))
 
     def pack(batches):
+        common = Levels(*shared.value)
         for batch in batches:
             codes, sizes, nodes = _distinct_sets(batch, n)
             owner = np.repeat(np.arange(len(nodes)), sizes)
-            order = np.argsort(2 * owner + _among(codes, shared.value), kind="stable")
+            level = common.of(codes)
+            order = np.argsort((_LEVELS + 1) * owner + level, kind="stable")
             place = np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             inside = place < np.repeat(sizes - np.ceil(threshold * sizes - 1e-9).astype(np.int64) + 1, sizes)
+            if common.least == 2:
+                inside &= level[order] > 0
             codes, place, owner = codes[order][inside], place[inside], owner[inside]
             part = (codes % np.uint64(parts)).astype(np.uint16 if parts < 1 << 16 else np.int64)
             order = np.argsort(part, kind="stable")
@@ -307,7 +353,7 @@ def similar_groups(documents: DataFrame, threshold: float = 0.75, n: int = 5) ->
     rows = saved(set_nodes(documents, n), "similarity_rows")
     total = rows.agg(F.sum("n_shingles")).first()[0] or 0
     parts = int(total * (1 - threshold)) // _ENTRIES_PER_PART + 1
-    entries = saved(prefix_entries(documents, n, threshold, frequent_ngrams(documents, n, total), parts), "similarity_index")
+    entries = saved(prefix_entries(documents, n, threshold, ngram_levels(documents, n, total), parts), "similarity_index")
 
     may_link = F.least(F.col("size") - F.col("place"), F.col("leader_size") - F.col("leader_place")) >= _needed(
         F.col("size"), F.col("leader_size"), threshold)
