@@ -25,6 +25,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,8 +35,8 @@ from .wordstream import WHITE_SPACE, Words, mix, windows, word_blocks
 
 _ENTRIES_PER_PART = 1_000_000
 _CODES_PER_PART = 4_000_000
-_LEVEL_BITS = 26
-_LEVELS = 3
+#: Sizes of the levels' bitmaps, as powers of two; fewer n-grams reach the higher levels.
+_LEVEL_BITS = (26, 23, 23)
 _PAIRS_AT_ONCE = 4_000_000
 
 
@@ -142,8 +143,11 @@ class Levels(NamedTuple):
     least: int
 
     def of(self, codes: np.ndarray) -> np.ndarray:
-        at = (codes >> np.uint64(64 - _LEVEL_BITS)).astype(np.int64)
-        return sum(((m[at >> 3] >> (at & 7).astype(np.uint8)) & 1).astype(np.int64) for m in self.bitmaps)
+        levels = np.zeros(len(codes), np.int64)
+        for bits, bitmap in zip(_LEVEL_BITS, self.bitmaps):
+            at = (codes >> np.uint64(64 - bits)).astype(np.int64)
+            levels += (bitmap[at >> 3] >> (at & 7).astype(np.uint8)) & 1
+        return levels
 
 
 def ngram_levels(documents: DataFrame, n: int, total: int) -> Levels:
@@ -153,9 +157,8 @@ def ngram_levels(documents: DataFrame, n: int, total: int) -> Levels:
     in sorted order, about two bytes each after compression.  While n-grams are few for
     the bitmaps, level 1 begins at two sets; with more, it begins at higher counts.
     """
-    top = max(0, (total // _CODES_PER_PART).bit_length())
-    least = max(2, total // (4 << _LEVEL_BITS))
-    width = 1 << (_LEVEL_BITS - top)
+    top = min((total // _CODES_PER_PART).bit_length(), min(_LEVEL_BITS) - 3)
+    least = max(2, total // (4 << _LEVEL_BITS[0]))
 
     def pack(batches):
         for batch in batches:
@@ -170,38 +173,36 @@ def ngram_levels(documents: DataFrame, n: int, total: int) -> Levels:
         rest = np.sort(np.concatenate([np.cumsum(np.frombuffer(x, np.uint32), dtype=np.uint32) for x in rows["steps"]]))
         begin = np.flatnonzero(np.concatenate([[True], rest[1:] != rest[:-1]]))
         sets = np.diff(np.append(begin, len(rest)))
-        at = (rest[begin] >> np.uint32(32 - (_LEVEL_BITS - top))).astype(np.int64)
         maps = []
-        for level in range(_LEVELS):
-            bits = np.zeros(width, np.uint8)
-            bits[at[sets >= least << (2 * level)]] = 1
+        for level, width in enumerate(_LEVEL_BITS):
+            bits = np.zeros(1 << (width - top), np.uint8)
+            bits[rest[begin][sets >= least << (2 * level)] >> np.uint32(32 - (width - top))] = 1
             maps.append(np.packbits(bits, bitorder="little").tobytes())
         return pd.DataFrame({"part": rows["part"].iloc[:1], "maps": [maps]})
 
     packed = documents.select("text").mapInArrow(pack, "part int, steps binary")
-    bitmaps = [np.zeros(1 << (_LEVEL_BITS - 3), np.uint8) for _ in range(_LEVELS)]
-    for part, maps in packed.groupBy("part").applyInPandas(count, "part int, maps array<binary>").collect():
+    bitmaps = [np.zeros(1 << (bits - 3), np.uint8) for bits in _LEVEL_BITS]
+    for part, maps in packed.groupBy("part").applyInPandas(count, "part int, maps array<binary>").toLocalIterator():
         for bitmap, found in zip(bitmaps, maps):
-            bitmap[part * width // 8:(part + 1) * width // 8] = np.frombuffer(found, np.uint8)
+            bitmap[part * len(found):(part + 1) * len(found)] = np.frombuffer(found, np.uint8)
     return Levels(bitmaps, least)
 
 
-def prefix_entries(documents: DataFrame, n: int, threshold: float, levels: Levels, parts: int) -> DataFrame:
+def prefix_entries(documents: DataFrame, n: int, threshold: float, levels: Broadcast, parts: int) -> DataFrame:
     """The index: lists of at least two sets by prefix n-gram.
 
     Returns ``ngram, node, size, place`` and the same of the list's leader.  Entries
     travel as packed arrays, so that shuffling them costs few bytes each.  N-grams of
     which the levels say that only one set has them aren't sent.
     """
-    shared = documents.sparkSession.sparkContext.broadcast((levels.bitmaps, levels.least))
 
     def pack(batches):
-        common = Levels(*shared.value)
+        common = Levels(*levels.value)
         for batch in batches:
             codes, sizes, nodes = _distinct_sets(batch, n)
             owner = np.repeat(np.arange(len(nodes)), sizes)
             level = common.of(codes)
-            order = np.argsort((_LEVELS + 1) * owner + level, kind="stable")
+            order = np.argsort((len(_LEVEL_BITS) + 1) * owner + level, kind="stable")
             place = np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             inside = place < np.repeat(sizes - np.ceil(threshold * sizes - 1e-9).astype(np.int64) + 1, sizes)
             if common.least == 2:
@@ -292,6 +293,7 @@ def overlaps(documents: DataFrame, pairs: DataFrame, n: int, screened: int = 2_0
 
     sets = documents.select("text").mapInArrow(run, "node long, codes array<long>").join(nodes, "node", "left_semi")
     sets = saved(sets.groupBy("node").agg(F.any_value("codes").alias("codes")), "similarity_sets")
+    shared.destroy()
     return (
         pairs.join(sets.toDF("a", "codes_a"), "a").join(sets.toDF("b", "codes_b"), "b")
         .select("a", "b", F.size("codes_a").alias("size_a"), F.size("codes_b").alias("size_b"),
@@ -353,7 +355,9 @@ def similar_groups(documents: DataFrame, threshold: float = 0.75, n: int = 5) ->
     rows = saved(set_nodes(documents, n), "similarity_rows")
     total = rows.agg(F.sum("n_shingles")).first()[0] or 0
     parts = int(total * (1 - threshold)) // _ENTRIES_PER_PART + 1
-    entries = saved(prefix_entries(documents, n, threshold, ngram_levels(documents, n, total), parts), "similarity_index")
+    levels = spark.sparkContext.broadcast(tuple(ngram_levels(documents, n, total)))
+    entries = saved(prefix_entries(documents, n, threshold, levels, parts), "similarity_index")
+    levels.destroy()
 
     may_link = F.least(F.col("size") - F.col("place"), F.col("leader_size") - F.col("leader_place")) >= _needed(
         F.col("size"), F.col("leader_size"), threshold)
