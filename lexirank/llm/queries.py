@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import contamination, exact_dedup, mixing, similarity_join
+from . import contamination, exact_dedup, licenses, mixing, similarity_join, token_counts, toxicity
 from .tables import read
 
 
@@ -34,3 +36,30 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words a weighted mix of all sources takes of each document."""
     mixed = mixing.mixing_copies(read(spark, root, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def license_scan(spark: SparkSession, root: str) -> DataFrame:
+    """The licences that each document states, with the sentences that show them."""
+    return licenses.scan_licenses(read(spark, root, "documents")).select("doc_id", "licenses", "license_sentences")
+
+
+def token_counts_by_document(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """How many tokens of a 32,000-piece vocabulary each document has.
+
+    ``tokenizers`` is the folder with the vocabulary; by default that of TOKENIZER_DIR.
+    """
+    model = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_counts.count_tokens(read(spark, root, "documents"), model).select("doc_id", "n_bytes", "n_tokens", "over_limit")
+
+
+def held_out() -> Column:
+    """Rows of ``doc_id`` kept for testing a model: a third, by a checksum of the id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of each document, by a model trained on labelled rows that aren't held out."""
+    documents = read(spark, root, "documents").select("doc_id", "text")
+    model = toxicity.train_toxicity(documents, read(spark, root, "labels").where(~held_out()))
+    return toxicity.score_toxicity(documents, model).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

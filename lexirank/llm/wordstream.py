@@ -93,6 +93,19 @@ def split_words(data: np.ndarray, offsets: np.ndarray, separators: bytes, fold_c
     return Words(codes, first, starts, data, offsets)
 
 
+def word_beginnings(words: Words, separators: bytes, fold_case: bool, sizes: range):
+    """Codes of the words' first bytes: for each size, the words that are longer, and their codes."""
+    values = _byte_values(separators, fold_case)[words.data]
+    lengths = np.add.reduceat((values != 0).astype(np.int64), words.starts) if len(words.starts) else words.starts
+    powers, inverse = _BYTE_POWERS.upto(len(values) + 1)
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers[:-1], out=sums[1:])
+    for size in sizes:
+        longer = np.flatnonzero(lengths > size)
+        at = words.starts[longer]
+        yield longer, mix((sums[at + size] - sums[at]) * inverse[at] + np.uint64(size))
+
+
 def windows(codes: np.ndarray, n: int) -> np.ndarray:
     """A code for each run of ``n`` consecutive words; runs may cross texts."""
     if len(codes) < n:
