@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .tables import WORD_PATTERN, saved, whole_text
+from .tables import WORD_PATTERN, saved, whole_text, without
 
 #: So many draws are compared, and each source takes the one nearest its target.
 DRAWS = 16
@@ -37,31 +37,43 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
     )
 
 
-def mixing_copies(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5,
-                  most: float = 2.0, seed: int = 0) -> DataFrame:
-    """How often the mix takes each document of ``documents(doc_id, text, source)``.
+def _copies(draw: Column) -> Column:
+    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    chance = F.pmod(F.xxhash64("doc_id", draw), F.lit(1 << 53)) / float(1 << 53)
+    return F.floor(rate) + (chance < rate - F.floor(rate)).cast("long")
 
-    Returns ``doc_id, source, size, source_size, target, copies``; size counts words.
-    A source whose target is r times its size takes each document floor(r) times, and
-    once more with probability r - floor(r).  That chance is decided by a hash of the
-    doc_id, so runs agree.  Of several such draws, each source takes the one whose sum
-    comes nearest its target.  Null and empty texts have no words; sources without
-    words have target 0 and their documents no copies.
+
+def _by_source(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    return rows.join(plan.withColumnRenamed("source", "of"), F.col("of").eqNullSafe(F.col("source"))).drop("of")
+
+
+def document_sizes(documents: DataFrame) -> DataFrame:
+    """``doc_id, source, size``: the words of each text; null and empty texts have none."""
+    size = F.regexp_count(whole_text(), F.lit(WORD_PATTERN)).cast("long")
+    return saved(documents.select("doc_id", "source", size.alias("size")), "mixing_sizes")
+
+
+def mixing_plan(sizes: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5,
+                most: float = 2.0, seed: int = 0) -> DataFrame:
+    """One row for each source: ``source, source_size, target, draw``.
+
+    ``draw`` seeds the chances by which its documents are taken once more.  Of several
+    draws, each source has the one whose sum comes nearest its target.
     """
-    sizes = saved(documents.select("doc_id", "source", F.regexp_count(whole_text(), F.lit(WORD_PATTERN)).cast("long").alias("size")),
-                  "mixing_sizes")
     targets = saved(source_targets(sizes, weights, share, most), "mixing_targets")
-    same = F.col("of").eqNullSafe(F.col("source"))
-    rated = sizes.join(targets.withColumnRenamed("source", "of"), same).withColumn(
-        "rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)).drop("of")
+    errors = _by_source(sizes, targets).groupBy("source", "source_size", "target").agg(*(
+        F.abs(F.sum(_copies(F.lit(seed + i)) * F.col("size")) - F.col("target")).alias(f"e{i}") for i in range(DRAWS)))
+    nearest = F.array_min(F.array(*(F.struct(F.col(f"e{i}").alias("error"), F.lit(seed + i).alias("draw")) for i in range(DRAWS))))
+    return saved(errors.select("source", "source_size", "target", nearest["draw"].alias("draw")), "mixing_plan")
 
-    def copies(draw):
-        chance = F.pmod(F.xxhash64("doc_id", draw), F.lit(1 << 53)) / float(1 << 53)
-        return F.floor("rate") + (chance < F.col("rate") - F.floor("rate")).cast("long")
 
-    errors = rated.groupBy("source").agg(*(
-        F.abs(F.sum(copies(F.lit(seed + i)) * F.col("size")) - F.first("target")).alias(f"e{i}") for i in range(DRAWS)))
-    nearest = F.array_min(F.array(*(F.struct(F.col(f"e{i}").alias("error"), F.lit(seed + i).alias("draw")) for i in range(DRAWS))))
-    draws = errors.select(F.col("source").alias("of"), nearest["draw"].alias("draw"))
-    return rated.join(draws, same).select(
-        "doc_id", "source", "size", "source_size", "target", copies(F.col("draw")).alias("copies"))
+def with_copies(documents: DataFrame, plan: DataFrame) -> DataFrame:
+    """Add to rows with ``doc_id, source`` how often the mix takes them, as ``copies``.
+
+    A source whose target is r times its size takes each document floor(r) times, and
+    once more with probability r - floor(r).  A hash of the doc_id decides, so runs
+    agree.  Sources without words have target 0 and no copies.  The columns of ``plan``
+    are added too; input columns with their names are replaced.
+    """
+    rows = without(documents, ["source_size", "target", "draw", "copies", "of"])
+    return _by_source(rows, plan).withColumn("copies", _copies(F.col("draw")))

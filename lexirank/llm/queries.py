@@ -7,16 +7,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import contamination, exact_dedup, licenses, mixing, similarity_join, token_counts, toxicity
+from . import contamination, exact_dedup, licenses, mixing, repeated_passages, similarity_join, token_counts, toxicity
 from .tables import read
 
 
+def later_half(documents: DataFrame) -> Column:
+    """Rows in the upper half of the range of ids: the newest batch, where ids follow arrival."""
+    ends = documents.agg(F.min("doc_id"), F.max("doc_id")).first()
+    return F.col("doc_id") > sum(x or 0 for x in ends) // 2
+
+
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
-    """Which documents repeat another's text; the later half of all ids counts as the new batch."""
+    """Which documents repeat another's text, with the later half as the new batch."""
     documents = read(spark, root, "documents")
-    ends = documents.agg(F.min("doc_id"), F.max("doc_id")).first()
-    middle = sum(x or 0 for x in ends) // 2
-    return exact_dedup.exact_duplicates(documents, F.col("doc_id") > middle)
+    return exact_dedup.exact_duplicates(documents, later_half(documents))
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -24,6 +28,12 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     return similarity_join.similar_groups(read(spark, root, "documents"))
 
 
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without passages of 35 words or more that stand elsewhere too."""
+    left = repeated_passages.remove_repeated_passages(read(spark, root, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     """How much of each document stands in benchmark items, and which."""
     found = contamination.mark_contamination(read(spark, root, "documents").select("doc_id", "text"), read(spark, root, "benchmark"))
@@ -34,8 +44,8 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words a weighted mix of all sources takes of each document."""
-    mixed = mixing.mixing_copies(read(spark, root, "documents"))
-    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+    sizes = mixing.document_sizes(read(spark, root, "documents"))
+    return mixing.with_copies(sizes, mixing.mixing_plan(sizes)).select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 
 def license_scan(spark: SparkSession, root: str) -> DataFrame:

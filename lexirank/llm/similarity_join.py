@@ -20,8 +20,6 @@ Pairs that remain are compared exactly.
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -30,11 +28,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
+from .code_counts import Levels, count_levels
 from .tables import saved
 from .wordstream import WHITE_SPACE, Words, mix, windows, word_blocks
 
 _ENTRIES_PER_PART = 1_000_000
-_CODES_PER_PART = 4_000_000
 #: Sizes of the levels' bitmaps, as powers of two; fewer n-grams reach the higher levels.
 _LEVEL_BITS = (26, 23, 23)
 _PAIRS_AT_ONCE = 4_000_000
@@ -132,62 +130,6 @@ def set_nodes(documents: DataFrame, n: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, node long, n_shingles long, parities binary")
 
 
-class Levels(NamedTuple):
-    """How common n-grams are: the number of bitmaps in which an n-gram's bit is set.
-
-    N-grams share bits, so some seem more common than they are, never less.
-    """
-
-    bitmaps: list[np.ndarray]
-    #: The count from which an n-gram has level 1.
-    least: int
-
-    def of(self, codes: np.ndarray) -> np.ndarray:
-        levels = np.zeros(len(codes), np.int64)
-        for bits, bitmap in zip(_LEVEL_BITS, self.bitmaps):
-            at = (codes >> np.uint64(64 - bits)).astype(np.int64)
-            levels += (bitmap[at >> 3] >> (at & 7).astype(np.uint8)) & 1
-        return levels
-
-
-def ngram_levels(documents: DataFrame, n: int, total: int) -> Levels:
-    """Count in how many sets each n-gram is, and keep the counts' levels in fixed space.
-
-    Counts cover all sets, but for copies within a batch.  Codes travel as differences
-    in sorted order, about two bytes each after compression.  While n-grams are few for
-    the bitmaps, level 1 begins at two sets; with more, it begins at higher counts.
-    """
-    top = min((total // _CODES_PER_PART).bit_length(), min(_LEVEL_BITS) - 3)
-    least = max(2, total // (4 << _LEVEL_BITS[0]))
-
-    def pack(batches):
-        for batch in batches:
-            codes = np.sort(_distinct_sets(batch, n)[0])
-            ends = np.searchsorted(codes >> np.uint64(1), np.arange((1 << top) + 1, dtype=np.uint64) << np.uint64(63 - top))
-            rest = ((codes << np.uint64(top)) >> np.uint64(32)).astype(np.uint32)
-            parts = np.flatnonzero(np.diff(ends))
-            steps = [np.diff(rest[ends[p]:ends[p + 1]], prepend=np.uint32(0)).tobytes() for p in parts]
-            yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array(steps, pa.binary())], ["part", "steps"])
-
-    def count(rows: pd.DataFrame) -> pd.DataFrame:
-        rest = np.sort(np.concatenate([np.cumsum(np.frombuffer(x, np.uint32), dtype=np.uint32) for x in rows["steps"]]))
-        begin = np.flatnonzero(np.concatenate([[True], rest[1:] != rest[:-1]]))
-        sets = np.diff(np.append(begin, len(rest)))
-        maps = []
-        for level, width in enumerate(_LEVEL_BITS):
-            bits = np.zeros(1 << (width - top), np.uint8)
-            bits[rest[begin][sets >= least << (2 * level)] >> np.uint32(32 - (width - top))] = 1
-            maps.append(np.packbits(bits, bitorder="little").tobytes())
-        return pd.DataFrame({"part": rows["part"].iloc[:1], "maps": [maps]})
-
-    packed = documents.select("text").mapInArrow(pack, "part int, steps binary")
-    bitmaps = [np.zeros(1 << (bits - 3), np.uint8) for bits in _LEVEL_BITS]
-    for part, maps in packed.groupBy("part").applyInPandas(count, "part int, maps array<binary>").toLocalIterator():
-        for bitmap, found in zip(bitmaps, maps):
-            bitmap[part * len(found):(part + 1) * len(found)] = np.frombuffer(found, np.uint8)
-    return Levels(bitmaps, least)
-
-
 def prefix_entries(documents: DataFrame, n: int, threshold: float, levels: Broadcast, parts: int) -> DataFrame:
     """The index: lists of at least two sets by prefix n-gram.
 
@@ -355,7 +297,8 @@ def similar_groups(documents: DataFrame, threshold: float = 0.75, n: int = 5) ->
     rows = saved(set_nodes(documents, n), "similarity_rows")
     total = rows.agg(F.sum("n_shingles")).first()[0] or 0
     parts = int(total * (1 - threshold)) // _ENTRIES_PER_PART + 1
-    levels = spark.sparkContext.broadcast(tuple(ngram_levels(documents, n, total)))
+    levels = spark.sparkContext.broadcast(tuple(
+        count_levels(documents, lambda batch: _distinct_sets(batch, n)[0], total, _LEVEL_BITS)))
     entries = saved(prefix_entries(documents, n, threshold, levels, parts), "similarity_index")
     levels.destroy()
 

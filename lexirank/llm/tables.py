@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import work_dir
+from ..session import broadcast_row_limit, work_dir
 from ..sources.tables import table_path
 
 #: Runs of characters that are no white space: the words of a text.
@@ -36,3 +36,15 @@ def without(df: DataFrame, names) -> DataFrame:
     """Drop columns whose names, in any case, equal those of results that are to come."""
     taken = {n.lower() for n in names}
     return df.select([F.col(f"`{c}`") for c in df.columns if c.lower() not in taken])
+
+
+def without_ids(documents: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Rows of ``documents`` whose doc_id isn't among ``dropped``; those without an id stay.
+
+    A list of ids that is short enough is broadcast, so that texts stay where they are.
+    A longer one is joined by shuffling both.
+    """
+    ids = saved(dropped.select("doc_id").distinct(), "dropped_ids")
+    if ids.count() <= broadcast_row_limit(documents.sparkSession):
+        ids = F.broadcast(ids)
+    return documents.join(ids, "doc_id", "left_anti").select(documents.columns)
