@@ -24,7 +24,7 @@ from .wordstream import NOT_ALPHANUMERIC, Words, mix, word_beginnings, word_bloc
 _BEGINNINGS = range(3, 13)
 _TIMES = (1, 2, 3)
 _TOGETHER = (1, 2, 3, 4, 6)
-_MAX_TERMS = 400
+_MAX_TERMS = 200
 
 
 class ToxicityModel(NamedTuple):
@@ -99,8 +99,10 @@ def term_counts(sample: DataFrame) -> DataFrame:
     return counted.groupBy("code").agg(F.array(*(F.sum(F.col("n")[i]) for i in range(width))).alias("n"))
 
 
-def posterior(fired: np.ndarray, labels: np.ndarray, rounds: int = 25) -> np.ndarray:
-    """Probability that each document is toxic, from its votes and its given label.
+def posterior(fired: np.ndarray, labels: np.ndarray, rows: np.ndarray, rounds: int = 25) -> np.ndarray:
+    """Probability that a document is toxic, from its votes and its given label.
+
+    Each row of ``fired`` and ``labels`` stands for so many documents as ``rows`` says.
 
     Expectation and maximisation in turn.  Votes that go together more than their
     classes explain count for less: each is divided by the sum of its correlations.
@@ -108,9 +110,9 @@ def posterior(fired: np.ndarray, labels: np.ndarray, rounds: int = 25) -> np.nda
     fired, trust = fired.astype(float), 0.95
     chance = np.where(labels, trust, 1 - trust)
     for _ in range(rounds):
-        n = np.array([chance.sum(), (1 - chance).sum()])
-        rates = (np.stack([chance @ fired, (1 - chance) @ fired]) + 0.5) / (n[:, None] + 1)
-        rest = fired - chance[:, None] * rates[0] - (1 - chance)[:, None] * rates[1]
+        n = np.array([chance @ rows, (1 - chance) @ rows])
+        rates = (np.stack([(chance * rows) @ fired, ((1 - chance) * rows) @ fired]) + 0.5) / (n[:, None] + 1)
+        rest = (fired - chance[:, None] * rates[0] - (1 - chance)[:, None] * rates[1]) * np.sqrt(rows)[:, None]
         scale = np.sqrt((rest ** 2).sum(0)) + 1e-9
         related = np.clip((rest / scale).T @ (rest / scale), 0, 1)
         np.fill_diagonal(related, 1)
@@ -118,11 +120,11 @@ def posterior(fired: np.ndarray, labels: np.ndarray, rounds: int = 25) -> np.nda
         odds = (np.log(n[0] + 1) - np.log(n[1] + 1) + fired @ (share * np.log(rates[0] / rates[1]))
                 + (1 - fired) @ (share * np.log((1 - rates[0]) / (1 - rates[1]))) + np.where(labels, 1, -1) * np.log(trust / (1 - trust)))
         chance = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-        trust = float(np.clip(np.where(labels, chance, 1 - chance).mean(), 0.6, 0.99))
+        trust = float(np.clip(np.average(np.where(labels, chance, 1 - chance), weights=rows), 0.6, 0.99))
     return chance
 
 
-def linear_fit(fired: np.ndarray, target: np.ndarray, penalty: float = 0.3, rounds: int = 30) -> np.ndarray:
+def linear_fit(fired: np.ndarray, target: np.ndarray, rows: np.ndarray, penalty: float = 0.3, rounds: int = 30) -> np.ndarray:
     """Weights of a logistic regression on ``target`` probabilities; the last is the bias."""
     x = np.concatenate([fired, np.ones((len(fired), 1))], 1).astype(float)
     ridge = np.full(x.shape[1], penalty)
@@ -130,8 +132,8 @@ def linear_fit(fired: np.ndarray, target: np.ndarray, penalty: float = 0.3, roun
     weights = np.zeros(x.shape[1])
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (target - p) - ridge * weights
-        step = np.linalg.solve((x * (p * (1 - p) + 1e-6)[:, None]).T @ x + np.diag(ridge), slope)
+        slope = x.T @ (rows * (target - p)) - ridge * weights
+        step = np.linalg.solve((x * (rows * (p * (1 - p) + 1e-6))[:, None]).T @ x + np.diag(ridge), slope)
         weights += step * min(1, 5 / (np.abs(step).max() + 1e-9))
     return weights
 
@@ -165,11 +167,13 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, max_rows: int = 20_0
             rows = [r.tobytes() for block in bits for r in block]
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch.column("toxic")], ["votes", "toxic"])
 
-    rows = sample.mapInArrow(run, "votes binary, toxic int").toArrow()
+    # Documents with the same votes and label are one row, with their number.
+    rows = sample.mapInArrow(run, "votes binary, toxic int").groupBy("votes", "toxic").count().toArrow()
     width = len(_TIMES) * len(terms) + len(_TOGETHER)
     packed = np.frombuffer(b"".join(rows.column("votes").to_pylist()), np.uint8).reshape(rows.num_rows, -1)
     fired = np.unpackbits(packed, axis=1)[:, :width].astype(bool)
-    weights = linear_fit(fired, posterior(fired, rows.column("toxic").to_numpy().astype(bool)))
+    number = rows.column("count").to_numpy().astype(float)
+    weights = linear_fit(fired, posterior(fired, rows.column("toxic").to_numpy().astype(bool), number), number)
     return ToxicityModel(terms, weights[:-1], float(weights[-1]))
 
 
