@@ -7,8 +7,8 @@ n-gram.  Three relations keep the work on a list well below all its pairs:
 
 * Places.  Entries with the same set size and the same place of the n-gram form a
   block.  Size and place bound the overlap, so blocks are skipped as a whole.
-* Computed answers.  Every set is first compared with one leader of its list.  What a
-  set shares with the leader bounds what it can share with other sets of the list, so
+* Computed answers.  Every set is first compared with a few leaders of its list.  What a
+  set shares with the first leader bounds what it can share with other sets of the list, so
   the answers of sets much like the leader follow from the leader's.
 * Differences.  A bitmap of each set, with the parity of how many members fall on each
   bit, shows at least how many members two sets don't share.
@@ -36,6 +36,7 @@ _ENTRIES_PER_PART = 1_000_000
 #: Sizes of the levels' bitmaps, as powers of two; fewer n-grams reach the higher levels.
 _LEVEL_BITS = (26, 23, 23)
 _PAIRS_AT_ONCE = 4_000_000
+_LEADERS = 6
 
 
 def ngram_sets(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -133,7 +134,8 @@ def set_nodes(documents: DataFrame, n: int) -> DataFrame:
 def prefix_entries(documents: DataFrame, n: int, threshold: float, levels: Broadcast, parts: int) -> DataFrame:
     """The index: lists of at least two sets by prefix n-gram.
 
-    Returns ``ngram, node, size, place`` and the same of the list's leader.  Entries
+    Returns ``ngram, node, size, place, leader`` and, as ``leader0`` and so on, those of the list's
+    first sets that the set may link with, or itself.  Nodes are hashes, so lists share leaders.  Entries
     travel as packed arrays, so that shuffling them costs few bytes each.  N-grams of
     which the levels say that only one set has them aren't sent.
     """
@@ -185,13 +187,17 @@ def prefix_entries(documents: DataFrame, n: int, threshold: float, levels: Broad
         lengths_kept = lengths.copy()
         lengths_kept[np.flatnonzero(lengths == 2)[apart]] = 0
         several, leader = np.repeat(lengths_kept, lengths) > 1, np.repeat(begin, lengths)
-        return pd.DataFrame({"ngram": codes.view(np.int64), "node": node, "size": size, "place": place, "leader": node[leader],
-                             "leader_size": size[leader], "leader_place": place[leader]})[several]
+        rows = {"ngram": codes.view(np.int64), "node": node, "size": size, "place": place, "leader": node[leader]}
+        for k in range(_LEADERS):
+            other = np.minimum(leader + k, len(node) - 1)
+            may = (codes[other] == codes) & (np.minimum(size - place, size[other] - place[other]) >= _needed(size, size[other], threshold))
+            rows[f"leader{k}"] = np.where(may, node[other], node)
+        return pd.DataFrame(rows)[several]
 
     packed = documents.select("text").mapInArrow(
         pack, "part int, codes binary, owners binary, places binary, nodes binary, sizes binary")
     return packed.groupBy("part").applyInPandas(
-        lists, "ngram long, node long, size long, place long, leader long, leader_size long, leader_place long")
+        lists, "ngram long, node long, size long, place long, leader long, " + ", ".join(f"leader{k} long" for k in range(_LEADERS)))
 
 
 def _needed(a, b, threshold: float):
@@ -302,10 +308,8 @@ def similar_groups(documents: DataFrame, threshold: float = 0.75, n: int = 5) ->
     entries = saved(prefix_entries(documents, n, threshold, levels, parts), "similarity_index")
     levels.destroy()
 
-    may_link = F.least(F.col("size") - F.col("place"), F.col("leader_size") - F.col("leader_place")) >= _needed(
-        F.col("size"), F.col("leader_size"), threshold)
-    with_leader = entries.where((F.col("node") != F.col("leader")) & may_link).select(
-        F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
+    leaders = F.array_distinct(F.array(*(f"leader{k}" for k in range(_LEADERS))))
+    with_leader = entries.select(F.col("node").alias("a"), F.explode(leaders).alias("b")).where("a != b").distinct()
     with_leader = saved(not_too_different(with_leader, rows, threshold), "similarity_pairs")
     answers = saved(overlaps(documents, with_leader, n), "similarity_answers")
     linked = F.col("common") >= _needed(F.col("size_a"), F.col("size_b"), threshold)

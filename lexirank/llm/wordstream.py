@@ -135,6 +135,13 @@ def text_blocks(column: pa.Array, block_bytes: int = _BLOCK_BYTES) -> Iterator[t
         row = stop
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], most_bytes: int = 12 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose texts have at most ``most_bytes``, or one row."""
+    for batch in batches:
+        for row, stop, _, _ in text_blocks(batch.column("text"), most_bytes):
+            yield batch.slice(row, stop - row)
+
+
 def word_blocks(column: pa.Array, separators: bytes, fold_case: bool) -> Iterator[tuple[int, int, Words]]:
     """``split_words`` over ``text_blocks``."""
     for row, stop, data, offsets in text_blocks(column):
