@@ -10,6 +10,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from .wordstream import small_batches
+
 _CODES_PER_PART = 4_000_000
 
 
@@ -43,7 +45,7 @@ def count_levels(documents: DataFrame, codes_of: Callable[[pa.RecordBatch], np.n
     least = max(2, total // (4 << bits[0]))
 
     def pack(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             codes = np.sort(codes_of(batch))
             ends = np.searchsorted(codes >> np.uint64(1), np.arange((1 << top) + 1, dtype=np.uint64) << np.uint64(63 - top))
             rest = ((codes << np.uint64(top)) >> np.uint64(32)).astype(np.uint32)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from .code_counts import Levels, count_levels
 from .tables import saved, whole_text, without
-from .wordstream import WHITE_SPACE, windows, word_blocks
+from .wordstream import WHITE_SPACE, small_batches, windows, word_blocks
 
 _LEVEL_BITS = (26,)
 _SUFFIXES_PER_PART = 1_500_000
@@ -53,7 +53,7 @@ def deal_prefixes(documents: DataFrame, shared, depth: int, prefixes: tuple[int,
 
     def run(batches):
         levels = Levels(*shared.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             _, _, codes, *shorter = _suffixes(batch, depth, prefixes)
             codes, may = np.unique(codes, return_index=True)
             may = may[_may_repeat(levels, codes)]
@@ -96,7 +96,7 @@ def repeated_positions(documents: DataFrame, depth: int) -> DataFrame:
     def send(batches):
         """Suffixes by part.  Those that repeat within a batch are settled: one goes on for the others to meet."""
         levels = Levels(*shared.value)
-        for number, batch in enumerate(batches):
+        for number, batch in enumerate(small_batches(batches)):
             text, place, codes, *shorter = _suffixes(batch, depth, prefixes)
             may = np.flatnonzero(_may_repeat(levels, codes))
             distinct, one, of, times = np.unique(codes[may], return_index=True, return_inverse=True, return_counts=True)
