@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import contamination, exact_dedup, licenses, mixing, repeated_passages, similarity_join, token_counts, toxicity
+from . import contamination, exact_dedup, licenses, mixing, personal_data, repeated_passages, similarity_join, token_counts, toxicity
 from .tables import read
 
 
@@ -73,3 +73,17 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     model = toxicity.train_toxicity(documents, read(spark, root, "labels").where(~held_out()))
     return toxicity.score_toxicity(documents, model).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in each document: counts of the fixed kinds, and all spans."""
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind):
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    found = personal_data.find_personal_data(read(spark, root, "documents"))
+    return found.select("doc_id", *map(count, personal_data.BASE), F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
+                        listed(F.array_sort(F.concat("base", "added"))).alias("spans"))
