@@ -116,7 +116,8 @@ def _marker(shared, window: int, first: bool):
                     np.add.at(covered, begin, 1)
                     np.add.at(covered, begin + patterns.length, -1)
                     for text, name in np.unique(np.stack([text_of[begin], item], 1), axis=0) if len(begin) else ():
-                        named[text].add(names[name])
+                        if names[name] is not None:
+                            named[text].add(names[name])
                 for at in np.flatnonzero(np.cumsum(covered[:-1])):
                     hit[text_of[at]].append(int(at - words.first[text_of[at]]))
                 n_words += np.diff(words.first).tolist()
