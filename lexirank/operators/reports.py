@@ -6,15 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: Stands for a language without a name.
+UNNAMED = "?"
+
+
+def _language() -> F.Column:
+    return F.coalesce("language", F.lit(UNNAMED))
+
+
 def ranked_line() -> F.Column:
     """``<language> - <word> - <length>``."""
-    return F.concat_ws(" - ", F.col("language"), F.col("word"), F.col("length").cast("string"))
+    return F.concat_ws(" - ", _language(), F.col("word"), F.col("length").cast("string"))
 
 
 def labelled_line() -> F.Column:
     """The German-labelled report line; only the last colon is followed by a space."""
     return F.concat(
-        F.lit("Sprache:"), F.col("language"), F.lit(" Längstes Wort:"), F.col("word"),
+        F.lit("Sprache:"), _language(), F.lit(" Längstes Wort:"), F.col("word"),
         F.lit(" Länge: "), F.col("length").cast("string"),
     )
 

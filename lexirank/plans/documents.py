@@ -56,8 +56,9 @@ def rank_languages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_ranked(spark: SparkSession, root: str) -> DataFrame:
-    """``<language> - <word> - <length>`` lines."""
-    return reports.report_ranked(longest.longest_word(_docs(spark, root))).select("line")
+    """``<language> - <word> - <length>`` lines, longest word first; ``?`` is a language without a name."""
+    ranked = longest.rank_languages(longest.longest_word(_docs(spark, root)))
+    return reports.report_ranked(ranked).orderBy("rank").select("line")
 
 
 def report_labelled(spark: SparkSession, root: str) -> DataFrame:

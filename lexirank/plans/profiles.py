@@ -202,7 +202,7 @@ def folder_name_collisions(spark: SparkSession, root: str) -> DataFrame:
 
 
 # A manifest entry: ``<file name>=@<display name>,<icon index>``.
-MANIFEST_ENTRY = r"(?s)^(.*?)=@(.*),([0-9]+)$"
+MANIFEST_ENTRY = r"(?s)^(.*?)=@(.*),([0-9]+)\z"
 
 
 def manifest_entries(spark: SparkSession, root: str) -> DataFrame:

@@ -252,7 +252,8 @@ def requested_longest_words(spark: SparkSession, root: str, output: str | None =
         winners = winners.unionByName(rest)
     ranked = longest.rank_languages(winners, partition=["run_id"]).select("run_id", "rank", "language", "word", "length")
     ranked.write.partitionBy("run_id").parquet(f"{out}/results")
-    return spark.read.parquet(f"{out}/results").select(
+    # With its schema, so that runs without any result read back as no rows.
+    return spark.read.schema(ranked.schema).parquet(f"{out}/results").select(
         F.col("run_id").cast("long").alias("run_id"), "rank", "language", "word", "length"
     )
 

@@ -37,7 +37,7 @@ best AS (
 
 RANKED_LONGEST_WORDS = CORPUS + """
 SELECT CAST(row_number() OVER (ORDER BY length DESC, language) AS INTEGER) AS rank, language, word, length,
-       concat_ws(' - ', language, word, CAST(length AS VARCHAR)) AS line
+       concat_ws(' - ', coalesce(language, '?'), word, CAST(length AS VARCHAR)) AS line
 FROM best
 """
 
@@ -83,7 +83,7 @@ langs AS (SELECT DISTINCT folder_name AS language FROM lang_folders WHERE list_c
 filled AS (SELECT l.language, coalesce(tb.word, '') AS word, CAST(coalesce(tb.length, 0) AS INTEGER) AS length
            FROM langs l LEFT JOIN tb USING (language)),
 kept AS (SELECT * FROM filled QUALIFY row_number() OVER (PARTITION BY length ORDER BY language DESC) = 1)
-SELECT language, word, length, concat_ws(' - ', language, word, CAST(length AS VARCHAR)) AS line FROM kept
+SELECT language, word, length, concat_ws(' - ', coalesce(language, '?'), word, CAST(length AS VARCHAR)) AS line FROM kept
 """
 
 LONGEST_WORDS_AS_OF = r"""
@@ -480,10 +480,10 @@ SELECT language, word, length, CAST(row_number() OVER (ORDER BY length DESC, lan
 FROM best
 """
 
-REPORT_RANKED = DOCUMENTS + "SELECT concat_ws(' - ', language, word, CAST(length AS VARCHAR)) AS line FROM best"
+REPORT_RANKED = DOCUMENTS + "SELECT concat_ws(' - ', coalesce(language, '?'), word, CAST(length AS VARCHAR)) AS line FROM best"
 
 REPORT_LABELLED = DOCUMENTS + """
-SELECT 'Sprache:' || language || ' Längstes Wort:' || word || ' Länge: ' || CAST(length AS VARCHAR) AS line FROM best
+SELECT 'Sprache:' || coalesce(language, '?') || ' Längstes Wort:' || word || ' Länge: ' || CAST(length AS VARCHAR) AS line FROM best
 """
 
 DOCUMENTS_VOCABULARY_SIZES = DOCUMENTS + """

@@ -10,10 +10,11 @@ from ..sources import tables
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` as they appear in ``folder``.
 
-    New files matching ``<name>.parquet`` or ``<name>*.parquet`` (for example
-    appended parts) are picked up in arrival order.
+    The table may be one file ``<name>.parquet``, a folder of part files with that
+    name, or several of either whose names begin with ``<name>``.  Files that are
+    added later are picked up in arrival order.
     """
-    reader = spark.readStream.schema(tables.SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(tables.SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")

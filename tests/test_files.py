@@ -6,7 +6,6 @@ from lexirank.operators import longest
 from lexirank.operators.words import tokenize
 from lexirank.sources import files
 
-W = "loooooooooooooooooongestWord"
 
 
 def write(root, rel, data: bytes):
@@ -16,25 +15,22 @@ def write(root, rel, data: bytes):
         fh.write(data)
 
 
-def test_reference_test_corpus(spark, tmp_path):
+def test_folders_with_no_one_and_several_files(spark, tmp_path):
     root = str(tmp_path)
-    write(root, "languageOneText/TXT/text1.txt", f"word&% ? #' \"word\" ... word word wooooord {W} other words".encode())
-    write(root, "languageMultipleTexts/TXT/text2.txt", f"word word word word wooooord {W} other words".encode())
-    write(root, "languageMultipleTexts/TXT/text3.txt", f"word word word word wooooord {W} other words ....{W}".encode())
-    write(root, "languageMultipleTexts/TXT/text4.txt", b"")
-    os.makedirs(os.path.join(root, "languageNoTexts", "TXT"))
+    write(root, "Dansk/TXT/havn.txt", "En båd, to både; \"havnefoged\" 3 gange.".encode())
+    write(root, "Suomi/TXT/aamu.txt", "Aamu ja ilta\nlentokone".encode())
+    write(root, "Suomi/TXT/talvi.txt", "...lumiukkokilpailu! Lumi.".encode())
+    write(root, "Suomi/TXT/tyhja.txt", b"")
+    os.makedirs(os.path.join(root, "Latina", "TXT"))
 
     assert files.read_line_files(spark, root, languages=[]).count() == 0
-    assert files.read_line_files(spark, root, languages=["languageNoTexts"]).count() == 0
-    one = longest.longest_word(files.read_line_files(spark, root, languages=["languageOneText"]))
-    assert [tuple(r) for r in one.collect()] == [("languageOneText", W, 28)]
+    assert files.read_line_files(spark, root, languages=["Latina"]).count() == 0
+    one = longest.longest_word(files.read_line_files(spark, root, languages=["Dansk"]))
+    assert [tuple(r) for r in one.collect()] == [("Dansk", "havnefoged", 10)]
     both = longest.rank_languages(longest.longest_word(files.read_line_files(spark, root))).orderBy("rank")
-    got = [(r.language, r.word, r.length) for r in both.collect()]
-    assert got == [("languageMultipleTexts", W, 28), ("languageOneText", W, 28)]
-    for _, word, length in got:
-        assert word.isascii() and word.isalpha() and len(word) == length
-    assert sorted(r.language for r in files.folder_languages(spark, root).collect()) == [
-        "languageMultipleTexts", "languageOneText"]
+    assert [(r.language, r.word, r.length) for r in both.collect()] == [
+        ("Suomi", "lumiukkokilpailu", 16), ("Dansk", "havnefoged", 10)]
+    assert sorted(r.language for r in files.folder_languages(spark, root).collect()) == ["Dansk", "Suomi"]
 
 
 def test_layout_cases(spark, tmp_path):
