@@ -9,7 +9,8 @@ n-gram.  Three relations keep the work on a list well below all its pairs:
   block.  Size and place bound the overlap, so blocks are skipped as a whole.
 * Computed answers.  Every set is first compared with a few leaders of its list.  What a
   set shares with the first leader bounds what it can share with other sets of the list, so
-  the answers of sets much like the leader follow from the leader's.
+  the answers of sets much like the leader follow from the leader's.  Sets that stay outside
+  the largest group of their list are then tried against some members of that group.
 * Differences.  A bitmap of each set, with the parity of how many members fall on each
   bit, shows at least how many members two sets don't share.
 * Components.  The result is the linked groups, so sets that links connect already
@@ -37,6 +38,8 @@ _ENTRIES_PER_PART = 1_000_000
 _LEVEL_BITS = (26, 23, 23)
 _PAIRS_AT_ONCE = 4_000_000
 _LEADERS = 6
+#: Members of a list's largest group that sets outside it are tried against.
+_TRIALS = 24
 
 
 def ngram_sets(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -249,6 +252,31 @@ def overlaps(documents: DataFrame, pairs: DataFrame, n: int, screened: int = 2_0
     )
 
 
+def _trial_pairs(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
+    """Pairs of sets outside the largest component of their list with some sets of that component.
+
+    Lists that similar sets share offer mostly the same sets, so few pairs come of many lists.
+    """
+    rows = rows.assign(order=mix(rows["node"].to_numpy().view(np.uint64))).sort_values(["ngram", "component", "order"], ignore_index=True)
+    ngram, component, node, size, place = (rows[k].to_numpy() for k in ("ngram", "component", "node", "size", "place"))
+    begin = np.flatnonzero(np.concatenate([[True], (ngram[1:] != ngram[:-1]) | (component[1:] != component[:-1])]))
+    members = np.diff(np.append(begin, len(rows)))
+    by_size = np.lexsort((members, ngram[begin]))
+    lists = ngram[begin[by_size]]
+    largest = by_size[np.append(lists[1:] != lists[:-1], True)]
+    of = np.searchsorted(ngram[begin[largest]], ngram)
+    first, count = begin[largest][of], members[largest][of]
+    outside = np.flatnonzero(component != component[first])
+    pairs = [np.empty((0, 2), np.int64)]
+    for k in range(_TRIALS):
+        x = outside[count[outside] > k]
+        y = first[x] + k
+        may = np.minimum(size[x] - place[x], size[y] - place[y]) >= _needed(size[x], size[y], threshold)
+        a, b = node[x[may]], node[y[may]]
+        pairs.append(np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], 1), axis=0))
+    return pd.DataFrame(np.unique(np.concatenate(pairs), axis=0), columns=["a", "b"])
+
+
 def _unconnected_pairs(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
     """Pairs of the lists' sets that no link connects yet and that may reach the threshold."""
     keys = ["ngram", "component", "size", "place", "common"]
@@ -310,25 +338,32 @@ def similar_groups(documents: DataFrame, threshold: float = 0.75, n: int = 5) ->
 
     leaders = F.array_distinct(F.array(*(f"leader{k}" for k in range(_LEADERS))))
     with_leader = entries.select(F.col("node").alias("a"), F.explode(leaders).alias("b")).where("a != b").distinct()
-    with_leader = saved(not_too_different(with_leader, rows, threshold), "similarity_pairs")
-    answers = saved(overlaps(documents, with_leader, n), "similarity_answers")
     linked = F.col("common") >= _needed(F.col("size_a"), F.col("size_b"), threshold)
-    links = answers.where(linked).select(F.col("a").alias("src"), F.col("b").alias("dst"))
-    groups = connected_components(links, spark)
 
+    def answered(pairs):
+        pairs = saved(not_too_different(pairs, rows, threshold), "similarity_pairs")
+        return saved(overlaps(documents, pairs, n), "similarity_answers")
+
+    def links(answers):
+        return answers.where(linked).select(F.col("a").alias("src"), F.col("b").alias("dst"))
+
+    answers = answered(with_leader)
     known = answers.select(F.col("a").alias("node"), F.col("b").alias("leader"), "common")
     itself = F.when(F.col("node") == F.col("leader"), F.col("size"))
-    open_lists = (
-        entries.join(groups, "node", "left").join(known, ["node", "leader"], "left")
-        .select("ngram", "node", "size", "place", F.coalesce("component", "node").alias("component"),
-                F.coalesce(itself, "common", F.lit(-1)).cast("long").alias("common"))
-    )
-    rest = open_lists.groupBy(F.pmod("ngram", F.lit(parts)).alias("part")).applyInPandas(
-        lambda lists: _unconnected_pairs(lists, threshold), "a long, b long").distinct()
-    rest = saved(not_too_different(rest, rows, threshold), "similarity_pairs")
-    more = overlaps(documents, rest, n).where(linked)
-    links = links.union(more.select("a", "b"))
-    groups = connected_components(saved(links, "similarity_links"), spark)
+    lists = saved(entries.join(known, ["node", "leader"], "left").select(
+        "ngram", "node", "size", "place", F.coalesce(itself, "common", F.lit(-1)).cast("long").alias("common")), "similarity_lists")
+
+    def between_components(find):
+        """Pairs that ``find`` makes of the lists, given the links so far."""
+        groups = connected_components(found, spark)
+        grouped = lists.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        return grouped.groupBy(F.pmod("ngram", F.lit(parts)).alias("part")).applyInPandas(
+            lambda part: find(part, threshold), "a long, b long").distinct()
+
+    found = links(answers)
+    for find in (_trial_pairs, _unconnected_pairs):
+        found = found.union(links(answered(between_components(find))))
+    groups = connected_components(found, spark)
 
     grouped = rows.drop("parities").join(groups, "node", "left").withColumn(
         "component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")))
