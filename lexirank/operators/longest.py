@@ -113,7 +113,7 @@ def select_languages(corpus: DataFrame, languages) -> DataFrame:
 
 def skip_empty_languages(languages: DataFrame, corpus: DataFrame) -> DataFrame:
     """Keep the requested languages that have at least one corpus row."""
-    return languages.join(corpus.select("language"), "language", "left_semi")
+    return languages.join(corpus.select("language").distinct(), "language", "left_semi")
 
 
 def top_k_per_group(df: DataFrame, k: int, partition, order) -> DataFrame:

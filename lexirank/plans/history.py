@@ -62,15 +62,18 @@ def record_progression(spark: SparkSession, root: str) -> DataFrame:
 
 def vocabulary_growth_by_month(spark: SparkSession, root: str) -> DataFrame:
     """New distinct words per language and month of file modification, and the running total."""
-    files = snapshot.line_reader_files(spark, root).select("file_id", scans.utc_month("modified_at").alias("month"))
-    lines = corpus.corpus_lines(spark, root, dedupe=False).join(files, "file_id")
+    files = snapshot.line_reader_files(spark, root).select(
+        "file_id", "language", scans.utc_month("modified_at").alias("month")
+    )
+    lines = corpus.corpus_lines(spark, root, dedupe=False).join(files.drop("language"), "file_id")
     first_seen = (
         words.tokenize(lines, keep=("language", "month"), with_position=False)
         .groupBy("language", "word")
         .agg(F.min("month").alias("month"))
     )
     new = first_seen.groupBy("language", "month").agg(F.count(F.lit(1)).alias("new_words"))
-    months = lines.select("language", "month").distinct()
+    # Months whose files are all empty count too.
+    months = files.select("language", "month").distinct()
     grown = months.join(new, ["language", "month"], "left").withColumn(
         "new_words", F.coalesce("new_words", F.lit(0)).cast("long")
     )

@@ -371,7 +371,7 @@ VOCABULARY_GROWTH_BY_MONTH = CORPUS + """
          FROM cl JOIN lr USING (file_id)),
 fw AS (SELECT w.language, w.word, min(fm.month) AS month FROM w JOIN fm USING (file_id) GROUP BY ALL),
 nw AS (SELECT language, month, count(*) AS new_words FROM fw GROUP BY ALL),
-m AS (SELECT DISTINCT language, month FROM fm),
+m AS (SELECT DISTINCT language, CAST(date_trunc('month', modified_at AT TIME ZONE 'UTC') AS DATE) AS month FROM lr),
 j AS (SELECT m.language, m.month, coalesce(nw.new_words, 0) AS new_words FROM m LEFT JOIN nw USING (language, month))
 SELECT language, month, new_words,
        CAST(sum(new_words) OVER (PARTITION BY language ORDER BY month ROWS UNBOUNDED PRECEDING) AS BIGINT) AS total_words

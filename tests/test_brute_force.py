@@ -6,7 +6,7 @@ import re
 
 import regex
 
-from lexirank.plans import duplicates, models, profiles, sketches
+from lexirank.plans import duplicates, history, models, profiles, sketches
 from tests.corpus_builder import build
 
 WORD = regex.compile(r"\p{L}+")
@@ -66,6 +66,18 @@ def test_duplicates_respect_line_order(spark, tmp_path):
     assert got == sorted([ids["x/TXT/1.txt"], ids["x/TXT/3.txt"]])
 
 
+def test_duplicates_in_another_order_than_the_first_file(spark, tmp_path):
+    build(tmp_path, {"A/TXT/a.txt": ["two", "one"], "A/TXT/b.txt": ["one", "two"], "A/TXT/c.txt": ["one", "two"]})
+    got = sorted((r.file_id, r.group_id, r.group_size) for r in duplicates.duplicate_file_contents(spark, str(tmp_path)).collect())
+    assert got == [(101, 101, 2), (102, 101, 2)]
+
+
+def test_months_of_empty_files_count(spark, tmp_path):
+    build(tmp_path, {"A/TXT/a.txt": ["one two"], **{f"A/TXT/b{i:02}.txt": [] for i in range(31)}})
+    got = sorted((str(r.month), r.new_words, r.total_words) for r in history.vocabulary_growth_by_month(spark, str(tmp_path)).collect())
+    assert got == [("2020-01-01", 2, 2), ("2020-02-01", 0, 2)]
+
+
 def vocab_of(files):
     v = collections.defaultdict(set)
     for p, texts in files.items():
