@@ -71,8 +71,10 @@ def corpus_snapshot_merge(spark: SparkSession, root: str, table: str | None = No
             raise
         old = None
     if old is None:
-        new.withColumn("version", F.lit(1)).write.partitionBy("bucket", "version").parquet(table)
-        return read_snapshot(spark, table)
+        first = new.withColumn("version", F.lit(1))
+        first.write.partitionBy("bucket", "version").parquet(table)
+        # Without any path there is no file to take the columns from.
+        return spark.read.schema(first.schema).parquet(table).select(*SNAPSHOT_COLUMNS)
     key = SNAPSHOT_COLUMNS + ["bucket"]
     old_rows = old.where(F.col("rel_path").isNotNull()).select(*key)
 

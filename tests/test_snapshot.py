@@ -65,3 +65,10 @@ def test_ingest_validation(spark, tmp_path):
     assert spark.read.parquet(f"{out}/clean").count() == 1
     counts = {r.reason: r.n_rows for r in spark.read.parquet(f"{out}/counts").collect()}
     assert counts == {None: 1, "undecodable": 1, "outside_layout": 1, "orphan": 1}
+
+
+def test_merge_with_all_paths_deleted(spark, tmp_path):
+    late = T0 + dt.timedelta(days=9)
+    gone = dict(event_id=1, file_id=100, rel_path="A/TXT/a.txt", action="deleted", event_time=late, received_at=late)
+    build(tmp_path, {"A/TXT/a.txt": ["one"]}, events=[gone])
+    assert corpus.corpus_snapshot_merge(spark, str(tmp_path)).collect() == []
