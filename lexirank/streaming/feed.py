@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import paths
+from ..functions import text as tx
 from ..operators import longest, scans
 from ..session import work_dir
 from ..sources import tables
-from .lines import _latest_batch, _run
+from .lines import _run
 from .sources import stream_table
 
 # Events up to this much older than the newest event time seen are still counted.
@@ -43,63 +44,74 @@ def daily_change_counts_stream(spark: SparkSession, root: str, output: str | Non
     return newest.select("day", "action", F.col("v.n_events").alias("n_events"))
 
 
-def _apply_events(paths_state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Latest event per path by ``event_time``; a deletion wins a tie."""
-    ev = batch.select(
-        "rel_path",
-        F.struct(
-            F.col("event_time"), (F.col("action") == "deleted").alias("is_delete"), F.col("event_id"),
-            F.col("file_id"),
-        ).alias("e"),
+#: Saved changes are merged into one table after so many micro-batches.
+MERGE_EVERY = 16
+
+
+def _merged(changes: DataFrame) -> DataFrame:
+    """One row per path and version, and one per file for its lines.
+
+    Merging the same rows twice changes nothing, so a replayed batch does no harm.
+    """
+    return changes.groupBy("rel_path", "file_id", "is_delete").agg(
+        F.max("event_time").alias("event_time"), F.max("received").alias("received"), F.min("best").alias("best")
     )
-    if paths_state is not None:
-        ev = ev.unionByName(paths_state.select("rel_path", "e"))
-    return ev.groupBy("rel_path").agg(F.max("e").alias("e"))
+
+
+def _leaderboard(state: DataFrame, listed: DataFrame) -> DataFrame:
+    """Rank the longest words of the files that the events so far leave in place."""
+    events = state.where("rel_path IS NOT NULL").join(listed.withColumn("listed", F.lit(True)), "file_id", "left")
+    newest = events.where(F.col("is_delete") | F.col("listed")).groupBy("rel_path").agg(
+        F.max(F.struct("event_time", "is_delete", "file_id")).alias("e")
+    )
+    current = newest.where(~F.col("e.is_delete") & paths.is_line_reader_path("rel_path")).select(
+        F.col("e.file_id").alias("file_id"), paths.first_segment("rel_path").alias("language")
+    )
+    winners = state.where("rel_path IS NULL AND best IS NOT NULL").select("file_id", "best.word")
+    return longest.rank_languages(longest.longest_of_words(current.join(winners, "file_id")))
 
 
 def incremental_longest_words_refresh(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Keep a saved leaderboard of longest words current as the change feed arrives.
-
-    Each micro-batch of events (in arrival order) updates the latest event per
-    path; a file version's winner is computed once, when its first event arrives,
-    from its lines; the leaderboard is then the ranking over the winners of the
-    live line-reader paths.  A batch appends its path state, file winners and
-    leaderboard to folders named by its batch id and reads the previous batch's
-    folders; a batch replayed after a failure appends identical rows, which
-    readers de-duplicate, so nothing is overwritten.  The stream checkpoint
-    records which events each batch consumed.
+    """Keep a saved leaderboard of longest words current as events and lines arrive.
+
+    One stream reads the change feed and the lines, each row once.  A micro-batch
+    saves only what it brings: per path and version the newest event, per file the
+    longest word of its new lines.  The leaderboard is then ranked from these saved
+    rows, so a file that grows, a late event and a deleted path all take effect
+    without reading old lines again.  Versions that the listing doesn't have are
+    ignored, except in deletions.
+
+    Leaderboard and last processed event are saved together as one row.  After a stop
+    the stream goes on behind the last finished batch; a batch that runs again appends
+    rows that change nothing.  Nothing is overwritten.
     """
     out = output or work_dir(spark, "incremental_longest_words_refresh")
-    state = f"{out}/state"
-    lines = tables.raw_lines(spark, root)
-
-    def previous(batch_id: int, name: str) -> DataFrame | None:
-        if batch_id == 0:
-            return None
-        return spark.read.parquet(f"{state}/{name}/batch_id={batch_id - 1}").distinct()
+    events = stream_table(spark, root, "file_events").select(
+        "rel_path", "file_id", (F.col("action") == "deleted").alias("is_delete"), "event_time",
+        F.struct("received_at", "event_id").alias("received"),
+    )
+    lines = stream_table(spark, root, "text_lines").select("file_id", tx.longest_in_array(tx.words("text")).alias("best"))
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        prev_paths, prev_best = previous(batch_id, "paths"), previous(batch_id, "winners")
-        if prev_paths is None and batch_id > 0:
-            raise RuntimeError(f"state of batch {batch_id - 1} is missing")
-        batch = batch.dropDuplicates(["event_id"])
-        live = _apply_events(prev_paths, batch)
-        live.write.mode("append").parquet(f"{state}/paths/batch_id={batch_id}")
-        live = spark.read.parquet(f"{state}/paths/batch_id={batch_id}").distinct()
-        new_ids = batch.where(F.col("action") != "deleted").select("file_id").distinct()
-        if prev_best is not None:
-            new_ids = new_ids.join(prev_best.select("file_id"), "file_id", "left_anti")
-        fresh = longest.longest_word(lines.join(new_ids, "file_id"), by=("file_id",))
-        winners = fresh if prev_best is None else prev_best.unionByName(fresh)
-        winners.write.mode("append").parquet(f"{state}/winners/batch_id={batch_id}")
-        winners = spark.read.parquet(f"{state}/winners/batch_id={batch_id}").distinct()
-        current = live.where(~F.col("e.is_delete") & paths.is_line_reader_path("rel_path")).select(
-            F.col("e.file_id").alias("file_id"), paths.first_segment("rel_path").alias("language")
+        changes = _merged(batch)
+        changes.write.mode("append").parquet(f"{out}/changes/batch_id={batch_id}")
+        begin = batch_id // MERGE_EVERY * MERGE_EVERY
+        folders = [f"{out}/changes/batch_id={k}" for k in range(begin, batch_id + 1)]
+        if begin:
+            folders.append(f"{out}/merged/batch_id={begin - 1}")
+        state = _merged(spark.read.schema(changes.schema).parquet(*folders))
+        if (batch_id + 1) % MERGE_EVERY == 0:
+            state.write.mode("append").parquet(f"{out}/merged/batch_id={batch_id}")
+        board = _leaderboard(state, tables.listing(spark, root).select("file_id").distinct())
+        last = state.agg(F.max("received").alias("last_event"))
+        saved = board.select(F.struct("rank", "language", "word", "length").alias("row")).unionByName(
+            last, allowMissingColumns=True
         )
-        per_lang = longest.longest_of_words(current.join(winners, "file_id"), by=("language",), length="length")
-        board = longest.rank_languages(per_lang).select("rank", "language", "word", "length")
-        board.write.mode("append").parquet(f"{out}/leaderboard/batch_id={batch_id}")
-
-    events = stream_table(spark, root, "file_events", files_per_batch=1)
-    _run(events.writeStream.foreachBatch(step), f"{out}/checkpoint")
-    return _latest_batch(spark, f"{out}/leaderboard").select("rank", "language", "word", "length")
+        saved.agg(
+            F.current_timestamp().alias("saved_at"), F.max("last_event").alias("last_event"), F.collect_list("row").alias("board")
+        ).write.mode("append").parquet(f"{out}/leaderboard/batch_id={batch_id}")
+
+    _run(events.unionByName(lines, allowMissingColumns=True).writeStream.foreachBatch(step), f"{out}/checkpoint")
+    boards = spark.read.parquet(f"{out}/leaderboard")
+    newest = boards.agg(F.max(F.struct("batch_id", "saved_at", "board")).alias("b"))
+    return newest.select(F.inline("b.board"))

@@ -7,26 +7,19 @@ every listed version counts, because a stream only adds.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions import paths
 from ..functions import text as tx
-from ..session import work_dir
+from ..session import broadcast_row_limit, work_dir
 from ..sources import tables
 from .sources import stream_table
 
 
-# The state function below runs in Python workers; shipping this module by value
-# lets it run where the library is not installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+#: Lines of a file are dealt to so many tasks when the listing is too long to broadcast.
+FILE_SLICES = 64
 
 
 def listed_layout_files(spark: SparkSession, root: str) -> DataFrame:
@@ -38,9 +31,21 @@ def listed_layout_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streamed_lines(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream of ``text_lines`` joined to the static listing: ``language, file_id, line_no, text``."""
-    lines = stream_table(spark, root, "text_lines", files_per_batch)
-    return lines.join(listed_layout_files(spark, root), "file_id").select("language", "file_id", "line_no", "text")
+    """Stream of ``text_lines`` joined to the static listing: ``language, file_id, line_no, text``.
+
+    A listing of up to ``lexirank.broadcastRowLimit`` rows is broadcast.  A longer one is
+    shuffled with the lines; one file may hold a large share of them, so each file's lines
+    are dealt to ``FILE_SLICES`` tasks.
+    """
+    lines, keys = stream_table(spark, root, "text_lines", files_per_batch), ["file_id"]
+    files = listed_layout_files(spark, root)
+    if files.count() <= broadcast_row_limit(spark):
+        files = F.broadcast(files)
+    else:
+        keys.append("slice")
+        lines = lines.withColumn("slice", F.pmod("line_no", F.lit(FILE_SLICES)))
+        files = files.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(FILE_SLICES - 1))))
+    return lines.join(files, keys).select("language", "file_id", "line_no", "text")
 
 
 def _run(query_builder, checkpoint: str):
@@ -112,45 +117,37 @@ ALERT_SCHEMA = T.StructType([
     T.StructField("previous_word", T.StringType()),
     T.StructField("previous_length", T.IntegerType()),
 ])
-RECORD_STATE = T.StructType([T.StructField("length", T.IntegerType()), T.StructField("word", T.StringType())])
-
-
-def _alerts(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a row each time a line beats the language's current winner."""
-    (language,) = key
-    length, word = state.get if state.exists else (0, "")
-    out = []
-    for pdf in batches:
-        pdf = pdf[pdf["word"].notna()]
-        for r in pdf.sort_values(["file_id", "line_no"]).itertuples(index=False):
-            better = r.length > length or (r.length == length and length > 0 and r.word.encode() < word.encode())
-            if better:
-                out.append((language, r.file_id, r.line_no, r.word, r.length, word or None, length))
-                length, word = int(r.length), r.word
-    state.update((length, word))
-    if out:
-        yield pd.DataFrame(out, columns=[f.name for f in ALERT_SCHEMA.fields])
-
-
-def streaming_record_alerts(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """An alert whenever a streamed line gives its language a new longest word.
-
-    Each line is first reduced in the JVM to its own winner (lines without words
-    are skipped inside the state function, so the reduction runs once); the per-language
-    record lives in ``applyInPandasWithState`` state, and alerts are appended
-    through the exactly-once file sink.  Returns all alerts emitted so far:
+
+
+def streaming_record_alerts(spark: SparkSession, root: str, output: str | None = None,
+                            files_per_batch: int | None = None) -> DataFrame:
+    """An alert when streamed lines give a language a new longest word.
+
+    Lines that arrive in one micro-batch have no order among them, so a batch raises at
+    most one alert a language: its longest word, if that beats the alerts before, with
+    the first line that has it.  The saved alerts are the only state.  A batch that runs
+    again appends equal rows, which readers drop.  Returns all alerts so far:
     ``language, file_id, line_no, word, length, previous_word, previous_length``.
     """
     out = output or work_dir(spark, "streaming_record_alerts")
-    per_line = (
-        streamed_lines(spark, root)
-        .select("language", "file_id", "line_no", tx.longest_in_array(tx.words("text")).alias("b"))
-        .select("language", "file_id", "line_no", F.col("b.word").alias("word"),
-                (-F.col("b.neg_length")).cast("int").alias("length"))
-    )
-    alerts = per_line.groupBy("language").applyInPandasWithState(
-        _alerts, ALERT_SCHEMA, RECORD_STATE, "append", GroupStateTimeout.NoTimeout
+    saved = T.StructType([*ALERT_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
+    per_line = streamed_lines(spark, root, files_per_batch).select(
+        "language", "file_id", "line_no", tx.longest_in_array(tx.words("text")).alias("b")
     )
-    _run(alerts.writeStream.outputMode("append").format("parquet").option("path", f"{out}/alerts"),
-         f"{out}/checkpoint")
-    return spark.read.schema(ALERT_SCHEMA).parquet(f"{out}/alerts")
+
+    def save(batch: DataFrame, batch_id: int) -> None:
+        found = F.when(F.col("b").isNotNull(), F.struct("b.neg_length", "b.word", "file_id", "line_no"))
+        new = batch.groupBy("language").agg(F.min(found).alias("new")).where("new IS NOT NULL")
+        before = spark.createDataFrame([], saved) if batch_id == 0 else spark.read.schema(saved).parquet(f"{out}/alerts")
+        old = before.where(F.col("batch_id") < batch_id).groupBy("language").agg(
+            F.min(F.struct((-F.col("length")).alias("neg_length"), "word")).alias("old")
+        )
+        new.join(old, "language", "left").where(
+            F.col("old").isNull() | (F.struct("new.neg_length", "new.word") < F.col("old"))
+        ).select(
+            "language", "new.file_id", "new.line_no", "new.word", (-F.col("new.neg_length")).alias("length"),
+            F.col("old.word").alias("previous_word"), F.coalesce(-F.col("old.neg_length"), F.lit(0)).alias("previous_length"),
+        ).write.mode("append").parquet(f"{out}/alerts/batch_id={batch_id}")
+
+    _run(per_line.writeStream.foreachBatch(save), f"{out}/checkpoint")
+    return spark.read.schema(saved).parquet(f"{out}/alerts").distinct().drop("batch_id")

@@ -61,6 +61,10 @@ def test_record_alerts(spark, tmp_path):
             final[lang] = (word, length)
     assert final == {"de": ("Donaudampfschiff", 16), "en": ("epsilonic", 9)}
     assert rows(lines.streaming_record_alerts(spark, str(data), out), "language", "word") == rows(alerts, "language", "word")
+    write_table(data, "text_lines", [dict(file_id=101, line_no=9, text="no record"), dict(file_id=102, line_no=7, text="incomparable")],
+                file_name="text_lines-2.parquet")
+    later = rows(lines.streaming_record_alerts(spark, str(data), out), "language", "word", "previous_word", "previous_length")
+    assert len(later) == 3 and ("en", "incomparable", "epsilonic", 9) in later
 
 
 def test_incremental_refresh_resumes(spark, tmp_path):
@@ -84,6 +88,54 @@ def test_incremental_refresh_resumes(spark, tmp_path):
     assert fresh == resumed
 
 
+def test_incremental_refresh_follows_growth_and_deletions(spark, tmp_path):
+    data, out = tmp_path / "data", str(tmp_path / "out")
+    data.mkdir()
+    ids = build(data, FILES)
+
+    def refreshed():
+        return rows(feed.incremental_longest_words_refresh(spark, str(data), out), "rank", "language", "word", "length")
+
+    assert refreshed() == [(1, "de", "Donaudampfschiff", 16), (2, "en", "epsilonic", 9)]
+    write_table(data, "text_lines", [dict(file_id=ids["en/TXT/a.txt"], line_no=9, text="supercalifragilistic")],
+                file_name="text_lines-2.parquet")
+    assert refreshed() == [(1, "en", "supercalifragilistic", 20), (2, "de", "Donaudampfschiff", 16)]
+    later = T0 + dt.timedelta(days=30)
+    write_table(data, "file_events", [
+        dict(event_id=9000 + i, file_id=f, rel_path=p, action="deleted", event_time=later, received_at=later)
+        for i, (p, f) in enumerate(ids.items())
+    ] + [dict(event_id=9100, file_id=987654, rel_path="en/TXT/a.txt", action="modified",
+              event_time=later + dt.timedelta(days=1), received_at=later)], file_name="file_events-2.parquet")
+    assert refreshed() == []
+    last = spark.read.parquet(f"{out}/leaderboard").orderBy("batch_id").collect()[-1]
+    assert (last.last_event.event_id, last.board) == (9100, [])
+
+
+def test_merged_changes_give_the_same_leaderboard(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(feed, "MERGE_EVERY", 2)
+    data, out = tmp_path / "data", str(tmp_path / "out")
+    data.mkdir()
+    ids = build(data, FILES)
+    for n in range(2, 6):
+        board = feed.incremental_longest_words_refresh(spark, str(data), out)
+        write_table(data, "text_lines", [dict(file_id=ids["en/TXT/a.txt"], line_no=n + 9, text="z" * 5 * n)],
+                    file_name=f"text_lines-{n}.parquet")
+    board = feed.incremental_longest_words_refresh(spark, str(data), out)
+    assert rows(board, "language", "length") == [("de", 16), ("en", 25)]
+
+
+def test_streams_join_long_listings_by_slices(spark, tmp_path):
+    data = tmp_path / "data"
+    data.mkdir()
+    build(data, FILES)
+    spark.conf.set("lexirank.broadcastRowLimit", "0")
+    try:
+        got = rows(lines.streaming_longest_words(spark, str(data), str(tmp_path / "out")), "language", "word")
+    finally:
+        spark.conf.unset("lexirank.broadcastRowLimit")
+    assert got == [("de", "Donaudampfschiff"), ("en", "epsilonic")]
+
+
 def test_daily_counts_keep_late_events(spark, tmp_path):
     data = tmp_path / "data"
     data.mkdir()
