@@ -90,13 +90,13 @@ def longest_in_array(arr: Column, unit: str | Column = "codepoint") -> Column:
     )
 
 
-def first_longest_in_array(arr: Column) -> Column:
+def first_longest_in_array(arr: Column, unit: str | Column = "codepoint") -> Column:
     """The first longest element as ``struct(neg_length, pos, word)``."""
     return F.array_min(
         F.transform(
             arr,
             lambda w, i: F.struct(
-                (-F.length(w)).cast("int").alias("neg_length"), i.alias("pos"), w.alias("word")
+                (-word_length(w, unit)).alias("neg_length"), i.alias("pos"), w.alias("word")
             ),
         )
     )

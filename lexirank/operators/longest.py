@@ -47,15 +47,16 @@ def longest_of_words(words: DataFrame, by=("language",), length: str | Column |
 
 
 def first_longest_word(corpus: DataFrame, order_by=("path", "line_no"), by=("language",), text: str = "text",
-                       exclude=()) -> DataFrame:
+                       exclude=(), unit="codepoint") -> DataFrame:
     """Winner per group where a tie goes to the first occurrence in reading order.
 
-    Reading order is ``order_by`` then the word's position in its row.  Returns
+    Reading order is ``order_by`` then the word's position in its row; ``unit`` is
+    ``"codepoint"`` or ``"utf16"``.  Returns
     ``*by, word, length, *order_by, pos``.
     """
     by, order_by = list(by), list(order_by)
     arr = tx.without_substrings(tx.words(text), exclude)
-    per_row = corpus.select(*by, *order_by, tx.first_longest_in_array(arr).alias("r"))
+    per_row = corpus.select(*by, *order_by, tx.first_longest_in_array(arr, unit).alias("r"))
     key = F.struct(F.col("r.neg_length").alias("neg_length"), *[F.col(c) for c in order_by],
                    F.col("r.pos").alias("pos"), F.col("r.word").alias("word"))
     best = per_row.groupBy(*by).agg(F.min(F.when(F.col("r").isNotNull(), key)).alias("b")).where(

@@ -9,7 +9,7 @@ from ..functions import paths
 from ..functions import text as tx
 from ..operators import longest, reports, words
 from ..session import ensure_rdd_checkpoint_dir, work_dir
-from ..sources import corpus, snapshot, tables
+from ..sources import corpus, files, snapshot, tables
 
 RESULT_COLUMNS = ["rank", "language", "word", "length"]
 
@@ -52,6 +52,16 @@ def labelled_longest_words(spark: SparkSession, root: str, output: str | None =
     return table
 
 
+def text_folder_longest_words(spark: SparkSession, folder: str, languages=None, exclude=()) -> DataFrame:
+    """The ranking with report lines, read from text files ``<folder>/<language>/<subfolder>/<name>.txt``.
+
+    ``languages`` names the language folders to read (``None``: all, an empty list: none);
+    words with any of the substrings ``exclude`` are ignored.
+    """
+    winners = longest.longest_word(files.read_line_files(spark, folder, languages), exclude=exclude)
+    return reports.report_ranked(longest.rank_languages(winners)).select(*RESULT_COLUMNS, "line")
+
+
 def documents_longest_words(spark: SparkSession, root: str) -> DataFrame:
     """The ranking over the shared documents table, ``lang`` being the language."""
     winners = longest.longest_word(corpus.documents_corpus(spark, root))
@@ -128,13 +138,15 @@ def top_k_longest_words(spark: SparkSession, root: str, k: int = 10) -> DataFram
 
 def all_tied_longest_words(spark: SparkSession, root: str) -> DataFrame:
     """Every word reaching its language's maximum length, with its occurrences."""
-    lines = corpus.corpus_lines(spark, root)
-    maxima = language_winners(spark, root).select("language", F.col("length").alias("max_length"))
-    # Only lines holding a word of the maximum length can contribute.
-    tokens = words.tokenize(lines.join(maxima, "language"), keep=("language", "max_length"), with_position=False)
+    # One row per language, so the lines stay where they are.
+    maxima = F.broadcast(language_winners(spark, root).select("language", F.col("length").alias("max_length")))
+    longest_words = F.filter(tx.words("text"), lambda w: F.length(w) == F.col("max_length"))
+    # Repeated deliveries are removed on the few words found.
+    tokens = corpus.corpus_lines(spark, root, dedupe=False).join(maxima, "language").select(
+        "language", "max_length", "file_id", "line_no", F.posexplode(longest_words).alias("nth", "word")
+    ).distinct()
     tied = (
-        tokens.where(F.length("word") == F.col("max_length"))
-        .groupBy("language", "word")
+        tokens.groupBy("language", "word")
         .agg(F.count(F.lit(1)).alias("occurrences"), F.first("max_length").alias("length"))
     )
     n_tied = tied.groupBy("language").agg(F.count(F.lit(1)).alias("n_tied"))
@@ -157,15 +169,12 @@ def normalized_longest_words(spark: SparkSession, root: str) -> DataFrame:
 
 def winner_occurrences(spark: SparkSession, root: str) -> DataFrame:
     """Every occurrence of each language's winning word: file, line and position."""
-    winners = language_winners(spark, root).select("language", "word")
-    tokens = words.tokenize(corpus.corpus_lines(spark, root, dedupe=False),
-                            keep=("language", "file_id", "path", "line_no"))
-    # Repeated deliveries are removed after the join, on the few matching rows.
-    return (
-        tokens.join(winners, ["language", "word"])
-        .select("language", "word", "file_id", "path", "line_no", "pos")
-        .distinct()
-    )
+    # One row per language, so the lines stay where they are; only lines with the word are split.
+    winners = F.broadcast(language_winners(spark, root).select("language", F.col("word").alias("winner")))
+    lines = corpus.corpus_lines(spark, root, dedupe=False).join(winners, "language").where(F.col("text").contains(F.col("winner")))
+    tokens = words.tokenize(lines, keep=("language", "winner", "file_id", "path", "line_no"))
+    # Repeated deliveries are removed last, on the few matching rows.
+    return tokens.where("word = winner").select("language", "word", "file_id", "path", "line_no", "pos").distinct()
 
 
 def variant_agreement(spark: SparkSession, root: str) -> DataFrame:

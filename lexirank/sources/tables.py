@@ -93,16 +93,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame, spark: SparkSession) -> DataFrame:
-    """Spread a text scan over the cluster's cores when it has fewer splits than cores.
+    """Deal the rows of a text scan to all cores if ``lexirank.spreadScans`` is ``true``.
 
-    Tokenising is CPU-bound and runs where the rows are read; a small file (or
-    one written as a single Parquet row group) is read by one task, leaving the
-    other cores idle.  Large inputs already have many more splits than cores and
-    are returned unchanged, so no shuffle is added where it would cost.
+    Tokenising is CPU-bound and runs where the rows are read.  A file that is one
+    Parquet row group is read by one task, so dealing its rows out first pays on a
+    single machine.  It shuffles all text and is off by default.
     """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    if spark.conf.get("lexirank.spreadScans", "false") == "true":
+        return df.repartition(spark.sparkContext.defaultParallelism)
     return df
 
 

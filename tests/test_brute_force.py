@@ -6,6 +6,7 @@ import re
 
 import regex
 
+from lexirank.sources import corpus
 from lexirank.plans import duplicates, history, models, profiles, sketches
 from tests.corpus_builder import build
 
@@ -53,6 +54,16 @@ def test_near_duplicates(spark, tmp_path):
     assert got == expected and len(expected) == 3
 
 
+def test_equal_files_make_no_pairs(spark, tmp_path):
+    many = {f"en/TXT/{i:02}.txt": ["one", "two", "three"] for i in range(60)} | {"en/TXT/x.txt": ["four"]}
+    ids = build(tmp_path, many)
+    texts = corpus.corpus_lines(spark, str(tmp_path))
+    assert duplicates.equal_set_links(texts).count() == 61
+    groups = duplicates.near_duplicate_file_groups(spark, str(tmp_path)).collect()
+    first = ids["en/TXT/00.txt"]
+    assert len(groups) == 60 and {(r.group_id, r.group_size) for r in groups} == {(first, 60)}
+
+
 def test_exact_duplicates(spark, tmp_path):
     ids = build(tmp_path, FILES)
     got = sorted((r.file_id, r.group_id, r.group_size) for r in duplicates.duplicate_file_contents(spark, str(tmp_path)).collect())
@@ -110,6 +121,8 @@ def test_non_compound(spark, tmp_path):
             expected[lang] = (simple[0], len(simple[0]))
     assert got == expected
     assert "Donaudampfschiff" not in {w for w, _ in got.values()}
+    one_by_one = duplicates.longest_non_compound_word(spark, str(tmp_path), tried_first=1)
+    assert {r.language: (r.word, r.length) for r in one_by_one.collect()} == expected
 
 
 def test_junk_runs(spark, tmp_path):

@@ -4,10 +4,10 @@ import os
 
 from lexirank.operators import longest
 from lexirank.operators.words import tokenize
+from lexirank.plans import ranking
 from lexirank.sources import files
 
 
-
 def write(root, rel, data: bytes):
     path = os.path.join(root, *rel.split("/"))
     os.makedirs(os.path.dirname(path), exist_ok=True)
@@ -31,6 +31,9 @@ def test_folders_with_no_one_and_several_files(spark, tmp_path):
     assert [(r.language, r.word, r.length) for r in both.collect()] == [
         ("Suomi", "lumiukkokilpailu", 16), ("Dansk", "havnefoged", 10)]
     assert sorted(r.language for r in files.folder_languages(spark, root).collect()) == ["Dansk", "Suomi"]
+    report = ranking.text_folder_longest_words(spark, root, exclude=["kilpailu"]).orderBy("rank")
+    assert [r.line for r in report.collect()] == ["Dansk - havnefoged - 10", "Suomi - lentokone - 9"]
+    assert ranking.text_folder_longest_words(spark, root, languages=[]).count() == 0
 
 
 def test_layout_cases(spark, tmp_path):

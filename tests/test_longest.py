@@ -95,11 +95,20 @@ def test_top_k_limits_before_shuffle(spark):
     assert "WindowGroupLimit" in top._jdf.queryExecution().executedPlan().toString()
 
 
-def test_spread_only_small_scans(spark):
+def test_scans_are_spread_on_request(spark):
     from lexirank.sources.tables import spread
 
-    cores = spark.sparkContext.defaultParallelism
     small = spark.range(10).coalesce(1)
-    assert spread(small, spark).rdd.getNumPartitions() == cores
-    large = spark.range(1000).repartition(cores * 2)
-    assert spread(large, spark) is large
+    assert spread(small, spark) is small
+    spark.conf.set("lexirank.spreadScans", "true")
+    try:
+        assert spread(small, spark).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.unset("lexirank.spreadScans")
+
+
+def test_first_longest_word_in_utf16_units(spark):
+    # Two letters above U+FFFF are four UTF-16 code units.
+    df = spark.createDataFrame([("x", "p", 1, "abc \U00010400\U00010401")], "language string, path string, line_no int, text string")
+    assert [r.word for r in longest.first_longest_word(df).collect()] == ["abc"]
+    assert [(r.word, r.length) for r in longest.first_longest_word(df, unit="utf16").collect()] == [("\U00010400\U00010401", 4)]
