@@ -53,6 +53,9 @@ JOBS = {
     "longest_non_compound_word": duplicates.longest_non_compound_word,
     "event_feed_clean": history.event_feed_clean,
     "record_progression": history.record_progression,
+    "file_version_history": history.file_version_history,
+    "stale_listing_report": corpus.stale_listing_report,
+    "author_longest_words": ranking.author_longest_words,
     "vocabulary_growth_by_month": history.vocabulary_growth_by_month,
     "approx_vocabulary_size": sketches.approx_vocabulary_size,
     "approx_word_length_quantiles": sketches.approx_word_length_quantiles,

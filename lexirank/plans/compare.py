@@ -10,7 +10,7 @@ import datetime as dt
 import math
 from collections import Counter
 
-TABLES = ("lang_folders", "text_files", "text_lines", "file_events", "analysis_runs", "junk_substrings", "documents")
+TABLES = ("lang_folders", "text_files", "text_lines", "size_scans", "file_events", "analysis_runs", "junk_substrings", "documents")
 
 
 def _norm(v):

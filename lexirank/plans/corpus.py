@@ -115,26 +115,19 @@ def corpus_ingest_validation(spark: SparkSession, root: str, output: str | None
     the quarantined lines with their reason and the row count per reason.
     """
     out = output or work_dir(spark, "corpus_ingest_validation")
-    # Counts and flags only, so the per-line aggregate is a hash aggregate; texts
-    # are joined back for the written tables.
-    per_line = tables.raw_lines(spark, root).groupBy("file_id", "line_no").agg(
-        F.count(F.lit(1)).alias("dup_count"),
-        F.max(F.col("text").isNull()).alias("is_null"),
-    )
+    # Repeated deliveries are exact copies, so one grouping both counts and removes them.
+    per_line = tables.raw_lines(spark, root).groupBy("file_id", "line_no", "text").agg(F.count(F.lit(1)).alias("dup_count"))
     status = file_status(spark, root).withColumn("listed", F.lit(True))
-    checked = snapshot.attach(per_line, status, spark, how="left").select(
-        "file_id", "line_no", "dup_count",
+    snapshot.attach(per_line, status, spark, how="left").select(
+        "file_id", "line_no", "text", "dup_count",
         F.when(F.col("listed").isNull(), "orphan")
         .when(F.col("file_reason").isNotNull(), F.col("file_reason"))
-        .when(F.col("is_null"), "undecodable")
+        .when(F.col("text").isNull(), "undecodable")
         .alias("reason"),
-    )
-    checked.write.parquet(f"{out}/checked")
+    ).write.parquet(f"{out}/checked")
     checked = spark.read.parquet(f"{out}/checked")
-    texts = tables.distinct_lines(spark, root)
-    texts.join(checked.where(F.col("reason").isNull()).select("file_id", "line_no"), ["file_id", "line_no"]).write.parquet(
-        f"{out}/clean")
-    texts.join(checked.where(F.col("reason").isNotNull()), ["file_id", "line_no"]).write.parquet(f"{out}/quarantine")
+    checked.where("reason IS NULL").select("file_id", "line_no", "text").write.parquet(f"{out}/clean")
+    checked.where("reason IS NOT NULL").select("file_id", "line_no", "text", "dup_count", "reason").write.parquet(f"{out}/quarantine")
     checked.groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows")).write.parquet(f"{out}/counts")
     return checked.select("file_id", "line_no", "reason", "dup_count")
 
@@ -216,3 +209,25 @@ def run_language_resolution(spark: SparkSession, root: str) -> DataFrame:
         "run_id", "requested", "folder_id", status.alias("status"),
         F.when(status == "near", F.col("suggestion")).alias("suggestion"),
     )
+
+
+def stale_listing_report(spark: SparkSession, root: str) -> DataFrame:
+    """Listed file versions whose listed size differs from the length of their lines.
+
+    The newest scan of a version gives its listed size; a version that was never scanned
+    keeps the size of the listing.  Versions of unknown size are left out.  A line counts its
+    UTF-8 bytes and one for the line break.
+    """
+    scans = tables.read_table(spark, root, "size_scans").groupBy("file_id").agg(
+        F.max(F.struct("scanned_at", "scan_id", "size_bytes")).alias("scan"))
+    size = (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("bytes")
+    # Only numbers are shuffled to drop repeated deliveries.
+    lengths = tables.raw_lines(spark, root).select("file_id", "line_no", size).distinct().groupBy("file_id").agg(
+        F.sum("bytes").alias("actual"))
+    listed = F.when(F.col("scan").isNull(), F.col("size_bytes")).otherwise(F.col("scan.size_bytes"))
+    return (
+        tables.listing(spark, root).join(scans, "file_id", "left").join(lengths, "file_id", "left")
+        .select("file_id", "rel_path", listed.alias("listed_bytes"), F.coalesce("actual", F.lit(0)).cast("long").alias("actual_bytes"),
+                F.col("scan.scanned_at").alias("scanned_at"))
+        .where("listed_bytes != actual_bytes")
+    )

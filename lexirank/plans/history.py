@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators import longest, scans, words
 from ..session import work_dir
@@ -79,3 +81,43 @@ def vocabulary_growth_by_month(spark: SparkSession, root: str) -> DataFrame:
     )
     w = Window.partitionBy("language").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     return grown.select("language", "month", "new_words", F.sum("new_words").over(w).cast("long").alias("total_words"))
+
+
+def version_spans(events: DataFrame) -> DataFrame:
+    """Each version of each path with the time from its event to the path's next one."""
+    order = Window.partitionBy("rel_path").orderBy("event_time", "event_id")
+    starts = F.when(F.col("action") != "deleted", 1).otherwise(0)
+    return events.select(
+        "event_id", "rel_path", "file_id", F.sum(starts).over(order).cast("int").alias("version_no"),
+        F.col("event_time").alias("valid_from"), F.lead("event_time").over(order).alias("valid_to"),
+        F.lead("action").over(order).alias("ended_by"), "action",
+    ).where("action != 'deleted'").drop("action")
+
+
+def file_version_history(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Keep a table of every version of every path with the span in which it was valid.
+
+    A run over a table that exists appends new spans and those that later or late events
+    have changed, under a new revision number.  The newest revision of a span counts, so
+    nothing is overwritten.
+    """
+    out = output or work_dir(spark, "file_version_history")
+    spans = version_spans(tables.feed(spark, root))
+    columns = spans.columns
+
+    def newest(saved: DataFrame) -> DataFrame:
+        last = saved.groupBy("event_id").agg(F.max(F.struct("revision", *columns)).alias("s"))
+        return last.select(*(F.col(f"s.{c}").alias(c) for c in columns))
+
+    schema = T.StructType([*spans.schema.fields, T.StructField("revision", T.IntegerType())])
+    try:
+        saved = spark.read.schema(schema).parquet(out)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        revision, changed = 0, spans
+    else:
+        revision = (saved.agg(F.max("revision")).first()[0] or 0) + 1
+        changed = spans.exceptAll(newest(saved))
+    changed.write.mode("append").parquet(f"{out}/revision={revision}")
+    return newest(spark.read.schema(schema).parquet(out))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import text as tx
+from ..session import work_dir
 from ..sources import corpus
 
 NUM_FEATURES = 1 << 18
@@ -59,8 +60,10 @@ def predict(model, indexer, hasher, lines: DataFrame) -> DataFrame:
 
 
 def labelled_lines(spark: SparkSession, root: str) -> DataFrame:
-    lines = corpus.corpus_lines(spark, root)
-    return lines.withColumn("label", tx.fold_name("language"))
+    """De-duplicated lines with their label, written once for all fits and predictions."""
+    out = work_dir(spark, "labelled_lines")
+    corpus.corpus_lines(spark, root).withColumn("label", tx.fold_name("language")).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def language_identification(spark: SparkSession, root: str) -> DataFrame:

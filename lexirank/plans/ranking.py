@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import paths
@@ -128,6 +128,30 @@ def longest_word_per_file(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def author_longest_words(spark: SparkSession, root: str) -> DataFrame:
+    """Rank authors by the longest word in their books, over all languages.
+
+    Files are named ``<title> - <author>.txt``; copies end in a number in parentheses.
+    """
+    name = F.regexp_replace(F.element_at(F.split("path", "/"), -1), r"\.txt\z", "")
+    name = F.regexp_replace(name, r" \([0-9]+\)\z", "")
+    parts = r"(?s)\A(.*) - (.*)\z"
+    books = longest_word_per_file(spark, root).select(
+        F.regexp_extract(name, parts, 2).alias("author"),
+        F.struct("language", F.regexp_extract(name, parts, 1).alias("title")).alias("work"), "language", "word", "length",
+    ).where("author != ''")
+    authors = books.groupBy("author").agg(
+        F.count_distinct("work").alias("n_works"), F.count(F.lit(1)).alias("n_files"),
+        F.count_distinct("language").alias("n_languages"), F.min(F.struct((-F.col("length")).alias("neg_length"), "word")).alias("b"),
+    ).select("author", "n_works", "n_files", "n_languages", "b.word", (-F.col("b.neg_length")).alias("length"))
+    # Authors grow with the corpus: they are numbered within each length, behind all longer ones.
+    longer = Window.orderBy(F.desc("length")).rowsBetween(Window.unboundedPreceding, -1)
+    before = authors.groupBy("length").count().select("length", F.coalesce(F.sum("count").over(longer), F.lit(0)).alias("before"))
+    within = F.row_number().over(Window.partitionBy("length").orderBy("author"))
+    return authors.join(before, "length").select(
+        (F.col("before") + within).cast("int").alias("rank"), "author", "n_works", "n_files", "n_languages", "word", "length")
+
+
 def top_k_longest_words(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` longest distinct words of each language, ranked."""
     vocab = words.vocabulary(corpus.corpus_lines(spark, root, dedupe=False))

@@ -498,3 +498,35 @@ SELECT source, CAST(row_number() OVER (PARTITION BY source ORDER BY length DESC,
        language, word, length
 FROM b
 """
+
+FILE_VERSION_HISTORY = """
+SELECT event_id, rel_path, file_id, version_no, valid_from, valid_to, ended_by FROM (
+  SELECT *, event_time AS valid_from, lead(event_time) OVER p AS valid_to, lead(action) OVER p AS ended_by,
+         CAST(count(*) FILTER (action <> 'deleted') OVER p AS INTEGER) AS version_no
+  FROM (SELECT DISTINCT * FROM file_events)
+  WINDOW p AS (PARTITION BY rel_path ORDER BY event_time, event_id))
+WHERE action <> 'deleted'
+"""
+
+STALE_LISTING_REPORT = """
+WITH scan AS (
+  SELECT DISTINCT * FROM size_scans
+  QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY scanned_at DESC, scan_id DESC) = 1),
+ln AS (SELECT file_id, sum(coalesce(strlen(text), 0) + 1) AS n FROM (SELECT DISTINCT * FROM text_lines) GROUP BY file_id)
+SELECT * FROM (
+  SELECT f.file_id, f.rel_path, CASE WHEN scan.file_id IS NULL THEN f.size_bytes ELSE scan.size_bytes END AS listed_bytes,
+         CAST(coalesce(ln.n, 0) AS BIGINT) AS actual_bytes, scan.scanned_at
+  FROM (SELECT DISTINCT * FROM text_files) f LEFT JOIN scan USING (file_id) LEFT JOIN ln USING (file_id))
+WHERE listed_bytes <> actual_bytes
+"""
+
+AUTHOR_LONGEST_WORDS = CORPUS + r"""
+, named AS (
+  SELECT *, string_split(regexp_replace(regexp_replace(string_split(path, '/')[-1], '\.txt$', ''), ' \([0-9]+\)$', ''), ' - ') AS parts
+  FROM w),
+a AS (SELECT *, parts[-1] AS author, list_slice(parts, 1, -2) AS title FROM named WHERE len(parts) > 1 AND parts[-1] <> '')
+SELECT CAST(row_number() OVER (ORDER BY max(length(word)) DESC, author) AS INTEGER) AS rank, author,
+       count(DISTINCT (language, title)) AS n_works, count(DISTINCT file_id) AS n_files, count(DISTINCT language) AS n_languages,
+       arg_min(word, (-length(word), word)) AS word, CAST(max(length(word)) AS INTEGER) AS length
+FROM a GROUP BY author
+"""

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+#: Side tables with more text than this are not broadcast, however few rows they have.
+BROADCAST_TEXT_BYTES = 256 << 20
+
 # Settings the jobs are designed for.  AQE coalesces the many small shuffle
 # partitions of per-language results and splits skewed join partitions (one file
 # of the corpus can hold a tenth of all lines).
@@ -46,6 +50,13 @@ def broadcast_row_limit(spark: SparkSession) -> int:
     return int(spark.conf.get("lexirank.broadcastRowLimit", "2000000"))
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Is a side table small enough to broadcast, by its rows and by the bytes of its texts?"""
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema.fields if f.dataType.simpleString() == "string"]
+    n, size = df.agg(F.count(F.lit(1)), F.sum(sum(texts, F.lit(0)))).first()
+    return n <= broadcast_row_limit(df.sparkSession) and (size or 0) <= BROADCAST_TEXT_BYTES
+
+
 def ensure_rdd_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``DataFrame.checkpoint`` at the shared checkpoint folder if unset."""
     sc = spark.sparkContext

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import paths
-from ..session import broadcast_row_limit
+from ..session import fits_broadcast
 from . import tables
 
 
@@ -73,11 +73,11 @@ def attach(lines: DataFrame, files: DataFrame, spark: SparkSession, how: str = "
     """Join line rows to per-file rows on ``file_id``.
 
     The file side is one row per file version, far smaller than the lines, but it
-    grows with the corpus.  Its row count is checked first: under the limit it is
+    grows with the corpus.  Its rows and bytes are checked first: under the limits it is
     broadcast and the lines are not shuffled at all; above it the join is a shuffle
     join, where adaptive execution splits the partition of a file that holds a
     large share of all lines.
     """
-    if files.count() <= broadcast_row_limit(spark):
+    if fits_broadcast(files):
         files = F.broadcast(files)
     return lines.join(files, "file_id", how)

@@ -3,6 +3,7 @@
 * ``lang_folders``    -- first-level folders; each folder name is a language.
 * ``text_files``      -- every version of every file the scan listed.
 * ``text_lines``      -- the lines of each file version, as a line reader returns them.
+* ``size_scans``      -- later sizes of the listed file versions.
 * ``file_events``     -- the change feed of the folder tree.
 * ``analysis_runs``   -- requested analyses with their parameters.
 * ``junk_substrings`` -- a shared blocklist of substrings.
@@ -41,6 +42,13 @@ TEXT_LINES = T.StructType([
     T.StructField("text", T.StringType()),
 ])
 
+SIZE_SCANS = T.StructType([
+    T.StructField("scan_id", T.LongType()),
+    T.StructField("file_id", T.LongType()),
+    T.StructField("size_bytes", T.LongType()),
+    T.StructField("scanned_at", T.TimestampType()),
+])
+
 FILE_EVENTS = T.StructType([
     T.StructField("event_id", T.LongType()),
     T.StructField("file_id", T.LongType()),
@@ -76,6 +84,7 @@ SCHEMAS = {
     "lang_folders": LANG_FOLDERS,
     "text_files": TEXT_FILES,
     "text_lines": TEXT_LINES,
+    "size_scans": SIZE_SCANS,
     "file_events": FILE_EVENTS,
     "analysis_runs": ANALYSIS_RUNS,
     "junk_substrings": JUNK_SUBSTRINGS,

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from ..functions import paths
 from ..functions import text as tx
-from ..session import broadcast_row_limit, work_dir
+from ..session import fits_broadcast, work_dir
 from ..sources import tables
 from .sources import stream_table
 
@@ -39,7 +39,7 @@ def streamed_lines(spark: SparkSession, root: str, files_per_batch: int | None =
     """
     lines, keys = stream_table(spark, root, "text_lines", files_per_batch), ["file_id"]
     files = listed_layout_files(spark, root)
-    if files.count() <= broadcast_row_limit(spark):
+    if fits_broadcast(files):
         files = F.broadcast(files)
     else:
         keys.append("slice")

@@ -3,7 +3,7 @@
 import datetime as dt
 import os
 
-from lexirank.plans import corpus
+from lexirank.plans import corpus, history
 from tests.conftest import write_table
 from tests.corpus_builder import T0, build
 
@@ -72,3 +72,19 @@ def test_merge_with_all_paths_deleted(spark, tmp_path):
     gone = dict(event_id=1, file_id=100, rel_path="A/TXT/a.txt", action="deleted", event_time=late, received_at=late)
     build(tmp_path, {"A/TXT/a.txt": ["one"]}, events=[gone])
     assert corpus.corpus_snapshot_merge(spark, str(tmp_path)).collect() == []
+
+
+def test_version_history_is_corrected_by_late_events(spark, tmp_path):
+    def event(i, action, day):
+        at = T0 + dt.timedelta(days=day)
+        return dict(event_id=i, file_id=i, rel_path="en/TXT/a.txt", action=action, event_time=at, received_at=at)
+
+    def spans():
+        rows = history.file_version_history(spark, str(tmp_path), str(tmp_path / "out")).orderBy("event_id").collect()
+        return [(r.event_id, r.version_no, r.valid_to and (r.valid_to.replace(tzinfo=dt.timezone.utc) - T0).days, r.ended_by) for r in rows]
+
+    write_table(tmp_path, "file_events", [event(1, "created", 0), event(2, "modified", 10), event(2, "modified", 10)])
+    assert spans() == [(1, 1, 10, "modified"), (2, 2, None, None)]
+    write_table(tmp_path, "file_events", [event(1, "created", 0), event(2, "modified", 10), event(3, "modified", 5), event(4, "deleted", 12)])
+    assert spans() == [(1, 1, 5, "modified"), (2, 3, 12, "deleted"), (3, 2, 10, "modified")]
+    assert spans() == [(1, 1, 5, "modified"), (2, 3, 12, "deleted"), (3, 2, 10, "modified")]
