@@ -61,42 +61,65 @@ def votes(words: Words, terms: np.ndarray) -> np.ndarray:
     return np.concatenate([*(counts >= t for t in _TIMES), np.stack([together >= t for t in _TOGETHER], 1)], 1)
 
 
-def term_counts(sample: DataFrame) -> DataFrame:
-    """Terms of at least two toxic documents of a partition of ``sample(text, toxic)``.
-
-    Returns ``code`` and, in ``n``, how many toxic, then clean, documents have it once, twice, three times.
+def _toxic_documents(batches):
+    """How many of the texts have each term, as ``code, n``."""
+    found = [np.empty(0, np.uint64)]
+    for batch in batches:
+        for _, _, words in word_blocks(batch.column("text"), NOT_ALPHANUMERIC, True):
+            text = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
+            at, codes = (np.concatenate(x) for x in zip(*_terms(words)))
+            order = np.lexsort((text[at], codes))
+            of, codes = text[at][order], codes[order]
+            new = np.ones(len(codes), bool)
+            new[1:] = (codes[1:] != codes[:-1]) | (of[1:] != of[:-1])
+            found.append(codes[new])
+    codes, n = np.unique(np.concatenate(found), return_counts=True)
+    yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(n.astype(np.int64))], ["code", "n"])
+
+
+def term_counts(sample: DataFrame, least: float = 2) -> DataFrame:
+    """Terms of at least ``least`` toxic documents of ``sample(row, text, toxic)``.
+
+    Returns ``code`` and, in ``n``, how many toxic, then clean, documents have it once, twice,
+    three times.  Terms with the same ``documents`` occur in the same ones, equally often.
+    ``row`` must tell documents apart.
     """
+    common = (sample.where("toxic = 1").select("text").mapInArrow(_toxic_documents, "code long, n long")
+              .groupBy("code").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("code").toArrow())
+    shared = sample.sparkSession.sparkContext.broadcast(np.sort(common.column("code").to_numpy().view(np.uint64)))
 
     def run(batches):
-        of, found, toxic, n = [], [], [], 0
+        known = shared.value
+        if not len(known):
+            return
+        pairs, toxic, names, n = [np.empty(0, np.int64)], [np.empty(0, bool)], [np.empty(0, np.uint64)], 0
         for batch in batches:
             labels = batch.column("toxic").to_numpy(zero_copy_only=False).astype(bool)
+            ids = mix(batch.column("row").to_numpy().view(np.uint64))
             for row, stop, words in word_blocks(batch.column("text"), NOT_ALPHANUMERIC, True):
                 text = np.repeat(np.arange(stop - row), np.diff(words.first)) + n
                 for at, codes in _terms(words):
-                    of.append(text[at].astype(np.uint32))
-                    found.append(codes)
+                    term = np.minimum(np.searchsorted(known, codes), len(known) - 1)
+                    same = known[term] == codes
+                    pairs.append(term[same] << 32 | text[at[same]])
                 toxic.append(labels[row:stop])
+                names.append(ids[row:stop])
                 n += stop - row
-        if not n:
+        pair, times = np.unique(np.concatenate(pairs), return_counts=True)
+        if not len(pair):
             return
-        of, found, toxic = np.concatenate(of), np.concatenate(found), np.concatenate(toxic)
-        # Clean documents only matter for terms that toxic ones have.
-        own = toxic[of]
-        pairs = np.unique(np.stack([found[own], of[own].astype(np.uint64)], 1), axis=0)[:, 0]
-        codes, documents = np.unique(pairs, return_counts=True)
-        codes = codes[documents >= 2]
-        term = np.searchsorted(codes, found)
-        known = codes[np.minimum(term, len(codes) - 1)] == found if len(codes) else np.zeros(len(found), bool)
-        pair, times = np.unique(term[known] * n + of[known], return_counts=True)
-        term, label = pair // n, toxic[pair % n]
-        sums = [np.bincount(term[(times >= t) & (label == kind)], minlength=len(codes)) for kind in (True, False) for t in _TIMES]
+        term, of = pair >> 32, pair & 0xFFFFFFFF
+        label, times = np.concatenate(toxic)[of], np.minimum(times, len(_TIMES))
+        begin = np.flatnonzero(np.concatenate([[True], term[1:] != term[:-1]]))
+        sums = [np.add.reduceat(((times >= t) & (label == kind)).astype(np.int64), begin) for kind in (True, False) for t in _TIMES]
+        documents = np.bitwise_xor.reduceat(mix(np.concatenate(names)[of] + times.astype(np.uint64)), begin)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(codes.view(np.int64)), pa.array(list(np.stack(sums, 1).astype(np.int64)), pa.list_(pa.int64()))], ["code", "n"])
+            [pa.array(known[term[begin]].view(np.int64)), pa.array(list(np.stack(sums, 1)), pa.list_(pa.int64())),
+             pa.array(documents.view(np.int64))], ["code", "n", "documents"])
 
-    counted = sample.select("text", "toxic").mapInArrow(run, "code long, n array<long>")
+    counted = sample.select("row", "text", "toxic").mapInArrow(run, "code long, n array<long>, documents long")
     width = 2 * len(_TIMES)
-    return counted.groupBy("code").agg(F.array(*(F.sum(F.col("n")[i]) for i in range(width))).alias("n"))
+    return counted.groupBy("code").agg(F.array(*(F.sum(F.col("n")[i]) for i in range(width))).alias("n"), F.bit_xor("documents").alias("documents"))
 
 
 def posterior(fired: np.ndarray, labels: np.ndarray, rows: np.ndarray, rounds: int = 25) -> np.ndarray:
@@ -149,15 +172,17 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, max_rows: int = 20_0
     chosen = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = saved(chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows), "toxicity_labels")
     sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", F.col("toxic").cast("int").alias("toxic"))
-    sample = saved(sample.repartition(-(-max_rows // 5000) if chosen.count() > 5000 else 1), "toxicity_sample")
+    sample = sample.repartition(-(-max_rows // 5000) if chosen.count() > 5000 else 1)
+    sample = saved(sample.withColumn("row", F.monotonically_increasing_id()), "toxicity_sample")
     n = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     toxic, clean = n.get(1, 0), n.get(0, 0)
     if not toxic or not clean:
         return ToxicityModel(np.empty(0, np.uint64), np.zeros(len(_TOGETHER)), 30.0 if toxic else -30.0)
     excess = F.greatest(*(F.col("n")[i] - 5.0 * toxic / clean * F.col("n")[i + len(_TIMES)] for i in range(len(_TIMES))))
-    # Of terms with the same counts, such as the beginnings of one word, one is enough.
-    best = (term_counts(sample).withColumn("excess", excess).where(F.col("excess") >= max(2.0, 0.003 * toxic))
-            .groupBy("n").agg(F.min("code").alias("code"), F.max("excess").alias("excess"))
+    least = max(2.0, 0.003 * toxic)
+    # Of terms in the same documents, such as the beginnings of one word, one is enough.
+    best = (term_counts(sample, least).withColumn("excess", excess).where(F.col("excess") >= least)
+            .groupBy("documents").agg(F.min("code").alias("code"), F.max("excess").alias("excess"))
             .orderBy(F.desc("excess"), "code").limit(_MAX_TERMS).collect())
     terms = np.sort(np.array([r.code for r in best], np.int64).view(np.uint64))
 
@@ -168,7 +193,7 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, max_rows: int = 20_0
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch.column("toxic")], ["votes", "toxic"])
 
     # Documents with the same votes and label are one row, with their number.
-    rows = sample.mapInArrow(run, "votes binary, toxic int").groupBy("votes", "toxic").count().toArrow()
+    rows = sample.select("text", "toxic").mapInArrow(run, "votes binary, toxic int").groupBy("votes", "toxic").count().toArrow()
     width = len(_TIMES) * len(terms) + len(_TOGETHER)
     packed = np.frombuffer(b"".join(rows.column("votes").to_pylist()), np.uint8).reshape(rows.num_rows, -1)
     fired = np.unpackbits(packed, axis=1)[:, :width].astype(bool)
