@@ -10,23 +10,31 @@ from pyspark.sql import functions as F
 
 from lexirank.llm import contamination, exact_dedup, mixing, similarity_join, toxicity
 from lexirank.llm.queries import held_out, later_half
-from lexirank.llm.tables import read, saved, without_ids
+from lexirank.llm.tables import read, saved, without, without_rows
+
+#: Numbers the rows from the first stage until duplicates are gone; ids may be null or repeated.
+ROW = "pipeline_row"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that score 0.7 or more for toxicity."""
+    """Drop documents that score 0.7 or more for toxicity, and number the rows that stay."""
     model = toxicity.train_toxicity(read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels").where(~held_out()))
-    return toxicity.score_toxicity(docs, model).where("score < 0.7").select(docs.columns)
+    return toxicity.score_toxicity(docs, model).where("score < 0.7").select(
+        *docs.columns, F.monotonically_increasing_id().alias(ROW))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents with the same text keep the one with the largest id."""
-    return without_ids(docs, exact_dedup.exact_duplicates(docs, later_half(docs)).where("NOT kept"))
+    """Of rows with the same text keep one with the largest id."""
+    keyed = docs.select(F.struct("doc_id", ROW).alias("doc_id"), "text", later_half(docs).alias("incoming"))
+    found = exact_dedup.exact_duplicates(keyed, F.col("incoming"))
+    return without_rows(docs, found.where("NOT kept").select(f"doc_id.{ROW}"), ROW)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of similar documents keep the one with the smallest id."""
-    return without_ids(docs, similarity_join.similar_groups(docs).where("doc_id != component_id"))
+    """Of each group of similar rows keep one with the smallest id, if any has an id."""
+    keyed = docs.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW).alias("doc_id"), "text")
+    found = similarity_join.similar_groups(keyed)
+    return without(without_rows(docs, found.where("doc_id != component_id").select(f"doc_id.{ROW}"), ROW), [ROW])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

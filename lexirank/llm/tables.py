@@ -38,13 +38,13 @@ def without(df: DataFrame, names) -> DataFrame:
     return df.select([F.col(f"`{c}`") for c in df.columns if c.lower() not in taken])
 
 
-def without_ids(documents: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Rows of ``documents`` whose doc_id isn't among ``dropped``; those without an id stay.
+def without_rows(documents: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
+    """Rows of ``documents`` whose ``key``, which tells rows apart, isn't among ``dropped``.
 
-    A list of ids that is short enough is broadcast, so that texts stay where they are.
+    A list of keys that is short enough is broadcast, so that texts stay where they are.
     A longer one is joined by shuffling both.
     """
-    ids = saved(dropped.select("doc_id").distinct(), "dropped_ids")
-    if ids.count() <= broadcast_row_limit(documents.sparkSession):
-        ids = F.broadcast(ids)
-    return documents.join(ids, "doc_id", "left_anti").select(documents.columns)
+    keys = saved(dropped.select(key), "dropped_rows")
+    if keys.count() <= broadcast_row_limit(documents.sparkSession):
+        keys = F.broadcast(keys)
+    return documents.join(keys, key, "left_anti").select(documents.columns)
