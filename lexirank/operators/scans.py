@@ -38,6 +38,21 @@ def prior_max(df: DataFrame, key: str, order: list, value: str, block: Column, o
     )
 
 
+def new_minima(df: DataFrame, key: str, order: list, value: str, block: Column, out: str = "previous") -> DataFrame:
+    """Rows whose ``value`` is less than in all earlier rows of the same ``key``.
+
+    ``out`` has the least earlier value, null for a key's first.  Rows with a null value
+    don't count.  As in ``prior_max``, ``block`` must not decrease along ``order``: only
+    rows that are new minima of their ``(key, block)`` are compared over a whole key.
+    """
+    d = df.withColumn("_block", block)
+    for keys in ([key, "_block"], [key]):
+        before = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        d = d.withColumn(out, F.min(value).over(before))
+        d = d.where(F.col(value).isNotNull() & (F.col(out).isNull() | (F.col(value) < F.col(out))))
+    return d.drop("_block")
+
+
 def dense_positions(df: DataFrame, key: str, order: str, block_size: int = 4096, out: str = "position") -> DataFrame:
     """Add ``out``: the 1-based position of each row within its ``key`` by ``order``.
 

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from ..functions import paths
 from ..functions import text as tx
+from ..operators.scans import new_minima
 from ..session import fits_broadcast, work_dir
 from ..sources import tables
 from .sources import stream_table
@@ -20,6 +21,8 @@ from .sources import stream_table
 
 #: Lines of a file are dealt to so many tasks when the listing is too long to broadcast.
 FILE_SLICES = 64
+#: So many lines of a file are searched for records by one task at a time.
+LINES_PER_BLOCK = 4096
 
 
 def listed_layout_files(spark: SparkSession, root: str) -> DataFrame:
@@ -121,11 +124,11 @@ ALERT_SCHEMA = T.StructType([
 
 def streaming_record_alerts(spark: SparkSession, root: str, output: str | None = None,
                             files_per_batch: int | None = None) -> DataFrame:
-    """An alert when streamed lines give a language a new longest word.
+    """An alert for every streamed line that gives its language a new longest word.
 
-    Lines that arrive in one micro-batch have no order among them, so a batch raises at
-    most one alert a language: its longest word, if that beats the alerts before, with
-    the first line that has it.  The saved alerts are the only state.  A batch that runs
+    Lines of one micro-batch count in order of ``file_id`` and ``line_no``, after those of
+    earlier batches.  Of words of one length the smallest is the longest word, so a smaller
+    one raises an alert too.  The saved alerts are the only state.  A batch that runs
     again appends equal rows, which readers drop.  Returns all alerts so far:
     ``language, file_id, line_no, word, length, previous_word, previous_length``.
     """
@@ -136,16 +139,18 @@ def streaming_record_alerts(spark: SparkSession, root: str, output: str | None =
     )
 
     def save(batch: DataFrame, batch_id: int) -> None:
-        found = F.when(F.col("b").isNotNull(), F.struct("b.neg_length", "b.word", "file_id", "line_no"))
-        new = batch.groupBy("language").agg(F.min(found).alias("new")).where("new IS NOT NULL")
+        lines = batch.select("language", "file_id", "line_no", F.when(
+            F.col("b").isNotNull(), F.struct("b.neg_length", "b.word")).alias("new"))
+        block = F.struct("file_id", F.floor(F.col("line_no") / LINES_PER_BLOCK).alias("block"))
+        new = new_minima(lines, "language", ["file_id", "line_no"], "new", block)
         before = spark.createDataFrame([], saved) if batch_id == 0 else spark.read.schema(saved).parquet(f"{out}/alerts")
         old = before.where(F.col("batch_id") < batch_id).groupBy("language").agg(
             F.min(F.struct((-F.col("length")).alias("neg_length"), "word")).alias("old")
         )
         new.join(old, "language", "left").where(
-            F.col("old").isNull() | (F.struct("new.neg_length", "new.word") < F.col("old"))
-        ).select(
-            "language", "new.file_id", "new.line_no", "new.word", (-F.col("new.neg_length")).alias("length"),
+            F.col("old").isNull() | (F.col("new") < F.col("old"))
+        ).withColumn("old", F.least("old", "previous")).select(
+            "language", "file_id", "line_no", "new.word", (-F.col("new.neg_length")).alias("length"),
             F.col("old.word").alias("previous_word"), F.coalesce(-F.col("old.neg_length"), F.lit(0)).alias("previous_length"),
         ).write.mode("append").parquet(f"{out}/alerts/batch_id={batch_id}")
 

@@ -64,7 +64,20 @@ def test_record_alerts(spark, tmp_path):
     write_table(data, "text_lines", [dict(file_id=101, line_no=9, text="no record"), dict(file_id=102, line_no=7, text="incomparable")],
                 file_name="text_lines-2.parquet")
     later = rows(lines.streaming_record_alerts(spark, str(data), out), "language", "word", "previous_word", "previous_length")
-    assert len(later) == 3 and ("en", "incomparable", "epsilonic", 9) in later
+    assert later == [("de", "Donaudampfschiff", None, 0), ("en", "alpha", None, 0), ("en", "epsilonic", "alpha", 5),
+                     ("en", "incomparable", "epsilonic", 9)]
+
+
+def test_every_record_of_a_batch_raises_an_alert(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lines, "LINES_PER_BLOCK", 2)
+    data = tmp_path / "data"
+    data.mkdir()
+    ids = build(data, {"en/TXT/a.txt": ["aa", "b", "cccc", "ddd", "eeeee"], "en/TXT/b.txt": ["ffff", "ggggggg", "eeeeeee"]})
+    alerts = lines.streaming_record_alerts(spark, str(data), str(tmp_path / "out"))
+    a, b = ids["en/TXT/a.txt"], ids["en/TXT/b.txt"]
+    assert rows(alerts, "file_id", "line_no", "word", "previous_word", "previous_length") == [
+        (a, 1, "aa", None, 0), (a, 3, "cccc", "aa", 2), (a, 5, "eeeee", "cccc", 4),
+        (b, 2, "ggggggg", "eeeee", 5), (b, 3, "eeeeeee", "ggggggg", 7)]
 
 
 def test_incremental_refresh_resumes(spark, tmp_path):
