@@ -1,13 +1,12 @@
-"""Remove passages that stand in more than one place, by a partitioned suffix tree.
+"""Remove passages that stand in more than one place, by hashes of 35-word windows.
 
-A suffix is the text from one word to the end of its document.  In a tree of all
-suffixes, an inner node at a depth of 35 words or more is a passage that repeats.
-The tree needs no deeper levels: longer repeats are chains of such passages.
+A window that occurs twice is a passage that repeats; longer repeats are chains of such
+windows.  No suffix tree is built.
 
-The tree is built in parts.  Suffixes are dealt out by their first words: by one word
-where few suffixes begin with it, by more where they are many, so that each part fits
-a task's memory.  Within a part, suffixes that agree to the full depth share a node.
-Suffixes whose passage was counted once can't lie below an inner node and stay out.
+The work is done in parts.  Windows are dealt out by their first words: by one word
+where few begin with it, by more where they are many, so that each part fits a task's
+memory.  Within a part, hashes are sorted and equal neighbours marked.  Windows that
+were counted once can't repeat and stay out.
 """
 
 from __future__ import annotations
