@@ -7,7 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import contamination, exact_dedup, licenses, mixing, personal_data, repeated_passages, similarity_join, token_counts, toxicity
+from . import (
+    contamination, exact_dedup, fill_in_middle, licenses, mixing, personal_data, repeated_passages, sharding, similarity_join, token_counts,
+    toxicity,
+)
 from .tables import read
 
 
@@ -87,3 +90,15 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     found = personal_data.find_personal_data(read(spark, root, "documents"))
     return found.select("doc_id", *map(count, personal_data.BASE), F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
                         listed(F.array_sort(F.concat("base", "added"))).alias("spans"))
+
+
+def fill_in_middle_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Form, lengths and digests of each document rearranged for filling in a middle, and of the text read back."""
+    return fill_in_middle.summaries(read(spark, root, "documents")).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256")
+
+
+def sharded_documents(spark: SparkSession, root: str, shards: int = 16) -> DataFrame:
+    """The shard and place of each document, with equal numbers of rows and the same mixture of sources in all shards."""
+    plan = sharding.shard_plan(sharding.measured(read(spark, root, "documents")), shards)
+    return plan.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
