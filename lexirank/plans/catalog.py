@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from ..streaming import feed, lines
-from . import corpus, documents, duplicates, history, models, profiles, ranking, reference_sql, sketches
+from . import corpus, documents, duplicates, history, models, profiles, publication, ranking, reference_sql, sketches, usage
 
 JOBS = {
     "ranked_longest_words": ranking.ranked_longest_words,
@@ -54,6 +54,11 @@ JOBS = {
     "event_feed_clean": history.event_feed_clean,
     "record_progression": history.record_progression,
     "file_version_history": history.file_version_history,
+    "text_folder_publication": publication.text_folder_publication,
+    "file_version_changes": history.file_version_changes,
+    "spelling_correction_candidates": usage.spelling_correction_candidates,
+    "word_collocations": usage.word_collocations,
+    "file_keywords": usage.file_keywords,
     "stale_listing_report": corpus.stale_listing_report,
     "author_longest_words": ranking.author_longest_words,
     "vocabulary_growth_by_month": history.vocabulary_growth_by_month,

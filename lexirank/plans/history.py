@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import longest, scans, words
-from ..session import work_dir
+from ..session import saved, work_dir
 from ..sources import corpus, snapshot, tables
 
 LATE_AFTER_HOURS = 24
@@ -121,3 +121,34 @@ def file_version_history(spark: SparkSession, root: str, output: str | None = No
         changed = spans.exceptAll(newest(saved))
     changed.write.mode("append").parquet(f"{out}/revision={revision}")
     return newest(spark.read.schema(schema).parquet(out))
+
+
+def file_version_changes(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Lines that each version of a file added, removed and kept against the version before.
+
+    Lines are compared as texts, whatever their positions: a text counts as often as it
+    occurs.  The added and removed texts are written to ``output`` with their numbers
+    (``file_id, text, added, removed``).  Unchanged texts are only counted.
+    """
+    out = output or work_dir(spark, "file_version_changes")
+    order = Window.partitionBy("rel_path").orderBy("modified_at", "file_id")
+    versions = saved(tables.listing(spark, root).select("file_id", "rel_path", F.lag("file_id").over(order).alias("previous_file_id"),
+                                                        F.lead("file_id").over(order).alias("next_file_id")), "file_versions")
+    # A version's lines count as new in its own comparison and as old in that of the next one.
+    roles = F.array(F.struct(F.when(F.col("previous_file_id").isNotNull(), F.col("file_id")).alias("file_id"), F.lit(1).alias("change")),
+                    F.struct(F.col("next_file_id").alias("file_id"), F.lit(-1).alias("change")))
+    compared = versions.select("file_id", F.explode(roles).alias("role")).where("role.file_id IS NOT NULL")
+    lines = snapshot.attach(tables.distinct_lines(spark, root), compared, spark)
+    surplus = lines.groupBy("role.file_id", "text").agg(F.sum("role.change").alias("surplus")).where("surplus != 0")
+    surplus.select("file_id", "text", F.greatest("surplus", F.lit(0)).alias("added"), F.greatest(-F.col("surplus"), F.lit(0)).alias("removed")).write.parquet(out)
+    changes = spark.read.parquet(out).groupBy("file_id").agg(F.sum("added").alias("added"), F.sum("removed").alias("removed"))
+    counts = tables.raw_lines(spark, root).select("file_id", "line_no").distinct().groupBy("file_id").agg(F.count(F.lit(1)).alias("n"))
+
+    def number(column: str) -> F.Column:
+        return F.coalesce(column, F.lit(0)).cast("long")
+
+    return (
+        versions.where("previous_file_id IS NOT NULL").join(changes, "file_id", "left").join(counts, "file_id", "left")
+        .select("file_id", "previous_file_id", "rel_path", number("added").alias("added"), number("removed").alias("removed"),
+                (number("n") - number("added")).alias("kept"))
+    )

@@ -52,13 +52,17 @@ def labelled_longest_words(spark: SparkSession, root: str, output: str | None =
     return table
 
 
-def text_folder_longest_words(spark: SparkSession, folder: str, languages=None, exclude=()) -> DataFrame:
-    """The ranking with report lines, read from text files ``<folder>/<language>/<subfolder>/<name>.txt``.
+def text_folder_longest_words(spark: SparkSession, folder: str, languages=None, exclude=(), unit: str = "codepoint", labelled: bool = False) -> DataFrame:
+    """Longest words with report lines, read from text files ``<folder>/<language>/<subfolder>/<name>.txt``.
 
     ``languages`` names the language folders to read (``None``: all, an empty list: none);
-    words with any of the substrings ``exclude`` are ignored.
+    words with any of the substrings ``exclude`` are ignored; lengths are in code points or,
+    for ``"utf16"``, in UTF-16 code units.  Languages are ranked, or with ``labelled``
+    unordered and without ``rank``, with German labels in their lines.
     """
-    winners = longest.longest_word(files.read_line_files(spark, folder, languages), exclude=exclude)
+    winners = longest.longest_word(files.read_line_files(spark, folder, languages), unit=unit, exclude=exclude)
+    if labelled:
+        return reports.report_labelled(winners)
     return reports.report_ranked(longest.rank_languages(winners)).select(*RESULT_COLUMNS, "line")
 
 

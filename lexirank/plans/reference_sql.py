@@ -530,3 +530,64 @@ SELECT CAST(row_number() OVER (ORDER BY max(length(word)) DESC, author) AS INTEG
        arg_min(word, (-length(word), word)) AS word, CAST(max(length(word)) AS INTEGER) AS length
 FROM a GROUP BY author
 """
+
+# Word occurrences with each word in lower case; a capital sigma at the end becomes a final one.
+LOWER = CORPUS + r"""
+, lw AS (SELECT language, file_id, line_no, pos, lower(regexp_replace(word, '(.)Σ$', '\1ς')) AS word FROM w)
+"""
+
+SPELLING_CORRECTION_CANDIDATES = LOWER + """
+, c AS (SELECT language, word, count(*) AS n, min(file_id) AS file_id, min(line_no) AS line_no FROM lw GROUP BY ALL),
+cut AS (SELECT language, word, n, i, substring(word, 1, i - 1) || substring(word, i + 1) AS rest
+        FROM (SELECT *, unnest(range(1, length(word) + 1)) AS i FROM c WHERE n >= 20 OR n = 1 AND length(word) >= 5)),
+pairs AS (
+  SELECT a.language, a.word, b.word AS correction FROM cut a JOIN cut b USING (language, i, rest) WHERE a.n = 1 AND b.n >= 20
+  UNION SELECT a.language, a.word, b.word FROM cut a JOIN c b ON a.language = b.language AND a.rest = b.word WHERE a.n = 1 AND b.n >= 20
+  UNION SELECT a.language, a.word, b.word FROM c a JOIN cut b ON a.language = b.language AND b.rest = a.word
+        WHERE a.n = 1 AND length(a.word) >= 5 AND b.n >= 20)
+SELECT p.language, p.word, any_value(s.file_id) AS file_id, any_value(s.line_no) AS line_no,
+       arg_min(p.correction, (-f.n, p.correction)) AS correction, max(f.n) AS occurrences, count(*) AS n_corrections
+FROM pairs p JOIN c s ON s.language = p.language AND s.word = p.word JOIN c f ON f.language = p.language AND f.word = p.correction
+GROUP BY p.language, p.word
+"""
+
+WORD_COLLOCATIONS = LOWER + """
+, p AS (SELECT a.language, a.word AS first_word, b.word AS second_word, count(*) AS n
+        FROM lw a JOIN lw b ON a.file_id = b.file_id AND a.line_no = b.line_no AND b.pos = a.pos + 1 GROUP BY ALL)
+SELECT * FROM (
+  SELECT language, first_word, second_word, n AS occurrences,
+         round(log2(CAST(n AS DOUBLE) * sum(n) OVER (PARTITION BY language)
+                    / (CAST(sum(n) OVER (PARTITION BY language, first_word) AS DOUBLE) * sum(n) OVER (PARTITION BY language, second_word))), 6) AS score
+  FROM p)
+WHERE occurrences >= 10
+"""
+
+FILE_KEYWORDS = LOWER + """
+, c AS (SELECT language, file_id, word, count(*) AS occurrences FROM lw GROUP BY ALL),
+sizes AS (SELECT language, count(DISTINCT file_id) AS n FROM c GROUP BY ALL),
+s AS (SELECT c.*, round(occurrences * ln(CAST(sizes.n AS DOUBLE) / count(*) OVER (PARTITION BY c.language, word)), 6) AS score FROM c JOIN sizes USING (language))
+SELECT file_id, language, CAST(row_number() OVER (PARTITION BY file_id ORDER BY score DESC, word) AS INTEGER) AS rank, word, occurrences, score
+FROM s WHERE score > 0 QUALIFY rank <= 10
+"""
+
+FILE_VERSION_CHANGES = """
+WITH v AS (SELECT file_id, rel_path, lag(file_id) OVER (PARTITION BY rel_path ORDER BY modified_at, file_id) AS previous_file_id
+           FROM (SELECT DISTINCT * FROM text_files)),
+c AS (SELECT file_id, text, count(*) AS n FROM (SELECT DISTINCT * FROM text_lines) GROUP BY ALL),
+d AS (
+  SELECT file_id, text, max(CASE WHEN new THEN n ELSE 0 END) AS a, max(CASE WHEN new THEN 0 ELSE n END) AS b
+  FROM (SELECT v.file_id, text, n, true AS new FROM v JOIN c USING (file_id) WHERE previous_file_id IS NOT NULL
+        UNION ALL SELECT v.file_id, text, n, false FROM v JOIN c ON c.file_id = v.previous_file_id)
+  GROUP BY ALL)
+SELECT v.file_id, v.previous_file_id, v.rel_path, CAST(coalesce(sum(greatest(a - b, 0)), 0) AS BIGINT) AS added,
+       CAST(coalesce(sum(greatest(b - a, 0)), 0) AS BIGINT) AS removed, CAST(coalesce(sum(least(a, b)), 0) AS BIGINT) AS kept
+FROM v LEFT JOIN d USING (file_id) WHERE previous_file_id IS NOT NULL GROUP BY ALL
+"""
+
+TEXT_FOLDER_PUBLICATION = CORPUS + r"""
+, u AS (SELECT language, word, CAST(length(word) + length(regexp_replace(word, '[^\x{10000}-\x{10FFFF}]', '', 'g')) AS INTEGER) AS length FROM w),
+b AS (SELECT language, count(*) AS n_words, arg_min(word, (-length, word)) AS word, max(length) AS length FROM u GROUP BY ALL)
+SELECT CAST(row_number() OVER (ORDER BY length DESC, language) AS INTEGER) AS rank, language, n_words, word, length,
+       concat_ws(' - ', language, word, CAST(length AS VARCHAR)) AS line
+FROM b
+"""

@@ -1,10 +1,11 @@
 """Readers of corpora kept as folder trees, on files written by the test."""
 
 import os
+from urllib.parse import unquote
 
 from lexirank.operators import longest
 from lexirank.operators.words import tokenize
-from lexirank.plans import ranking
+from lexirank.plans import publication, ranking
 from lexirank.sources import files
 
 
@@ -63,3 +64,20 @@ def test_layout_cases(spark, tmp_path):
     names = sorted(os.path.basename(r.path) for r in whole.collect())
     assert names == ["U.TXT", "a, b (1).txt", "desktop.ini", "desktop.ini", "f.txt", "l.txt"]
     assert {r.language for r in whole.collect()} == {"en", "ini", "Français c++ 5%", "bad"}
+
+
+def test_publication_replaces_the_earlier_one(spark, tmp_path):
+    names = ["_English ", "50% [a]*+b", "Français", "Français"]
+    lines = [(name, f"{name}/TXT/a.txt", n, text) for name in names for n, text in enumerate(["one two", None, "\U00010400\U00010401 abc"])]
+    schema = "language string, path string, line_no int, text string"
+    out = str(tmp_path / "published")
+    first = publication.publish(spark.createDataFrame(lines, schema), out)
+    read = files.read_line_files(spark, first)
+    assert sorted(unquote(r.language) for r in read.select("language").distinct().collect()) == sorted(names)
+    assert all(len(r.path.split("/published/")[1].split("/")) == 4 and "/TXT/" in r.path for r in read.collect())
+    assert [r.text for r in read.where("language LIKE '%English%'").collect()] == ["one two", "", "\U00010400\U00010401 abc"]
+    second = publication.publish(spark.createDataFrame(lines[:3], schema), out)
+    assert publication.current_edition(spark, out) == second != first
+    assert files.read_line_files(spark, second).select("language").distinct().count() == 1
+    labelled = ranking.text_folder_longest_words(spark, second, unit="utf16", labelled=True).collect()
+    assert [(r.word, r.length) for r in labelled] == [("\U00010400\U00010401", 4)] and labelled[0].line.startswith("Sprache:")
