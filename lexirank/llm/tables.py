@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import broadcast_row_limit, work_dir
+from ..session import broadcast_row_limit, saved
 from ..sources.tables import table_path
 
 #: Runs of characters that are no white space: the words of a text.
@@ -16,17 +16,6 @@ def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder under the shared checkpoint folder and read it back.
-
-    It cuts the lineage: later steps, and tasks that run again after an executor
-    was lost, read the files instead of computing the rows anew.
-    """
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def whole_text(text: str = "text") -> Column:
     """The text, or an empty one where it is null."""
     return F.coalesce(F.col(text), F.lit(""))
