@@ -3,191 +3,169 @@
 A window that occurs twice is a passage that repeats; longer repeats are chains of such
 windows.  No suffix tree is built.
 
-The work is done in parts.  Windows are dealt out by their first words: by one word
-where few begin with it, by more where they are many, so that each part fits a task's
-memory.  Within a part, hashes are sorted and equal neighbours marked.  Windows that
-were counted once can't repeat and stay out.
+Documents are taken in small blocks.  A block sends each of its windows once, as a hash,
+to the part that the hash belongs to.  There, equal hashes of different blocks meet, and
+the block gets one bit back for each: does it stand elsewhere?  Parts have about the same
+size whatever repeats, their number grows with the input, and nothing passes the driver.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from .code_counts import Levels, count_levels
 from .tables import saved, whole_text, without
-from .wordstream import WHITE_SPACE, small_batches, windows, word_blocks
-
-_LEVEL_BITS = (26,)
-_SUFFIXES_PER_PART = 1_500_000
-_BUCKETS = 1024
-
-
-def _suffixes(batch: pa.RecordBatch, depth: int, prefixes: tuple[int, ...] = ()):
-    """Suffixes of at least ``depth`` words: text, word position, passage code, and codes of shorter prefixes."""
-    found = [[np.empty(0, t)] for t in (np.int64, np.int64, np.uint64, *(np.uint64 for _ in prefixes))]
-    for row, _, words in word_blocks(batch.column("text"), WHITE_SPACE, False):
-        text = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
-        codes = windows(words.codes, depth)
-        at = np.flatnonzero(text[:len(codes)] == text[depth - 1:]) if len(codes) else np.empty(0, np.int64)
-        columns = [text[at] + row, at - words.first[text[at]], codes[at], *(windows(words.codes, n)[at] for n in prefixes)]
-        for column, values in zip(found, columns):
-            column.append(values)
-    return [np.concatenate(x) for x in found]
-
-
-def _buckets(codes: np.ndarray) -> np.ndarray:
-    return (codes & np.uint64(_BUCKETS - 1)).astype(np.int64)
-
+from .wordstream import WHITE_SPACE, mix, windows, word_blocks
+
+_HASHES_PER_PART = 4_000_000
+_ROWS_PER_BLOCK = 128
+
+
+class _Windows:
+    """Windows of ``depth`` words in a column of texts, by hash: a part of ``2**bits`` and 64 bits more."""
+
+    def __init__(self, texts: pa.Array, depth: int, bits: int):
+        found = [(np.empty(0, np.uint32), np.empty(0, np.uint64), np.empty(0, np.int32), np.empty(0, np.int32))]
+        for row, _, words in word_blocks(texts, WHITE_SPACE, False):
+            text = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
+            at = np.flatnonzero(text[:max(0, len(text) - depth + 1)] == text[depth - 1:])
+            part = (windows(words.codes, depth)[at] >> np.uint64(32)).astype(np.uint32) >> np.uint32(32 - bits) if bits else np.zeros(len(at), np.uint32)
+            rest = windows(mix(words.codes + np.uint64(depth)), depth)[at]
+            found.append((part, rest, (text[at] + row).astype(np.int32), (at - words.first[text[at]]).astype(np.int32)))
+        part, rest, text, place = (np.concatenate(x) for x in zip(*found))
+        order = np.lexsort((rest, part))
+        #: Sorted by hash: where each window stands.
+        self.text, self.place = text[order], place[order]
+        part, rest = part[order], rest[order]
+        first = np.ones(len(order), bool)
+        first[1:] = (part[1:] != part[:-1]) | (rest[1:] != rest[:-1])
+        begin = np.flatnonzero(first)
+        #: The distinct hashes, and how often each occurs.
+        self.part, self.rest, self.times = part[begin], rest[begin], np.diff(np.append(begin, len(order)))
+
+    def by_part(self) -> Iterator[tuple[int, slice]]:
+        ends = np.append(np.flatnonzero(np.diff(self.part)) + 1, len(self.part)) if len(self.part) else []
+        begin = 0
+        for end in ends:
+            yield int(self.part[begin]), slice(begin, int(end))
+            begin = int(end)
+
+
+def _pack(rest: np.ndarray) -> bytes:
+    """Sorted numbers as differences, byte by byte, so that their leading zeros compress."""
+    return np.diff(rest, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.uint64).ravel(), dtype=np.uint64)
+
+
+def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array]]:
+    """The texts of each block, which may span batches."""
+    block, held = None, []
+    for batch in batches:
+        blocks = batch.column("block").to_numpy()
+        begins = np.flatnonzero(np.diff(blocks, prepend=blocks[:1] - 1)) if len(blocks) else []
+        for begin, end in zip(begins, [*begins[1:], len(blocks)]):
+            if blocks[begin] != block:
+                if held:
+                    yield block, pa.concat_arrays(held)
+                block, held = int(blocks[begin]), []
+            held.append(batch.column("text").slice(begin, end - begin))
+    if held:
+        yield block, pa.concat_arrays(held)
+
+
+def _met_elsewhere(rows: pd.DataFrame) -> pd.DataFrame:
+    """For each block in one part, which of its hashes other blocks have too, as bits."""
+    hashes = [_unpack(x) for x in rows["hashes"]]
+    rest = np.concatenate(hashes)
+    order = np.argsort(rest)
+    same = rest[order][1:] == rest[order][:-1]
+    met = np.zeros(len(rest), bool)
+    met[order[1:][same]] = met[order[:-1][same]] = True
+    ends = np.cumsum([len(x) for x in hashes])
+    masks = [met[end - len(x):end] for end, x in zip(ends, hashes)]
+    some = [i for i, mask in enumerate(masks) if mask.any()]
+    return pd.DataFrame({"block": rows["block"].iloc[some], "part": rows["part"].iloc[some], "size": [len(masks[i]) for i in some],
+                         "met": [np.packbits(masks[i]).tobytes() for i in some]})
 
-def _may_repeat(levels: Levels, codes: np.ndarray) -> np.ndarray:
-    return levels.of(codes) > 0 if levels.least == 2 else np.ones(len(codes), bool)
 
+def _split(text: str) -> list[str]:
+    """Words between ASCII white space; str.split() alone would split at other spaces too."""
+    return [w for w in text.translate(_TO_SPACE).split(" ") if w]
 
-def deal_prefixes(documents: DataFrame, shared, depth: int, prefixes: tuple[int, ...]) -> np.ndarray:
-    """The part of each prefix, by prefix length and bucket; -1 where longer prefixes decide."""
 
-    def run(batches):
-        levels = Levels(*shared.value)
-        for batch in small_batches(batches):
-            _, _, codes, *shorter = _suffixes(batch, depth, prefixes)
-            codes, may = np.unique(codes, return_index=True)
-            may = may[_may_repeat(levels, codes)]
-            counts = np.stack([np.bincount(_buckets(c[may]), minlength=_BUCKETS) for c in shorter]).ravel()
-            some = np.flatnonzero(counts)
-            yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(counts[some])], ["bucket", "n"])
+_TO_SPACE = {c: " " for c in WHITE_SPACE}
 
-    counts = np.zeros(len(prefixes) * _BUCKETS, np.int64)
-    rows = documents.select("text").mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
-    for bucket, n in rows.collect():
-        counts[bucket] = n
-    counts = counts.reshape(-1, _BUCKETS)
-    parts, begin = np.full(counts.shape, -1), 0
-    for i, of_length in enumerate(counts):
-        short = np.full(_BUCKETS, True) if i == len(counts) - 1 else of_length <= _SUFFIXES_PER_PART
-        parts[i, short] = begin + np.cumsum(of_length[short]) // _SUFFIXES_PER_PART
-        begin = parts.max() + 1
-    return parts
 
+def _keep(words: list[str], places: np.ndarray, depth: int) -> tuple[int, str]:
+    """How many words the windows at ``places`` cover, and the others."""
+    ends = np.zeros(len(words) + 1, np.int64)
+    np.add.at(ends, places, 1)
+    np.add.at(ends, places + depth, -1)
+    removed = np.cumsum(ends[:-1]) > 0
+    return int(removed.sum()), " ".join(w for w, gone in zip(words, removed.tolist()) if not gone)
 
-def repeated_positions(documents: DataFrame, depth: int) -> DataFrame:
-    """Where passages of ``depth`` words begin that stand elsewhere too.
 
-    Returns ``doc_id`` and packed word positions, in one or more rows for a document.
-    """
-    context = documents.sparkSession.sparkContext
-    total = documents.agg(F.sum(F.length("text"))).first()[0] or 0
-    shared = context.broadcast(tuple(count_levels(documents, lambda batch: _suffixes(batch, depth)[2], total // 6, _LEVEL_BITS)))
-    prefixes = tuple(sorted({min(n, depth) for n in (1, 2, 4, 8, 16, depth)}))
-    dealt = deal_prefixes(documents, shared, depth, prefixes)
-    kind = documents.schema["doc_id"].dataType.simpleString()
-
-    def rows_of(ids, text, place):
-        """Positions of each text, packed."""
-        order = np.argsort(text, kind="stable")
-        text, place = text[order], place[order].astype(np.uint32)
-        begin = np.flatnonzero(np.concatenate([[True], text[1:] != text[:-1]])) if len(text) else np.empty(0, np.int64)
-        return ids.take(pa.array(text[begin])), [place[a:b].tobytes() for a, b in zip(begin, np.append(begin[1:], len(text)))]
-
-    def send(batches):
-        """Suffixes by part.  Those that repeat within a batch are settled: one goes on for the others to meet."""
-        levels = Levels(*shared.value)
-        for number, batch in enumerate(small_batches(batches)):
-            text, place, codes, *shorter = _suffixes(batch, depth, prefixes)
-            may = np.flatnonzero(_may_repeat(levels, codes))
-            distinct, one, of, times = np.unique(codes[may], return_index=True, return_inverse=True, return_counts=True)
-            settled = may[times[of] > 1]
-            ids, packed = rows_of(batch.column("doc_id"), text[settled], place[settled])
-            spread = number % (int(dealt.max()) + 1)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([spread] * len(packed), pa.int32()), pa.nulls(len(packed), pa.binary()), pa.nulls(len(packed), pa.binary()),
-                 pa.array(packed, pa.binary()), pa.array([[x] for x in ids.to_pylist()], pa.list_(ids.type))],
-                ["part", "codes", "texts", "places", "ids"])
-            one = may[one]
-            part = np.full(len(one), -1)
-            for parts, c in zip(dealt, shorter):
-                part = np.where(part < 0, parts[_buckets(c[one])], part)
-            order = np.argsort(part, kind="stable")
-            ends = np.searchsorted(part[order], np.arange(dealt.max() + 2))
-            rows = []
-            for p in np.flatnonzero(np.diff(ends)):
-                at = order[ends[p]:ends[p + 1]]
-                known, index = np.unique(text[one[at]], return_inverse=True)
-                # A settled suffix is told to others by its code, and needs no answer.
-                places = np.where(times[at] > 1, -1, place[one[at]]).astype(np.int32)
-                rows.append((p, distinct[at].tobytes(), index.astype(np.uint32).tobytes(), places.tobytes(),
-                             batch.column("doc_id").take(pa.array(known)).to_pylist()))
-            columns = list(zip(*rows)) or [[]] * 5
-            kinds = [pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.list_(ids.type)]
-            yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, kinds)],
-                                             ["part", "codes", "texts", "places", "ids"])
-
-    def nodes(rows: pd.DataFrame) -> pd.DataFrame:
-        """Suffixes that share a node at full depth, by document."""
-        settled = rows[rows["codes"].isna()]
-        done = pd.DataFrame({"doc_id": [x[0] for x in settled["ids"]], "places": settled["places"].to_numpy()})
-        rows = rows[rows["codes"].notna()]
-        if not len(rows):
-            return done
-        codes = np.concatenate([np.frombuffer(x, np.uint64) for x in rows["codes"]])
-        place = np.concatenate([np.frombuffer(x, np.int32) for x in rows["places"]])
-        known = np.array([len(x) for x in rows["ids"]])
-        shift = np.repeat(np.cumsum(known) - known, [len(x) // 8 for x in rows["codes"]])
-        text = np.concatenate([np.frombuffer(x, np.uint32) for x in rows["texts"]]) + shift
-        order = np.argsort(codes)
-        same = codes[order][1:] == codes[order][:-1]
-        inner = order[np.concatenate([same, [False]]) | np.concatenate([[False], same])]
-        inner = inner[place[inner] >= 0]
-        ids, packed = rows_of(pa.array([i for x in rows["ids"] for i in x]), text[inner], place[inner])
-        return pd.concat([done, pd.DataFrame({"doc_id": ids.to_pylist(), "places": packed})], ignore_index=True)
-
-    sent = documents.select("doc_id", "text").mapInArrow(
-        send, f"part int, codes binary, texts binary, places binary, ids array<{kind}>")
-    found = saved(sent.groupBy("part").applyInPandas(nodes, f"doc_id {kind}, places binary"), "repeated_positions")
-    shared.destroy()
-    return found
-
-
-def remove_repeated_passages(documents: DataFrame, depth: int = 35) -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, depth: int = 35, hashes_per_part: int = _HASHES_PER_PART) -> DataFrame:
     """Take out every word inside a passage of ``depth`` words that begins anywhere else too.
 
     Adds ``n_words``, ``n_removed`` and ``kept``, the words left, joined by one space, to
-    documents with ``doc_id, text``.  Words are split at white space and compared as they
+    documents with a ``text``.  Words are split at white space and compared as they
     are.  All passages are judged on the input: every copy of a passage goes, also within
-    one document.  Null, empty and short texts lose nothing.  doc_id must tell rows apart;
-    of rows that share one, each loses what stands at the others' repeated positions.
-    Input columns with the names of results are replaced.
-    """
-    found = repeated_positions(documents, depth).groupBy("doc_id").agg(F.collect_list("places").alias("places"))
-    out = without(documents, ["n_words", "n_removed", "kept", "places"])
-
-    def keep(words: list[str], places: list[bytes]) -> tuple[int, str]:
-        ends = np.zeros(len(words) + 1, np.int64)
-        at = np.concatenate([np.frombuffer(p, np.uint32) for p in places]).astype(np.int64)
-        at = np.unique(at[at + depth <= len(words)])
-        np.add.at(ends, at, 1)
-        np.add.at(ends, at + depth, -1)
-        removed = np.cumsum(ends[:-1]) > 0
-        return int(removed.sum()), " ".join(w for w, gone in zip(words, removed.tolist()) if not gone)
-
-    @F.pandas_udf("n_words long, n_removed long, kept string")
-    def cut(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text, at in zip(texts, places):
-            words = _split(text)
-            rows.append((len(words), *(keep(words, at) if at is not None and len(at) else (0, " ".join(words)))))
-        return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"])
-
-    joined = out.join(found.withColumnRenamed("doc_id", "of"), F.col("of").eqNullSafe(F.col("doc_id")), "left").drop("of")
-    return joined.withColumn("cut", cut(whole_text(), "places")).select(*(F.col(f"`{c}`") for c in out.columns), "cut.*")
-
-
-_TO_SPACE = {c: " " for c in WHITE_SPACE}
-
+    one document.  Null, empty and short texts lose nothing.  Repeated rows are copies of
+    each other.  Input columns with the names of results are replaced.
 
-def _split(text: str) -> list[str]:
-    """Words between ASCII white space; str.split() alone would split at other spaces too."""
-    return [w for w in text.translate(_TO_SPACE).split(" ") if w]
+    ``documents`` is read twice and must have the same rows in the same order both times,
+    as files and written tables do.
+    """
+    total = (documents.agg(F.sum(F.length("text"))).first()[0] or 0) // 6
+    bits = min(32, (total // hashes_per_part).bit_length())
+    block = F.shiftright(F.monotonically_increasing_id(), _ROWS_PER_BLOCK.bit_length() - 1).alias("block")
+    results = [T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()), T.StructField("kept", T.StringType())]
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, texts in _whole_blocks(batches):
+            found = _Windows(texts, depth, bits)
+            parts = list(found.by_part())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([p for p, _ in parts], pa.int64()), pa.array([number] * len(parts), pa.int64()), pa.array([_pack(found.rest[s]) for _, s in parts], pa.binary())],
+                ["part", "block", "hashes"])
+
+    sent = documents.select(block, whole_text().alias("text")).mapInArrow(send, "part long, block long, hashes binary")
+    answers = saved(sent.groupBy("part").applyInPandas(_met_elsewhere, "block long, part long, size long, met binary"), "repeated_windows")
+
+    def cut(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        texts = rows.column("_text").combine_chunks()
+        found = _Windows(texts, depth, bits)
+        repeats = found.times > 1
+        slices = dict(found.by_part())
+        for part, size, met in zip(*(answers.column(c).to_pylist() for c in ("part", "size", "met"))):
+            at = slices.get(part, slice(0, 0))
+            if at.stop - at.start != size:
+                raise RuntimeError("documents had other rows when they were read again")
+            repeats[at] |= np.unpackbits(np.frombuffer(met, np.uint8), count=size).astype(bool)
+        repeats = np.repeat(repeats, found.times)
+        text, place = found.text[repeats], found.place[repeats].astype(np.int64)
+        order = np.argsort(text, kind="stable")
+        ends = np.searchsorted(text[order], np.arange(len(texts) + 1))
+        out = []
+        for i, value in enumerate(texts.to_pylist()):
+            words = _split(value)
+            places = place[order[ends[i]:ends[i + 1]]]
+            out.append((len(words), *(_keep(words, places, depth) if len(places) else (0, " ".join(words)))))
+        rows = rows.drop_columns(["_block", "_text"])
+        for field, values in zip(results, zip(*out)):
+            rows = rows.append_column(field.name, pa.array(values, pa.string() if field.name == "kept" else pa.int64()))
+        return rows
+
+    kept = without(documents, [f.name for f in results])
+    rows = documents.select(*(F.col(f"`{c}`") for c in kept.columns), block.alias("_block"), whole_text().alias("_text"))
+    return rows.groupBy("_block").cogroup(answers.groupBy("block")).applyInArrow(cut, T.StructType([*kept.schema.fields, *results]))
