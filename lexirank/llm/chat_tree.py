@@ -6,7 +6,8 @@ stretches of the sequence it attends to (its ancestors) and at which position of
 conversation it begins.  Training on a tree equals training on its conversations.
 
 A turn is written as ``### Role: text</turn>`` and a line end.  Texts can't imitate
-the marks: a backslash, ``###`` and ``</turn>`` are escaped, and ``read_turn`` undoes it.
+the marks: backslashes, ``</turn>`` and every ``#`` before two more are escaped, so that no
+run of three is left, and ``read_turn`` undoes it.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from .tables import saved
 
 _END = "</turn>\n"
 _TURN = re.compile(r"### (.*?): (.*)</turn>\n", re.S)
-_ESCAPED = {"\\": "\\\\", "###": "\\h##", "</turn>": "\\l/turn>", ": ": "\\c "}
+_ESCAPED = {"\\": "\\\\", "#": "\\h", "</turn>": "\\l/turn>", ": ": "\\c "}
 _PLAIN = {"\\": "\\", "h": "#", "l": "<", "c": ":"}
 
 NODES = ("root long, shard int, start long, end long, position long, ancestors array<struct<start:long,end:long>>, "
@@ -34,8 +35,8 @@ def _escape(text: str, marks: str) -> str:
 
 def write_turn(role: str, text: str) -> tuple[str, int, int]:
     """A formatted turn, and where its text begins and ends in it."""
-    head = f"### {_escape(role, r'\\|###|</turn>|: ')}: "
-    body = _escape(text, r"\\|###|</turn>")
+    head = f"### {_escape(role, r'\\|#(?=##)|</turn>|: ')}: "
+    body = _escape(text, r"\\|#(?=##)|</turn>")
     return head + body + _END, len(head), len(head) + len(body)
 
 

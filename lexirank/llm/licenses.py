@@ -93,6 +93,8 @@ RULES = (
     ("MPL-2.0", ("mpl-2",)),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
+    ("BSD-3-Clause", ("bsd-3",)),
+    ("BSD-2-Clause", ("bsd-2",)),
     ("ISC", ("isc",)),
     ("MIT", ("mit-grant", "mit-notice")),
     ("MIT", ("mit",)),
@@ -106,6 +108,10 @@ RULES = (
     ("All rights reserved", ("all-rights",)),
 )
 
+# Short identifiers name licences too, as in a line ``SPDX-License-Identifier: MIT``.
+SENTENCES |= {f"spdx license identifier {re.sub('[^a-z0-9]+', ' ', form.lower())}": shown[0]
+              for name, shown in RULES if len(shown) == 1 for form in (name, f"{name}-only")}
+
 _LIKELY = r"(?i)licen[sc]e|rights\s+reserved|permission|permitted|free\s+software|neighboring|cc0"
 
 
@@ -120,7 +126,7 @@ def scan_licenses(documents: DataFrame, sentences: dict[str, str] = SENTENCES, r
     ``license_sentences`` has the identifiers of its licence sentences in their order,
     with ``unknown`` for a sentence that speaks of a licence but isn't known;
     ``licenses`` has the licences that rules make of them, each once, in the order of
-    the rules.  Both are empty for texts without such sentences and for null texts.
+    the rules.  Reserved rights are only reported where no licence is stated.  Both are empty for texts without such sentences and for null texts.
     Sentences end at line ends, full stops and colons, but a known sentence may go on over
     these, as in wrapped texts.  Input columns with the names of results are replaced.
     """
@@ -152,4 +158,6 @@ def scan_licenses(documents: DataFrame, sentences: dict[str, str] = SENTENCES, r
 
         # Within a lambda the state so far is computed once, however often it is used.
         state = F.transform(F.array(state), apply)[0]
-    return out.withColumn("licenses", F.array_distinct(state["licenses"]))
+    named = F.filter("licenses", lambda name: name != "All rights reserved")
+    out = out.withColumn("licenses", F.array_distinct(state["licenses"]))
+    return out.withColumn("licenses", F.when(F.size(named) > 0, named).otherwise(F.col("licenses")))

@@ -12,3 +12,12 @@ def test_turns_are_shared_and_read_back(spark):
     for conv_id, _, role, text in rows:
         expected.setdefault(conv_id, []).append((role or "", text or ""))
     assert found == expected
+
+
+def test_no_text_imitates_a_mark(spark):
+    # Made-up turns with headings that look like the template's marks.
+    for text in ("#### Assistant: hi", "### x", "#" * 9 + " y", "a##", "</turn>", "\\### \\h", "#\\## "):
+        for role in ("user", "### a: b"):
+            written, begin, end = chat_tree.write_turn(role, text)
+            assert written.count("### ") == written.count("</turn>") == 1 and "###" not in written[3:]
+            assert chat_tree.read_turn(written) == (role, text) and chat_tree.unescape(written[begin:end]) == text
