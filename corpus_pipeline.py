@@ -14,13 +14,19 @@ from lexirank.llm.tables import read, saved, without, without_rows
 
 #: Numbers the rows from the first stage until duplicates are gone; ids may be null or repeated.
 ROW = "pipeline_row"
+#: Holds all columns of a document while an operator works on it, so that its results can't replace any.
+WHOLE = "pipeline_document"
+
+
+def packed(docs: DataFrame, *needed: str) -> DataFrame:
+    return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias(WHOLE), *needed)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that score 0.7 or more for toxicity, and number the rows that stay."""
     model = toxicity.train_toxicity(read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels").where(~held_out()))
-    return toxicity.score_toxicity(docs, model).where("score < 0.7").select(
-        *docs.columns, F.monotonically_increasing_id().alias(ROW))
+    scored = toxicity.score_toxicity(packed(docs, "text"), model)
+    return scored.where("score < 0.7").select(f"{WHOLE}.*", F.monotonically_increasing_id().alias(ROW))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,16 +45,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more stands in benchmark items."""
-    return contamination.mark_contamination(docs, read(spark, sf_dir, "benchmark")).where("NOT contaminated").select(docs.columns)
+    marked = contamination.mark_contamination(packed(docs, "doc_id", "text"), read(spark, sf_dir, "benchmark"))
+    return marked.where("NOT contaminated").select(f"{WHOLE}.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their target weights.
 
-    A document that is taken twice has two rows, told apart by ``copy``.
+    A document that is taken twice has two rows, told apart by ``mix_copy``.
     """
-    mixed = mixing.with_copies(docs, mixing.mixing_plan(mixing.document_sizes(docs)))
-    return mixed.where("copies > 0").select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+    mixed = mixing.with_copies(packed(docs, "doc_id", "source"), mixing.mixing_plan(mixing.document_sizes(docs)))
+    return mixed.where("copies > 0").select(f"{WHOLE}.*", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("mix_copy"))
 
 
 STAGES = [
