@@ -63,3 +63,14 @@ def misplacement_reason(path: str | Column, file_name: str | Column) -> Column:
         .when(is_hidden(name), "hidden")
         .when(~name.endswith(".txt"), "not_txt")
     )
+
+
+def title_and_author(path: str | Column) -> tuple[Column, Column]:
+    """Title and author of a file ``<title> - <author>.txt``; both are empty for other names.
+
+    Copies end in a number in parentheses, which counts for neither.
+    """
+    name = F.regexp_replace(last_segment(path), r"\.txt\z", "")
+    name = F.regexp_replace(name, r" \([0-9]+\)\z", "")
+    parts = r"(?s)\A(.*) - (.*)\z"
+    return F.regexp_extract(name, parts, 1), F.regexp_extract(name, parts, 2)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ..streaming import feed, lines
+from ..streaming import feed, lines, windows
 from . import corpus, documents, duplicates, history, models, profiles, publication, ranking, reference_sql, sketches, usage
 
 JOBS = {
@@ -58,6 +58,7 @@ JOBS = {
     "file_version_changes": history.file_version_changes,
     "spelling_correction_candidates": usage.spelling_correction_candidates,
     "word_collocations": usage.word_collocations,
+    "phrase_occurrences": usage.phrase_occurrences,
     "file_keywords": usage.file_keywords,
     "stale_listing_report": corpus.stale_listing_report,
     "author_longest_words": ranking.author_longest_words,
@@ -71,6 +72,8 @@ JOBS = {
     "streaming_longest_words": lines.streaming_longest_words,
     "streaming_vocabulary_size": lines.streaming_vocabulary_size,
     "streaming_record_alerts": lines.streaming_record_alerts,
+    "edit_sessions_stream": windows.edit_sessions_stream,
+    "unscanned_files_stream": windows.unscanned_files_stream,
     "daily_change_counts_stream": feed.daily_change_counts_stream,
     "incremental_longest_words_refresh": feed.incremental_longest_words_refresh,
     "longest_word": documents.longest_word,

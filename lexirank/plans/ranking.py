@@ -135,14 +135,11 @@ def longest_word_per_file(spark: SparkSession, root: str) -> DataFrame:
 def author_longest_words(spark: SparkSession, root: str) -> DataFrame:
     """Rank authors by the longest word in their books, over all languages.
 
-    Files are named ``<title> - <author>.txt``; copies end in a number in parentheses.
+    Both are named in the files' names.
     """
-    name = F.regexp_replace(F.element_at(F.split("path", "/"), -1), r"\.txt\z", "")
-    name = F.regexp_replace(name, r" \([0-9]+\)\z", "")
-    parts = r"(?s)\A(.*) - (.*)\z"
+    title, author = paths.title_and_author("path")
     books = longest_word_per_file(spark, root).select(
-        F.regexp_extract(name, parts, 2).alias("author"),
-        F.struct("language", F.regexp_extract(name, parts, 1).alias("title")).alias("work"), "language", "word", "length",
+        author.alias("author"), F.struct("language", title.alias("title")).alias("work"), "language", "word", "length",
     ).where("author != ''")
     authors = books.groupBy("author").agg(
         F.count_distinct("work").alias("n_works"), F.count(F.lit(1)).alias("n_files"),

@@ -591,3 +591,29 @@ SELECT CAST(row_number() OVER (ORDER BY length DESC, language) AS INTEGER) AS ra
        concat_ws(' - ', language, word, CAST(length AS VARCHAR)) AS line
 FROM b
 """
+
+EDIT_SESSIONS_STREAM = """
+WITH e AS (SELECT DISTINCT event_id, rel_path, event_time FROM file_events),
+b AS (SELECT *, CASE WHEN event_time - INTERVAL 90 DAY <= lag(event_time) OVER p THEN 0 ELSE 1 END AS begins FROM e
+      WINDOW p AS (PARTITION BY rel_path ORDER BY event_time)),
+g AS (SELECT *, sum(begins) OVER (PARTITION BY rel_path ORDER BY event_time, begins DESC ROWS UNBOUNDED PRECEDING) AS number FROM b)
+SELECT rel_path, min(event_time) AS first_event, max(event_time) AS last_event, count(*) AS n_events FROM g GROUP BY rel_path, number
+"""
+
+UNSCANNED_FILES_STREAM = """
+WITH newest AS (SELECT greatest((SELECT max(event_time) FROM file_events), (SELECT max(scanned_at) FROM size_scans)) AS t)
+SELECT DISTINCT event_id, file_id, rel_path, event_time FROM file_events e, newest
+WHERE action <> 'deleted' AND event_time < newest.t - INTERVAL 30 DAY
+  AND NOT EXISTS (SELECT 1 FROM size_scans s WHERE s.file_id = e.file_id AND s.size_bytes IS NOT NULL
+                  AND s.scanned_at >= e.event_time AND s.scanned_at <= e.event_time + INTERVAL 30 DAY)
+"""
+
+PHRASE_OCCURRENCES = LOWER + r"""
+, names AS (SELECT language, string_split(regexp_replace(regexp_replace(segs[3], '\.txt$', ''), ' \([0-9]+\)$', ''), ' - ') AS parts FROM lr),
+titles AS (SELECT language, regexp_extract_all(array_to_string(list_slice(parts, 1, -2), ' - '), '\p{L}+') AS ws FROM names WHERE len(parts) > 1 AND parts[-1] <> ''),
+phrases AS (SELECT DISTINCT language, list_transform(ws, lambda x: lower(regexp_replace(x, '(.)Σ$', '\1ς'))) AS ws FROM titles WHERE len(ws) >= 2),
+found AS (SELECT language, file_id, line_no, list(word ORDER BY pos) AS line FROM lw GROUP BY ALL)
+SELECT w.language, array_to_string(p.ws, ' ') AS phrase, w.file_id, w.line_no, w.pos
+FROM lw w JOIN phrases p ON p.language = w.language AND p.ws[1] = w.word JOIN found f ON f.file_id = w.file_id AND f.line_no = w.line_no
+WHERE list_slice(f.line, w.pos + 1, w.pos + len(p.ws)) = p.ws
+"""

@@ -1,14 +1,15 @@
-"""How words are used: typing errors, collocations and keywords.  Letter case never counts."""
+"""How words are used: typing errors, collocations, keywords and phrases.  Letter case never counts."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import paths
 from ..functions import text as tx
 from ..operators import longest
-from ..session import saved
-from ..sources import corpus
+from ..session import saved, work_dir
+from ..sources import corpus, snapshot
 
 
 def lower_words(text: str | Column = "text") -> Column:
@@ -94,3 +95,54 @@ def file_keywords(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     scored = counts.join(rare, ["language", "word"]).withColumn("score", F.round(F.col("occurrences") * F.log(F.col("n") / F.col("d")), 6))
     top = longest.top_k_per_group(scored.where("score > 0"), k, ["file_id"], [F.desc("score"), F.asc("word")])
     return top.select("file_id", "language", "rank", "word", "occurrences", "score")
+
+
+def write_word_index(lines: DataFrame, path: str) -> DataFrame:
+    """Save where every word of ``lines`` stands: ``language, word, file_id, line_no, pos``.
+
+    Rows are sorted by language and word over all files, so that looking up a few words
+    reads only the parts of the index that can have them.
+    """
+    places = lines.select("language", "file_id", "line_no", F.posexplode(lower_words()).alias("pos", "word"))
+    places = places.select("language", "word", "file_id", "line_no", "pos")
+    places.repartitionByRange("language", "word", "file_id").sortWithinPartitions("language", "word", "file_id", "line_no", "pos").write.parquet(path)
+    return lines.sparkSession.read.schema(places.schema).parquet(path)
+
+
+def find_phrases(index: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Where the ``phrases`` (``language, phrase``) stand, by an index of word positions.
+
+    A phrase is a string of words, which may have anything but letters between them.
+    Its rarest word is looked up first.  Only where that stands are the others tried, each
+    at the one place where it would have to be, so common words cost no more than rare ones.
+    Returns ``language, phrase, file_id, line_no, pos``, the position of the first word.
+    """
+    asked = phrases.select("language", "phrase", lower_words("phrase").alias("words")).where(F.size("words") > 0).distinct()
+    parts = asked.select("language", "phrase", F.posexplode("words").alias("nth", "word"))
+    wanted = parts.select("language", "word").distinct()
+    known = saved(index.join(wanted, ["language", "word"], "left_semi"), "word_places")
+    counts = known.groupBy("language", "word").agg(F.count(F.lit(1)).alias("n"))
+    # A word that the language lacks rules its phrase out, here or when the others are tried.
+    rarest = parts.join(counts, ["language", "word"]).groupBy("language", "phrase").agg(F.min(F.struct("n", "nth", "word")).alias("r"))
+    begins = rarest.select("language", "phrase", "r.nth", "r.word").join(known, ["language", "word"]).select(
+        "language", "phrase", "file_id", "line_no", (F.col("pos") - F.col("nth")).alias("begin")).where("begin >= 0")
+    tried = begins.join(asked, ["language", "phrase"]).select(
+        "language", "phrase", "file_id", "line_no", "begin", F.size("words").alias("size"), F.posexplode("words").alias("nth", "word"))
+    tried = tried.withColumn("pos", F.col("begin") + F.col("nth"))
+    found = tried.join(known.select("file_id", "line_no", "pos", "word"), ["file_id", "line_no", "pos", "word"])
+    whole = found.groupBy("language", "phrase", "file_id", "line_no", "begin", "size").agg(F.count(F.lit(1)).alias("n")).where("n = size")
+    return whole.select("language", "phrase", "file_id", "line_no", F.col("begin").alias("pos"))
+
+
+def phrase_occurrences(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Where books mention the titles of books in their language.
+
+    Titles of at least two words come from the names of the current files.  They are found by
+    an index of word positions, which is saved under ``output`` and answers ``find_phrases``
+    for any other phrase too.
+    """
+    out = output or work_dir(spark, "phrase_occurrences")
+    index = write_word_index(corpus.corpus_lines(spark, root), f"{out}/index")
+    title, author = paths.title_and_author("rel_path")
+    titles = snapshot.line_reader_files(spark, root).where(author != "").select("language", lower_words(title).alias("words"))
+    return find_phrases(index, titles.where(F.size("words") >= 2).select("language", F.array_join("words", " ").alias("phrase")).distinct())

@@ -60,3 +60,16 @@ def test_version_changes(spark, tmp_path):
     assert found == [(2, 1, 2, 1, 3), (3, 2, 0, 5, 0), (4, 3, 1, 0, 0)]
     written = {(r.text, r.added, r.removed) for r in spark.read.parquet(out).where("file_id = 2").collect()}
     assert written == {("a", 0, 1), ("c", 1, 0), (None, 1, 0)}
+
+
+def test_phrases(spark, tmp_path):
+    files = {"en/TXT/The Sea - A. B.txt": ["the sea, the-sea THE", "sea", "near the sea"], "en/TXT/Sea - C.txt": ["the the sea"], "fr/TXT/x.txt": ["the sea"],
+             "en/TXT/The The - D (1).txt": []}
+    ids = build(tmp_path, files)
+    out = str(tmp_path / "out")
+    found = sorted((r.phrase, r.file_id, r.line_no, r.pos) for r in usage.phrase_occurrences(spark, str(tmp_path), out).collect())
+    a, c = ids["en/TXT/The Sea - A. B.txt"], ids["en/TXT/Sea - C.txt"]
+    assert found == sorted([("the sea", a, 1, 0), ("the sea", a, 1, 2), ("the sea", a, 3, 1), ("the sea", c, 1, 1), ("the the", c, 1, 0)])
+    index = spark.read.parquet(f"{out}/index")
+    asked = spark.createDataFrame([("en", "Sea! The"), ("en", "near the lake"), ("fr", "sea"), ("en", "...")], "language string, phrase string")
+    assert sorted((r.language, r.phrase, r.line_no, r.pos) for r in usage.find_phrases(index, asked).collect()) == [("en", "Sea! The", 1, 1), ("en", "Sea! The", 1, 3), ("fr", "sea", 1, 1)]
