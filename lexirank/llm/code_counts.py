@@ -18,12 +18,11 @@ _CODES_PER_PART = 4_000_000
 class Levels(NamedTuple):
     """The level of a code is the number of bitmaps in which its bit is set.
 
+    Level 1 begins at a count of two, and each further level at four times as many.
     Codes share bits, so some seem more common than they are, never less.
     """
 
     bitmaps: list[np.ndarray]
-    #: The count from which a code has level 1; each further level takes four times as many.
-    least: int
 
     def of(self, codes: np.ndarray) -> np.ndarray:
         levels = np.zeros(len(codes), np.int64)
@@ -34,15 +33,16 @@ class Levels(NamedTuple):
 
 
 def count_levels(documents: DataFrame, codes_of: Callable[[pa.RecordBatch], np.ndarray], total: int,
-                 bits: tuple[int, ...]) -> Levels:
+                 bits: tuple[int, ...], most_bits: int = 30) -> Levels:
     """Count the codes that ``codes_of`` finds in batches of ``documents``; ``total`` is about how many.
 
-    ``bits`` gives each level's size as a power of two.  Codes travel as differences
-    in sorted order, about two bytes each after compression.  While there are few codes
-    for the bitmaps, level 1 begins at a count of two; with more, at higher counts.
+    ``bits`` gives each level's least size as a power of two.  Sizes grow with ``total``, to
+    ``most_bits`` (128 MB) for the first level and in proportion for the others.  Codes
+    travel as differences in sorted order, about two bytes each after compression.
     """
+    grown = max(0, min(most_bits, (total // 8).bit_length()) - bits[0])
+    bits = tuple(width + grown for width in bits)
     top = min((total // _CODES_PER_PART).bit_length(), min(bits) - 3)
-    least = max(2, total // (4 << bits[0]))
 
     def pack(batches):
         for batch in small_batches(batches):
@@ -60,7 +60,7 @@ def count_levels(documents: DataFrame, codes_of: Callable[[pa.RecordBatch], np.n
         maps = []
         for level, width in enumerate(bits):
             found = np.zeros(1 << (width - top), np.uint8)
-            found[rest[begin][times >= least << (2 * level)] >> np.uint32(32 - (width - top))] = 1
+            found[rest[begin][times >= 2 << (2 * level)] >> np.uint32(32 - (width - top))] = 1
             maps.append(np.packbits(found, bitorder="little").tobytes())
         return pd.DataFrame({"part": rows["part"].iloc[:1], "maps": [maps]})
 
@@ -69,4 +69,4 @@ def count_levels(documents: DataFrame, codes_of: Callable[[pa.RecordBatch], np.n
     for part, maps in packed.groupBy("part").applyInPandas(count, "part int, maps array<binary>").toLocalIterator():
         for bitmap, found in zip(bitmaps, maps):
             bitmap[part * len(found):(part + 1) * len(found)] = np.frombuffer(found, np.uint8)
-    return Levels(bitmaps, least)
+    return Levels(bitmaps)
