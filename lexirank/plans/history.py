@@ -67,7 +67,7 @@ def vocabulary_growth_by_month(spark: SparkSession, root: str) -> DataFrame:
     files = snapshot.line_reader_files(spark, root).select(
         "file_id", "language", scans.utc_month("modified_at").alias("month")
     )
-    lines = corpus.corpus_lines(spark, root, dedupe=False).join(files.drop("language"), "file_id")
+    lines = snapshot.attach(tables.raw_lines(spark, root), files, spark)
     first_seen = (
         words.tokenize(lines, keep=("language", "month"), with_position=False)
         .groupBy("language", "word")
