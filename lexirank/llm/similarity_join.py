@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from ..operators.graph import connected_components
 from .code_counts import Levels, count_levels
 from .tables import saved
-from .wordstream import WHITE_SPACE, Words, mix, windows, word_blocks
+from .wordstream import WHITE_SPACE, Words, mix, small_batches, windows, word_blocks
 
 _ENTRIES_PER_PART = 1_000_000
 #: Sizes of the levels' bitmaps, as powers of two; fewer n-grams reach the higher levels.
@@ -122,7 +122,7 @@ def set_nodes(documents: DataFrame, n: int) -> DataFrame:
     """``doc_id, node, n_shingles, parities`` of each row."""
 
     def run(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             codes, sizes, nodes = _batch_sets(batch, n)
             ends = np.cumsum(sizes).tolist()
             parities = [_parities(codes[a:b]) for a, b in zip([0, *ends], ends)]
@@ -145,7 +145,7 @@ def prefix_entries(documents: DataFrame, n: int, threshold: float, levels: Broad
 
     def pack(batches):
         common = Levels(*levels.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             codes, sizes, nodes = _distinct_sets(batch, n)
             owner = np.repeat(np.arange(len(nodes)), sizes)
             level = common.of(codes)
@@ -235,7 +235,7 @@ def overlaps(documents: DataFrame, pairs: DataFrame, n: int, screened: int = 2_0
     shared = documents.sparkSession.sparkContext.broadcast(wanted)
 
     def run(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             codes, sizes, found = _distinct_sets(batch, n, shared.value)
             offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.ListArray.from_arrays(offsets, pa.array(codes.view(np.int64)))],
