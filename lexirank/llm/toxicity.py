@@ -24,11 +24,10 @@ from .wordstream import NOT_ALPHANUMERIC, Words, mix, word_beginnings, word_bloc
 _BEGINNINGS = range(3, 13)
 _TIMES = (1, 2, 3)
 _TOGETHER = (1, 2, 3, 4, 6)
-_MAX_TERMS = 200
 
 
 class ToxicityModel(NamedTuple):
-    """Term codes in order, and the weights of votes by term and times, then together."""
+    """Term codes in order, and the weights of votes by times and term, then together."""
 
     terms: np.ndarray
     weights: np.ndarray
@@ -41,24 +40,41 @@ def _terms(words: Words):
     yield from word_beginnings(words, NOT_ALPHANUMERIC, True, _BEGINNINGS)
 
 
-def votes(words: Words, terms: np.ndarray) -> np.ndarray:
-    """Which voters fire in each text: a row of booleans for each."""
+def _found(words: Words, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Texts and places of the terms found in them, how often, and how many words of each text are terms."""
     n, k = len(words.first) - 1, len(terms)
     text = np.repeat(np.arange(n), np.diff(words.first))
     likely = np.zeros(1 << 16, bool)
     likely[(terms >> np.uint64(48)).astype(np.int64)] = True
-    counts, named = np.zeros(n * k, np.int64), np.zeros(len(words.codes), bool)
+    pairs, named = [np.empty(0, np.int64)], np.zeros(len(words.codes), bool)
     for at, codes in _terms(words):
         maybe = likely[(codes >> np.uint64(48)).astype(np.int64)]
         at, codes = at[maybe], codes[maybe]
         term = np.searchsorted(terms, codes)
         found = terms[np.minimum(term, k - 1)] == codes if k else np.zeros(len(codes), bool)
-        at, term = at[found], term[found]
-        counts += np.bincount(text[at] * k + term, minlength=n * k)[:n * k]
-        named[at] = True
-    together = np.bincount(text[named], minlength=n)
-    counts = counts.reshape(n, k)
-    return np.concatenate([*(counts >= t for t in _TIMES), np.stack([together >= t for t in _TOGETHER], 1)], 1)
+        pairs.append(text[at[found]] * k + term[found])
+        named[at[found]] = True
+    pairs, times = np.unique(np.concatenate(pairs), return_counts=True)
+    return pairs // max(k, 1), pairs % max(k, 1), times, np.bincount(text[named], minlength=n)
+
+
+def votes(words: Words, terms: np.ndarray) -> np.ndarray:
+    """Which voters fire in each text: a row of booleans for each."""
+    text, term, times, together = _found(words, terms)
+    fired = np.zeros((len(together), len(_TIMES), len(terms)), bool)
+    for i, least in enumerate(_TIMES):
+        fired[text[times >= least], i, term[times >= least]] = True
+    return np.concatenate([fired.reshape(len(together), len(_TIMES) * len(terms)), np.stack([together >= t for t in _TOGETHER], 1)], 1)
+
+
+def vote_sums(words: Words, model: ToxicityModel) -> np.ndarray:
+    """The sum of the weights of each text's votes, in memory that doesn't grow with the number of voters."""
+    text, term, times, together = _found(words, model.terms)
+    single = len(_TIMES) * len(model.terms)
+    by_times = np.cumsum(model.weights[:single].reshape(len(_TIMES), len(model.terms)), 0)
+    by_words = np.concatenate([[0], np.cumsum(model.weights[single:])])
+    sums = np.bincount(text, by_times[np.searchsorted(_TIMES, times, "right") - 1, term], len(together))
+    return sums + by_words[np.searchsorted(_TOGETHER, together, "right")]
 
 
 def _toxic_documents(batches):
@@ -178,28 +194,32 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, max_rows: int = 20_0
     toxic, clean = n.get(1, 0), n.get(0, 0)
     if not toxic or not clean:
         return ToxicityModel(np.empty(0, np.uint64), np.zeros(len(_TOGETHER)), 30.0 if toxic else -30.0)
-    excess = F.greatest(*(F.col("n")[i] - 5.0 * toxic / clean * F.col("n")[i + len(_TIMES)] for i in range(len(_TIMES))))
-    least = max(2.0, 0.003 * toxic)
+    excess = F.array(*(F.col("n")[i] - 5.0 * toxic / clean * F.col("n")[i + len(_TIMES)] for i in range(len(_TIMES))))
+    least = max(2.0, 0.01 * toxic)
     # Of terms in the same documents, such as the beginnings of one word, one is enough.
-    best = (term_counts(sample, least).withColumn("excess", excess).where(F.col("excess") >= least)
-            .groupBy("documents").agg(F.min("code").alias("code"), F.max("excess").alias("excess"))
-            .orderBy(F.desc("excess"), "code").limit(_MAX_TERMS).collect())
-    terms = np.sort(np.array([r.code for r in best], np.int64).view(np.uint64))
+    best = (term_counts(sample, least).withColumn("excess", excess).where(F.array_max("excess") >= least)
+            .groupBy("documents").agg(F.min("code").alias("code"), F.any_value("excess").alias("excess")).collect())
+    best.sort(key=lambda r: r.code % (1 << 64))
+    terms = np.array([r.code for r in best], np.int64).view(np.uint64)
+    # A term votes by those of its times that toxic documents have more often.
+    voters = np.array([r.excess for r in best]).reshape(len(best), len(_TIMES)).T.ravel() >= least
+    voters = np.concatenate([voters, np.ones(len(_TOGETHER), bool)])
 
     def run(batches):
         for batch in batches:
-            bits = [np.packbits(votes(w, terms), axis=1) for _, _, w in word_blocks(batch.column("text"), NOT_ALPHANUMERIC, True)]
+            bits = [np.packbits(votes(w, terms)[:, voters], axis=1) for _, _, w in word_blocks(batch.column("text"), NOT_ALPHANUMERIC, True)]
             rows = [r.tobytes() for block in bits for r in block]
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch.column("toxic")], ["votes", "toxic"])
 
     # Documents with the same votes and label are one row, with their number.
     rows = sample.select("text", "toxic").mapInArrow(run, "votes binary, toxic int").groupBy("votes", "toxic").count().toArrow()
-    width = len(_TIMES) * len(terms) + len(_TOGETHER)
     packed = np.frombuffer(b"".join(rows.column("votes").to_pylist()), np.uint8).reshape(rows.num_rows, -1)
-    fired = np.unpackbits(packed, axis=1)[:, :width].astype(bool)
+    fired = np.unpackbits(packed, axis=1)[:, :voters.sum()].astype(bool)
     number = rows.column("count").to_numpy().astype(float)
-    weights = linear_fit(fired, posterior(fired, rows.column("toxic").to_numpy().astype(bool), number), number)
-    return ToxicityModel(terms, weights[:-1], float(weights[-1]))
+    fitted = linear_fit(fired, posterior(fired, rows.column("toxic").to_numpy().astype(bool), number), number)
+    weights = np.zeros(len(voters))
+    weights[voters] = fitted[:-1]
+    return ToxicityModel(terms, weights, float(fitted[-1]))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -212,11 +232,11 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     out = without(documents, ["score"])
 
     def run(batches):
-        terms, weights, bias = shared.value
+        model = ToxicityModel(*shared.value)
         for batch in batches:
             scores = [np.empty(0)]
             for _, _, words in word_blocks(batch.column("text"), NOT_ALPHANUMERIC, True):
-                scores.append(1 / (1 + np.exp(-np.clip(votes(words, terms) @ weights + bias, -30, 30))))
+                scores.append(1 / (1 + np.exp(-np.clip(vote_sums(words, model) + model.bias, -30, 30))))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(scores))], [*batch.schema.names, "score"])
 
     return out.mapInArrow(run, T.StructType([*out.schema.fields, T.StructField("score", T.DoubleType())]))
