@@ -125,6 +125,20 @@ def test_non_compound(spark, tmp_path):
     assert {r.language: (r.word, r.length) for r in one_by_one.collect()} == expected
 
 
+def test_long_compounds_with_parts_of_many_lengths(spark):
+    import random
+
+    # Made-up words: parts of every length up to 300, some that share their beginnings, and chains of them.
+    rnd = random.Random(5)
+    parts = ["".join(rnd.choices("ab", k=n)) for n in range(3, 300)] + ["x" * n for n in (3, 7, 8, 16, 31)]
+    chains = ["".join(rnd.sample(parts, 9)) for _ in range(20)]
+    vocab = set(parts) | set(chains) | {c[:-1] + "c" for c in chains} | {"x" * 1500, "x" * 5}
+    rows = spark.createDataFrame([("en", w) for w in sorted(vocab)], "language string, word string")
+    tried = sorted(vocab, key=len)[-60:] + ["x" * 16, "x" * 5, "x" * 7]
+    found = duplicates.compound_words(rows, spark.createDataFrame([("en", w) for w in tried], "language string, word string"))
+    assert sorted(r.word for r in found.collect()) == sorted(w for w in tried if is_compound(w, vocab))
+
+
 def test_junk_runs(spark, tmp_path):
     build(tmp_path, FILES)
     got = [tuple(r) for r in profiles.junk_run_words(spark, str(tmp_path)).collect()]
