@@ -152,22 +152,23 @@ def _chance() -> Column:
     return F.round(vector_to_array("probability")[1], 2)
 
 
-def train_judge(spans: DataFrame, precision: float = 0.95, max_rows: int = 20_000):
-    """Fit the trees on ``spans(value, before, good)``, at most ``max_rows`` by hash.
+def train_judge(spans: DataFrame, precision: float = 0.95):
+    """Fit the trees on all ``spans(value, before, good)``.
 
     Returns the model and its threshold, or None where spans of only one sort exist.
-    A fifth of the rows isn't trained on and sets the threshold, for probabilities as
+    Spans with equal features and label are one row, which weighs as much as they are.
+    A fifth of the values isn't trained on and sets the threshold, for probabilities as
     ``_chance`` rounds them.  It is above 1 where no probability reaches the precision.
     """
-    rows = _with_features(spans.where("good IS NOT NULL").orderBy(F.xxhash64("value", "before"), "value", "before").limit(max_rows))
-    rows = saved(rows.withColumn("label", F.col("good").cast("double")), "personal_data_sample")
+    apart = F.pmod(F.xxhash64("value"), F.lit(5)) == 0
+    rows = _with_features(spans.where("good IS NOT NULL")).groupBy(*FEATURES, F.col("good").cast("double").alias("label"), apart.alias("apart"))
+    rows = saved(rows.agg(F.count(F.lit(1)).cast("double").alias("spans")), "personal_data_examples")
     if rows.select("label").distinct().count() < 2:
         return None
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    apart = F.pmod(F.xxhash64("value"), F.lit(5)) == 0
-    model = GBTClassifier(maxIter=8, maxDepth=3, seed=1).fit(vectors.transform(rows.where(~apart)))
-    judged = model.transform(vectors.transform(rows.where(apart))).select(
-        _chance().alias("p"), "label").groupBy("p").agg(F.sum("label").alias("good"), F.count("*").alias("n"))
+    model = GBTClassifier(maxIter=8, maxDepth=3, seed=1, weightCol="spans").fit(vectors.transform(rows.where("NOT apart")))
+    judged = model.transform(vectors.transform(rows.where("apart"))).select(
+        _chance().alias("p"), "label", "spans").groupBy("p").agg(F.sum(F.col("label") * F.col("spans")).alias("good"), F.sum("spans").alias("n"))
     threshold, good, n = 2.0, 0.0, 0
     for row in sorted(judged.collect(), key=lambda r: -r.p):
         good, n = good + row.good, n + row.n

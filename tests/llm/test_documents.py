@@ -1,5 +1,6 @@
 """The operators on small tables with odd rows, against plain Python versions."""
 
+import glob
 import hashlib
 import os
 import random
@@ -255,6 +256,15 @@ def test_no_span_is_accepted_below_the_wanted_precision(spark):
     assert personal_data.train_judge(spans)[1] > 1
 
 
+def test_the_judge_learns_from_every_span(spark):
+    # Made-up values: 30,000 good ones, and 30,000 of the same form after other words.
+    spans = spark.range(60_000).selectExpr("sha1(string(id)) AS value", "if(id % 2 = 0, 'token = ', 'commit ') AS before", "id % 2 = 0 AS good")
+    before = set(glob.glob(f"{spark.conf.get('spark.checkpoint.dir')}/lexirank/personal_data_*/*"))
+    assert personal_data.train_judge(spans)[1] <= 1
+    (rows,) = set(glob.glob(f"{spark.conf.get('spark.checkpoint.dir')}/lexirank/personal_data_*/*")) - before
+    assert spark.read.parquet(rows).agg(F.sum("spans")).first()[0] == 60_000
+
+
 def test_toxicity_without_labels(spark, documents):
     model = toxicity.train_toxicity(documents, spark.createDataFrame([], "doc_id long, toxic int"))
     assert toxicity.score_toxicity(documents, model).agg(F.max("score")).first()[0] < 0.01
