@@ -4,59 +4,141 @@ Each line is described by its lower-cased words and the letter trigrams of those
 words (with word boundaries), hashed into a fixed-size vector, and labelled by
 its folder's language with case, surrounding white space and Unicode form
 folded, so that spellings of one folder name form one class.  Training is Spark
-ML's multinomial naive Bayes, a single distributed aggregation of the vectors per
-class; prediction is a per-row dot product.  Whole files are classified by
+ML's multinomial naive Bayes over the words that each class has, counted once;
+prediction adds up the scores of a line's words.  Whole files are classified by
 summing their lines' log-likelihoods, which equals classifying the file's pooled
 counts.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions import text as tx
-from ..session import work_dir
+from ..session import saved, work_dir
 from ..sources import corpus
 
 NUM_FEATURES = 1 << 18
 SMOOTHING = 0.5
 
 
-def line_features(lines: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``terms``: lower-cased words and their boundary-padded letter trigrams."""
-    ws = tx.words(F.lower(F.col(text)))
-    grams = F.flatten(F.transform(ws, lambda w: F.transform(
-        F.sequence(F.lit(1), F.length(w)),
-        lambda i: F.substring(F.concat(F.lit("<"), w, F.lit(">")), i, 3),
-    )))
-    # A line has terms exactly when it has a letter; testing that directly keeps the
-    # feature expression from being evaluated twice when the filter is pushed down.
-    return lines.where(F.col(text).rlike(r"\p{L}")).withColumn("terms", F.concat(ws, grams))
+class LanguageModel(NamedTuple):
+    """Log-likelihoods by class: of the class itself, and of each hashed term (a row for each term)."""
 
+    classes: np.ndarray
+    terms: np.ndarray
 
-def train(lines: DataFrame, label: str = "label"):
-    """Fit the model on ``lines(text, label)``; returns ``(model, indexer, hasher)``."""
-    feats = line_features(lines)
+
+def lettered_words(lines: DataFrame) -> DataFrame:
+    """Lines with a letter, with their lower-cased ``words``."""
+    return lines.where(F.col("text").rlike(r"\p{L}")).withColumn("words", tx.words(F.lower("text")))
+
+
+def word_terms(word: str = "word") -> Column:
+    """A word and its boundary-padded letter trigrams."""
+    padded = F.concat(F.lit("<"), F.col(word), F.lit(">"))
+    grams = F.transform(F.sequence(F.lit(1), F.length(word)), lambda i: F.substring(padded, i, F.lit(3)))
+    return F.concat(F.array(word), grams)
+
+
+def word_counts(lines: DataFrame, *by: str) -> DataFrame:
+    """How often each label has each ``word``, and, with a null word, how many lines with letters: ``n``."""
+    each = lettered_words(lines).select("label", *by, F.explode(F.concat("words", F.array(F.lit(None).cast("string")))).alias("word"))
+    return saved(each.groupBy("label", *by, "word").agg(F.count(F.lit(1)).alias("n")), "label_words")
+
+
+def fit(counts: DataFrame):
+    """Fit the model on ``counts(label, word, n)``; returns ``(model, indexer, hasher)``.
+
+    A word counts as often as it occurs, which gives the same model as all lines one by one.
+    """
     hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=NUM_FEATURES)
-    indexer = StringIndexer(inputCol=label, outputCol="label_index", stringOrderType="alphabetAsc").fit(feats)
-    data = indexer.transform(hasher.transform(feats))
-    model = NaiveBayes(featuresCol="features", labelCol="label_index", smoothing=SMOOTHING,
-                       modelType="multinomial").fit(data)
-    return model, indexer, hasher
+    indexer = StringIndexer(inputCol="label", outputCol="label_index", stringOrderType="alphabetAsc").fit(counts)
+    data = indexer.transform(hasher.transform(counts.where("word IS NOT NULL").withColumn("terms", word_terms())))
+    fitted = NaiveBayes(featuresCol="features", labelCol="label_index", weightCol="n", smoothing=SMOOTHING, modelType="multinomial").fit(data)
+    lines = {r.label: r.n for r in counts.where("word IS NULL").groupBy("label").agg(F.sum("n").alias("n")).collect()}
+    n = np.array([lines[x] for x in indexer.labels], float)
+    classes = np.log(n + SMOOTHING) - np.log(n.sum() + SMOOTHING * len(n))
+    return LanguageModel(classes, np.ascontiguousarray(fitted.theta.toArray().T)), indexer, hasher
 
 
-def predict(model, indexer, hasher, lines: DataFrame) -> DataFrame:
-    """Add ``predicted`` (class label), ``confidence`` and ``log_likelihood`` (vector)."""
-    feats = hasher.transform(line_features(lines))
-    scored = model.transform(feats)
-    to_label = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
-    return to_label.transform(scored).withColumn(
-        "confidence", F.array_max(vector_to_array("probability"))
-    ).withColumnRenamed("rawPrediction", "log_likelihood")
+def train(lines: DataFrame):
+    """Fit the model on ``lines(text, label)``; returns ``(model, indexer, hasher)``."""
+    return fit(word_counts(lines))
+
+
+def hashed_terms(words: pa.Array, size: int = NUM_FEATURES) -> tuple[np.ndarray, np.ndarray]:
+    """The terms of ``words``, hashed as HashingTF does (``size`` is a power of two), and where each word's begin."""
+    n = len(words)
+    padded = pa.concat_arrays([pc.binary_join_element_wise("<", words, ">", "")])
+    _, ends, data = padded.buffers()
+    ends, data = np.frombuffer(ends, np.int32)[:n + 1].astype(np.int64), np.frombuffer(data, np.uint8)
+    data = np.concatenate([data[:ends[-1]], np.zeros(4, np.uint8)]).astype(np.uint32)
+    letters = np.append(np.flatnonzero((data[:ends[-1]] & 0xC0) != 0x80), ends[-1])
+    first = np.searchsorted(letters, ends)
+    # A word of n letters has n trigrams; the word itself comes before them.
+    sizes = np.diff(first) - 1
+    begins = np.cumsum(sizes) - sizes
+    gram = np.arange(sizes.sum()) - np.repeat(begins - first[:-1] + 1, sizes)
+    start, stop = letters[gram], letters[np.minimum(gram + 3, len(letters) - 1)]
+    start[begins], stop[begins] = ends[:-1] + 1, ends[1:] - 1
+
+    def mixed(k):
+        k = k * np.uint32(0xCC9E2D51)
+        return (k << np.uint32(15) | k >> np.uint32(17)) * np.uint32(0x1B873593)
+
+    length = stop - start
+    code, left = np.full(len(start), 42, np.uint32), np.arange(len(start))
+    for at in range(0, length.max(initial=0), 4):
+        left = left[length[left] > at]
+        rest = length[left] - at
+        four = sum(np.where(rest > i, data[np.minimum(start[left] + at + i, len(data) - 1)], 0).astype(np.uint32) << np.uint32(8 * i) for i in range(4))
+        new = code[left] ^ mixed(four)
+        code[left] = np.where(rest >= 4, (new << np.uint32(13) | new >> np.uint32(19)) * np.uint32(5) + np.uint32(0xE6546B64), new)
+    code ^= length.astype(np.uint32)
+    code = (code ^ code >> np.uint32(16)) * np.uint32(0x85EBCA6B)
+    code = (code ^ code >> np.uint32(13)) * np.uint32(0xC2B2AE35)
+    return (code ^ code >> np.uint32(16)) & np.uint32(size - 1), begins
+
+
+def predict(model: LanguageModel, indexer, hasher, lines: DataFrame) -> DataFrame:
+    """Add ``predicted`` (class label), ``confidence`` and ``log_likelihood`` (by class) to lines with letters; drops ``text``.
+
+    Each word of a batch of lines is scored once, however often it occurs there.
+    """
+    shared = lines.sparkSession.sparkContext.broadcast((tuple(model), list(indexer.labels), hasher.getNumFeatures()))
+    worded = lettered_words(lines).drop("text")
+    kept = [f for f in worded.schema.fields if f.name != "words"]
+
+    def run(batches):
+        (classes, terms), labels, size = shared.value
+        for whole in batches:
+            for begin in range(0, whole.num_rows, 10_000):
+                batch = whole.slice(begin, 10_000)
+                lists = batch.column("words")
+                words = lists.flatten().dictionary_encode()
+                codes, begins = hashed_terms(words.dictionary, size)
+                scores = np.add.reduceat(terms[codes], begins)
+                sizes = pc.list_value_length(lists).to_numpy()
+                found = classes + np.add.reduceat(scores[words.indices.to_numpy()], np.cumsum(sizes) - sizes)
+                best = found.argmax(1)
+                confidence = 1 / np.exp(found - found.max(1, keepdims=True)).sum(1)
+                likelihoods = pa.ListArray.from_arrays(pa.array(np.arange(len(found) + 1) * len(labels), pa.int32()), pa.array(found.ravel()))
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(f.name) for f in kept), pa.array(labels, pa.string()).take(pa.array(best)), pa.array(confidence), likelihoods],
+                    [*(f.name for f in kept), "predicted", "confidence", "log_likelihood"])
+
+    added = [T.StructField("predicted", T.StringType()), T.StructField("confidence", T.DoubleType()), T.StructField("log_likelihood", T.ArrayType(T.DoubleType()))]
+    return worded.mapInArrow(run, T.StructType([*kept, *added]))
 
 
 def labelled_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -75,7 +157,7 @@ def language_identification(spark: SparkSession, root: str) -> DataFrame:
     lines = labelled_lines(spark, root)
     model, indexer, hasher = train(lines)
     out = predict(model, indexer, hasher, lines)
-    return out.select("file_id", "line_no", "language", "label", "predicted", F.col("confidence").cast("double"))
+    return out.select("file_id", "line_no", "language", "label", "predicted", "confidence")
 
 
 FOLDS = 3
@@ -97,7 +179,7 @@ def cross_fitted_scores(lines: DataFrame, folds: int = FOLDS) -> tuple[DataFrame
         scored = predict(model, indexer, hasher, lines.where(fold == k))
         # Re-order each model's log-likelihoods onto the shared label list.
         own = F.array(*[F.lit(x) for x in indexer.labels])
-        ll = vector_to_array("log_likelihood")
+        ll = F.col("log_likelihood")
         def at(x):
             pos = F.array_position(own, F.lit(x)).cast("int")
             return F.when(pos > 0, F.element_at(ll, F.greatest(pos, F.lit(1)))).otherwise(F.lit(-1e300))

@@ -193,6 +193,20 @@ def test_language_model_held_out(spark, data_dir):
     assert acc > 0.8
 
 
+def test_words_are_scored_as_the_learned_terms_are(spark):
+    import numpy as np
+    import pyarrow as pa
+    from pyspark.ml.feature import HashingTF
+
+    words = ["a", "ab", "abc", "straße", "слово", "漢字仮名", "\U00010400\U00010401x", "aaaaaaaaaaaaaaaaaaaa", "été"]
+    rows = spark.createDataFrame([(w,) for w in words], "word string").coalesce(1).withColumn("terms", models.word_terms())
+    vectors = HashingTF(inputCol="terms", outputCol="v", numFeatures=models.NUM_FEATURES).transform(rows).select("word", "v").collect()
+    codes, begins = models.hashed_terms(pa.array(words))
+    for word, found in zip(words, np.split(codes, begins[1:])):
+        expected = next(r.v for r in vectors if r.word == word)
+        assert dict(zip(*np.unique(found, return_counts=True))) == dict(zip(expected.indices, expected.values)), word
+
+
 def test_misfiled_book_is_flagged(spark, tmp_path):
     # Invented sentences in two made-up word pools; one pool-B book sits in folder A.
     import random
