@@ -173,9 +173,10 @@ def cross_fitted_scores(lines: DataFrame, folds: int = FOLDS) -> tuple[DataFrame
     """
     labels = sorted(r.label for r in lines.select("label").distinct().where(F.col("label").isNotNull()).collect())
     fold = F.pmod(F.xxhash64("file_id"), F.lit(folds))
+    counts = word_counts(lines.withColumn("fold", fold), "fold")
     parts = []
     for k in range(folds):
-        model, indexer, hasher = train(lines.where(fold != k))
+        model, indexer, hasher = fit(counts.where(F.col("fold") != k))
         scored = predict(model, indexer, hasher, lines.where(fold == k))
         # Re-order each model's log-likelihoods onto the shared label list.
         own = F.array(*[F.lit(x) for x in indexer.labels])
